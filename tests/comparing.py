@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import json
 import math
 from pathlib import Path
 
@@ -30,7 +31,8 @@ def run_sql(statement, data_dir):
 
 
 def assert_matches_statement(result, name, data_dir):
-    assert_same_table(result.toArrow(), run_sql(statement_of(name), data_dir))
+    expected = run_sql(statement_of(name), data_dir)
+    assert_same_table(_respelled(result.toArrow()), _respelled(expected))
 
 
 def assert_same_table(actual, expected):
@@ -41,6 +43,14 @@ def assert_same_table(actual, expected):
             raise AssertionError(f"{actual.column_names}\ngot    {got}\nwanted {wanted}")
 
 
+def _respelled(table):
+    """An item's JSON may be spelled in any way that keeps its values and their types."""
+    if "item" not in table.column_names:
+        return table
+    items = [json.dumps(json.loads(item)) for item in table["item"].to_pylist()]
+    return table.set_column(table.column_names.index("item"), "item", pa.array(items, pa.string()))
+
+
 def _signature(table):
     def kind(arrow_type):
         if pa.types.is_timestamp(arrow_type):

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from trendrank.operators.hot_keys import HOT_KEY_ROWS_SETTING
 
+# The tests run thousands of tiny Spark jobs, for which the optimising compiler never pays off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -5,8 +5,21 @@ import pytest
 from tests.comparing import STATED_JOBS, assert_matches_statement
 from trendrank.catalog import JOBS
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_root, name):
+def test_job_matches_its_statement(spark, data_root, capsys, name):
     data_dir = str(data_root / "sf0.01")
-    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_statement(result, name, data_dir)
+
+    result.explain()
+    plan = capsys.readouterr().out
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+
+def test_leaderboard_reads_only_what_it_needs(spark, data_root, capsys):
+    JOBS["latest_round_leaderboard"](spark, str(data_root / "sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "title" not in plan and "LessThan(seq," in plan

@@ -19,6 +19,7 @@ from trendrank.plans import (
     upkeep,
     videos,
 )
+from trendrank.streaming import collector as live_collector
 from trendrank.streaming import dedup, detail_cache, growth, late_data, sessions
 from trendrank.streaming import rankings as live_rankings
 from trendrank.streaming.job import StreamJob
@@ -38,6 +39,7 @@ _MODULES = (
     videos,
     categories,
     estimates,
+    live_collector,
     live_rankings,
     growth,
     dedup,
@@ -57,6 +59,8 @@ JOBS: dict[str, Job] = {name: job for name, job in _EXPORTED.items() if not isin
 
 # The classes that run the streaming jobs on live sources, under the names of their replays.
 STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "stream_collect_snapshots": live_collector.CollectorJob,
+    "stream_collect_new_videos": live_collector.NewVideosJob,
     "live_trending_consumer": live_rankings.LiveConsumerJob,
     "stream_category_leaderboard": live_rankings.LeaderboardJob,
     "stream_top_videos": live_rankings.TopVideosJob,
@@ -66,7 +70,6 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "stream_ordered_deltas": growth.OrderedDeltasJob,
     "stream_sliding_growth": growth.SlidingGrowthJob,
     "stream_first_seen": dedup.FirstSeenJob,
-    "stream_collect_new_videos": dedup.NewVideosJob,
     "stream_drop_redeliveries": dedup.RedeliveryFilterJob,
     "stream_late_data": late_data.LateDataJob,
     "stream_detail_cache": detail_cache.DetailCacheJob,

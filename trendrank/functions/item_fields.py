@@ -1,11 +1,12 @@
 """Counters, durations and publication times as the site writes them in a listing item."""
 
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendrank.functions.loose_json import is_number, member, truncated
+from trendrank.functions.loose_json import as_truncated, is_number, object_of, truncated
 from trendrank.functions.times import SECOND, micros, wall_time
 from trendrank.schemas import COUNTERS
 
@@ -20,6 +21,11 @@ COUNTER_ALIASES = {
     "share": ("share", "shares"),
 }
 
+# The fields of an item that the collector looks at.
+ITEM_TYPE = object_of(
+    ["bvid", "title", "pubdate", "duration", "stat", *chain(*COUNTER_ALIASES.values())]
+)
+
 # Chinese magnitude suffixes of abbreviated numbers, with their factors.
 NUMBER_SUFFIXES = {"万": 10_000, "亿": 100_000_000}
 
@@ -36,14 +42,20 @@ def counter_value(value: Column, suffixes: bool = True) -> Column:
     """A JSON value read as a counter: ``12.9``, ``"1,024"``, ``"1.2万"``. Unreadable means 0."""
     bare = F.replace(_trimmed(value.cast("string")), F.lit(","))
     from_text = _let(bare, lambda text: _number_in(text, suffixes))
-    number = F.when(F.schema_of_variant(value) == "STRING", from_text).otherwise(truncated(value))
-    return F.coalesce(number, F.lit(0))
+    kind = F.schema_of_variant(value)
+    other = F.when(kind == "STRING", from_text).when(kind == "BOOLEAN", value.cast("bigint"))
+    return F.coalesce(as_truncated(value), other, F.lit(0))
+
+
+def counter_values(holder: Column) -> Column:
+    """What a JSON object holds for each of the seven counters, as an array of variants."""
+    fields = holder.try_cast(object_of(COUNTERS))
+    return _let(fields, lambda found: F.array(*(found[counter] for counter in COUNTERS)))
 
 
 def stat_counts(item: Column, suffixes: bool = True) -> Column:
     """The seven counters of an item's ``stat`` object, as an array."""
-    values = _let(member(item, "stat"), lambda stat: F.array(*(member(stat, c) for c in COUNTERS)))
-    return F.transform(values, lambda value: counter_value(value, suffixes))
+    return F.transform(counter_values(item["stat"]), lambda value: counter_value(value, suffixes))
 
 
 def alias_counts(item: Column, suffixes: bool = True) -> Column:
@@ -53,7 +65,7 @@ def alias_counts(item: Column, suffixes: bool = True) -> Column:
         numbers = F.transform(F.array_compact(values), lambda value: counter_value(value, suffixes))
         return F.get(F.filter(numbers, lambda number: number > 0), 0)
 
-    candidates = (F.array(*(member(item, name) for name in COUNTER_ALIASES[c])) for c in COUNTERS)
+    candidates = (F.array(*(item[name] for name in COUNTER_ALIASES[c])) for c in COUNTERS)
     return F.transform(F.array(*candidates), first_positive)
 
 

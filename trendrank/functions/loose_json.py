@@ -4,32 +4,40 @@ The cleaning rules tell ``12``, ``12.0``, ``"12"``, ``null`` and a missing key a
 are checked for their JSON type instead of being cast. A missing key is SQL null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end of text"
 
-def member(value: Column | str, path: str) -> Column:
-    """The value at a dotted path; null if it is missing or its parent is no object."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
 
+def parse_document(text: Column | str) -> Column:
+    """Parse JSON text into a document for ``read``.
 
-def entries(value: Column) -> Column:
-    """An object as a map from key to value; null for any other type."""
-    return value.try_cast("map<string, variant>")
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+    first element of an array, where the parser has to read on to the closing element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
-def elements(value: Column) -> Column:
-    """An array's elements; null for any other type."""
-    return value.try_cast("array<variant>")
+def read(document: Column | str, path: str = "", kind: str = "variant") -> Column:
+    """The value at a path such as ``.data.stat``, as the type ``kind``.
 
+    It is null if it is missing or has another shape, or if the text was not exactly one JSON
+    value. Reading an object as a struct of variants visits it only once.
+    """
+    is_whole = F.try_variant_get(document, "$[1]", "string") == _END
+    return F.when(is_whole, F.try_variant_get(document, f"$[0]{path}", kind))
 
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
+
+def object_of(keys: Iterable[str]) -> str:
+    """The type of an object whose ``keys`` may hold anything."""
+    return f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
 
 
-def has_keys(value: Column) -> Column:
-    """Whether the value is an object with at least one key."""
-    return F.coalesce(F.size(entries(value)) > 0, F.lit(False))
+def is_object(value: Column) -> Column:
+    return value.try_cast("struct<>").isNotNull()
 
 
 def is_number(value: Column) -> Column:
@@ -53,24 +61,23 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_integer(value: Column) -> Column:
-    """A JSON integer of at most 64 bits; null for anything else, ``12.0`` included."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
 def truncated(number: Column) -> Column:
-    """A double or a JSON number cut toward zero; null beyond 64 bits."""
-    # A double of exactly 2^63 would be clamped by the cast, so that one case is ruled out by hand.
-    whole = number.try_cast("bigint")
-    return F.when((whole != 2**63 - 1) | ~number.cast("string").contains("E"), whole)
+    """A double cut toward zero; null beyond 64 bits."""
+    # The cast would clamp 2^63 to the largest integer, which no other double equals.
+    return F.nullif(number.try_cast("bigint"), F.lit(2**63 - 1))
 
 
 def as_truncated(value: Column) -> Column:
     """Any JSON number cut toward zero; null for other types and beyond 64 bits."""
-    return F.when(is_number(value), truncated(value))
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "BIGINT", F.to_json(value).cast("bigint"))
+        .when(kind.startswith("DECIMAL"), value.try_cast("bigint"))
+        .when(kind == "DOUBLE", truncated(value.try_cast("double")))
+    )
 
 
 def is_success(body: Column | str) -> Column:
-    """Whether a response body is an object whose ``code`` is the number 0."""
-    code = member(body, "code")
+    """Whether a response's document is an object whose ``code`` is the number 0."""
+    code = read(body, ".code")
     return F.coalesce(is_number(code) & (code.try_cast("double") == 0), F.lit(False))

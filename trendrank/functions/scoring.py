@@ -47,6 +47,16 @@ def score(scoring: Scoring, now: Column | str | None = None) -> Column:
     return weighted_sum(scoring.weights).cast("double") * factor
 
 
+def score_sum(scores: Column) -> Column:
+    """The sum of scores, in which huge ones that cancel do not swallow the small ones.
+
+    A counter that goes missing for one snapshot makes such a pair. The whole multiples of 2^20
+    are therefore added apart from the rest, which doubles can do exactly.
+    """
+    coarse = F.rint(scores / 2**20) * 2**20
+    return F.sum(coarse) + F.nanvl(F.sum(scores - coarse), F.lit(0.0))
+
+
 def clock(scoring: Scoring) -> Column:
     """The instant taken as now. On a stream the wall clock is the micro-batch's start."""
     return F.current_timestamp() if scoring.as_of is None else instant(epoch_micros(scoring.as_of))

@@ -84,13 +84,12 @@ def parse_iso_time(text: Column) -> Column:
     return complete.try_cast("timestamp_ltz")
 
 
-def seconds_text(wall: Column) -> Column:
-    """A wall time cut to whole seconds, like ``2024-03-02 08:00:00``."""
-    return F.substring_index(wall.cast("string"), ".", 1)
+def seconds_text(printed: Column) -> Column:
+    """A time as Spark prints it, cut to whole seconds, like ``2024-03-02 08:00:00``."""
+    return F.substring_index(printed, ".", 1)
 
 
-def micros_text(wall: Column) -> Column:
-    """A wall time with six fraction digits, or none if the fraction is zero."""
-    fraction = F.split_part(wall.cast("string"), F.lit("."), F.lit(2))
-    padded = F.when(fraction != "", F.concat(F.lit("."), F.rpad(fraction, 6, "0"))).otherwise("")
-    return F.concat(seconds_text(wall), padded)
+def micros_text(printed: Column) -> Column:
+    """A time as Spark prints it, with its fraction, if it has one, padded to six digits."""
+    point = F.instr(printed, ".")
+    return F.when(point > 0, F.rpad(printed, point + 6, "0")).otherwise(printed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendrank.functions.times import video_age_hours, wall_time
 from trendrank.operators.steps import by_round, log_gain, steps
 from trendrank.schemas import COUNTERS
-from trendrank.sources.inputs import read_table
+from trendrank.sources.inputs import literal_table, read_table
 from trendrank.sources.scratch import materialize
 
 __all__ = ["fit_decay_rates", "fit_engagement_weights", "video_and_hour_effects"]
@@ -74,10 +74,8 @@ def fit_engagement_weights(spark: SparkSession, data_dir: str, *, penalty: float
         system = np.array(sums)
         ridge = np.diag([0.0] + [penalty] * len(COUNTERS))
         fitted = dict(zip(terms, np.linalg.solve(system[:, :-1] + ridge, system[:, -1]).tolist()))
-    return spark.createDataFrame(
-        [(term, coefficient, count) for term, coefficient in fitted.items()],
-        "term string, coefficient double, examples bigint",
-    )
+    model = [(term, coefficient, count) for term, coefficient in fitted.items()]
+    return literal_table(spark, model, "term string, coefficient double, examples bigint")
 
 
 def video_and_hour_effects(spark: SparkSession, data_dir: str, *, passes: int = 10) -> DataFrame:

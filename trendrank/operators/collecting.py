@@ -39,30 +39,42 @@ def collect(
     settings: Collecting,
     details: DataFrame | None = None,
 ) -> Collected:
-    """Flatten, clean, repair and validate listings. Each body is parsed once for all results.
+    """Run the collector over stored responses. Each body is parsed once for all four results."""
+    judged = materialize(judge_items(responses, categories, settings, details))
+    snapshots = as_snapshots(judged.where(is_publishable(settings)), "repaired_by")
+    if settings.dedup:
+        snapshots = materialize(first_per_key(snapshots, ["bvid"], ["response_id", "pos"]))
+    tallies = _tallies(judged, snapshots, settings)
+    return Collected(snapshots, round_markers(responses), rejected_items(judged), tallies)
+
+
+def judge_items(
+    responses: DataFrame,
+    categories: DataFrame,
+    settings: Collecting,
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """Flatten, clean, repair and validate listings. Invalid items keep their JSON as ``item``.
 
-    Zero items are repaired from the ``details`` responses if those are given.
+    Zero items are repaired from the ``details`` responses if those are given. Without them, this
+    works on a stream too.
     """
     items = clean_items(listed_items(responses, categories, settings.item_limit), settings)
-    items = items.withColumns({"item": F.to_json("parsed"), "repaired_by": F.lit("none")})
+    items = items.withColumns({"item": F.col("element"), "repaired_by": F.lit("none")})
+    items = items.drop("element", "parsed")
     if details is not None:
-        items = _repaired(items.drop("parsed"), details, settings)
+        items = _repaired(items, details, settings)
     verdict = {
-        "item": F.when(~is_valid(), F.col("item")),
+        "item": F.when(~is_valid(), F.to_json("item")),
         "repaired_by": F.when(F.col("used_alias"), "alias").otherwise(F.col("repaired_by")),
     }
-    judged = materialize(validate(apply_aliases(items)).withColumns(verdict).drop("parsed"))
+    return validate(apply_aliases(items)).withColumns(verdict)
 
-    snapshots = as_snapshots(judged.where(is_publishable(settings)), "repaired_by")
-    if settings.dedup:
-        snapshots = materialize(first_per_key(snapshots, ["bvid"], ["response_id", "pos"]))
-    rejected = judged.where(~is_valid())
-    return Collected(
-        snapshots=snapshots,
-        markers=round_markers(responses),
-        rejected=rejected.select("round_id", "response_id", "pos", "category", "item", "reasons"),
-        tallies=_tallies(judged, snapshots, settings),
-    )
+
+def rejected_items(judged: DataFrame) -> DataFrame:
+    """The invalid ones among judged items, with where they were listed."""
+    origin = ["round_id", "response_id", "pos", "category"]
+    return judged.where(~is_valid()).select(*origin, "item", "reasons")
 
 
 def is_publishable(settings: Collecting) -> Column:
@@ -99,7 +111,7 @@ def outgoing_messages(snapshots: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def _repaired(items: DataFrame, details: DataFrame, settings: Collecting) -> DataFrame:
-    """Only zero items are shuffled, and only items that may yet be rejected keep their text."""
+    """Only zero items are shuffled, and only items that may yet be rejected keep their JSON."""
     is_zero = sums_to_zero("counts")
     at_risk = is_zero | (F.size("faults") > 0) | (F.array_min("counts") < 0)
     stored = materialize(items.withColumn("item", F.when(at_risk, F.col("item"))))

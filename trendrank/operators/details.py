@@ -6,13 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.functions.item_fields import sums_to_zero
-from trendrank.functions.loose_json import as_truncated, has_keys, is_success, member
+from trendrank.functions.item_fields import counter_values, sums_to_zero
+from trendrank.functions.loose_json import as_truncated, is_success, read
 from trendrank.functions.times import micros, micros_between
 from trendrank.operators.joins import as_of_join
 from trendrank.operators.ordered import with_running
 from trendrank.operators.parsing import evaluate_once, with_json
-from trendrank.schemas import COUNTERS
 from trendrank.settings import Collecting
 from trendrank.sources.scratch import materialize
 
@@ -24,13 +23,13 @@ def parse_details(responses: DataFrame) -> DataFrame:
     ``data.stat``. A counter that is no JSON number is null.
     """
     kind = F.col("kind")
-    holder = F.when(kind == "stat", member("envelope", "data"))
-    holder = holder.when(kind == "view", member("envelope", "data.stat"))
-    values = F.array(*(member("holder", counter) for counter in COUNTERS))
+    holder = F.when(kind == "stat", read("envelope", ".data"))
+    holder = holder.when(kind == "view", read("envelope", ".data.stat"))
+    keys = F.size(F.col("holder").try_cast("map<string, variant>"))
     parsed = {
         "succeeded": is_success("envelope"),
-        "has_counters": has_keys(F.col("holder")),
-        "counts": F.transform(values, as_truncated),
+        "has_counters": F.coalesce(keys > 0, F.lit(False)),
+        "counts": F.transform(counter_values(F.col("holder")), as_truncated),
     }
     opened = evaluate_once(with_json(responses, "body", "envelope"), "holder", holder)
     return opened.withColumns(parsed).drop("body", "envelope", "holder")

@@ -51,32 +51,33 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(key.isin(list(hot)), sum(hot.values())) if hot else None
 
 
-def piece_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """A number that is null for ordinary keys and, for hot ones, never falls along ``order``.
+def with_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str) -> DataFrame:
+    """Add a number that is null for ordinary keys and, for hot ones, never falls along ``order``.
 
     Pieces are bounded by sampled quantiles of all order columns together, so they are even
     however the values bunch up, and a run of ties in the first column is divided too.
     """
-    position = F.struct(*order)
+    placed = rows.withColumn("_position", F.struct(*order) if len(order) > 1 else F.col(order[0]))
     pieces = min(16 * shuffle_partitions(rows), _MAX_PIECES)
     wanted = pieces * _SAMPLES_PER_PIECE
     sample = (
-        rows.where(hot.is_hot)
-        .select(position.alias("position"))
+        placed.where(hot.is_hot)
+        .select("_position")
         .sample(min(1.0, wanted / hot.rows), seed=0)
-        .orderBy("position")
+        .orderBy("_position")
         .limit(2 * wanted)
     )
-    sampled = sample.select(F.to_json("position", _EXACT_TIMES)).collect()
-    bounds = [row[0] for row in sampled[:: max(1, len(sampled) // pieces)]]
-    as_array = ArrayType(sample.schema["position"].dataType)
+    sampled = sample.select(F.to_json(F.array("_position"), _EXACT_TIMES)).collect()
+    bounds = [row[0][1:-1] for row in sampled[:: max(1, len(sampled) // pieces)]]
+    as_array = ArrayType(sample.schema["_position"].dataType)
     cuts = F.from_json(F.lit(f"[{','.join(bounds)}]"), as_array, _EXACT_TIMES)
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    steps = F.lit([2**bit for bit in range(len(bounds).bit_length(), -1, -1)])
-    return F.when(hot.is_hot, F.aggregate(steps, F.lit(0), bisect))
+    # A binary search with one projection per step, which compiles to straight-line code.
+    placed = placed.withColumns({"_cuts": cuts, name: F.when(hot.is_hot, 0)})
+    for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
+        is_beyond = f"get(_cuts, {name} + {step - 1}) <= _position"
+        placed = placed.withColumn(name, F.expr(f"{name} + if({is_beyond}, {step}, 0)"))
+    return placed.drop("_position", "_cuts")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

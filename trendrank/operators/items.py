@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.functions.item_fields import (
+    ITEM_TYPE,
     alias_counts,
     duration_seconds,
     epoch_wall_time,
     stat_counts,
     sums_to_zero,
 )
-from trendrank.functions.loose_json import as_string, is_blank, is_object, member
+from trendrank.functions.loose_json import as_string, is_blank, is_object, read
 from trendrank.functions.times import SECOND, period_start, wall_time
 from trendrank.operators.parsing import evaluate_once, with_json
 from trendrank.schemas import COUNTERS
@@ -26,8 +27,14 @@ UNTITLED = "无题"
 NEVER_NEGATIVE = ("view", "like", "coin", "favorite")
 
 
+def parse_entries(entries: DataFrame) -> DataFrame:
+    """Add ``parsed``: the fields of each entry's raw ``item``, null unless it is a JSON object."""
+    documents = with_json(entries, "item", "parsed")
+    return evaluate_once(documents, "parsed", read("parsed", kind=ITEM_TYPE))
+
+
 def clean_items(items: DataFrame, settings: Collecting) -> DataFrame:
-    """Read the counters and the other fields of the variant ``parsed``."""
+    """Read the counters and the other fields of ``parsed`` items."""
     return with_fields(with_counts(items, settings), settings)
 
 
@@ -47,15 +54,15 @@ def with_fields(items: DataFrame, settings: Collecting) -> DataFrame:
     of its counters can mend. A missing publication time is taken to be ``fetched_at``.
     """
     item = F.col("parsed")
-    stat, title, pubdate = member(item, "stat"), member(item, "title"), member(item, "pubdate")
+    stat, title, pubdate = item["stat"], item["title"], item["pubdate"]
     given = epoch_wall_time(pubdate, settings.time_zone)
     collected = wall_time(period_start("fetched_at", SECOND), settings.time_zone)
     fields = {
-        "readable": is_object(item),
-        "bvid": as_string(member(item, "bvid")),
+        "readable": item.isNotNull(),
+        "bvid": as_string(item["bvid"]),
         "title": F.when(is_blank(title), UNTITLED).otherwise(as_string(title)),
-        "duration": duration_seconds(member(item, "duration")),
-        "pubdate": F.when(pubdate.isNotNull(), given).when(is_object(item), collected),
+        "duration": duration_seconds(item["duration"]),
+        "pubdate": F.when(pubdate.isNotNull(), given).when(item.isNotNull(), collected),
     }
     broken = _names_where(
         bad_stat=~(is_object(stat) | is_blank(stat)),
@@ -69,9 +76,9 @@ def with_fields(items: DataFrame, settings: Collecting) -> DataFrame:
 
 def identified_entries(entries: DataFrame) -> DataFrame:
     """The entries whose raw ``item`` names a video, with its ``bvid`` in place of the item."""
-    parsed = with_json(entries, "item", "parsed")
-    named = evaluate_once(parsed, "bvid", as_string(member("parsed", "bvid")))
-    return named.where(F.isnotnull("bvid")).drop("item", "parsed")
+    parsed = with_json(entries, "item", "document")
+    named = evaluate_once(parsed, "bvid", as_string(read("document", ".bvid")))
+    return named.where(F.isnotnull("bvid")).drop("item", "document")
 
 
 def apply_aliases(items: DataFrame) -> DataFrame:

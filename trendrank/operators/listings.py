@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.functions.loose_json import elements, is_success, member
+from trendrank.functions.item_fields import ITEM_TYPE
+from trendrank.functions.loose_json import is_success, read
 from trendrank.operators.parsing import evaluate_once, with_json
 
 
@@ -12,16 +13,16 @@ def open_responses(responses: DataFrame) -> DataFrame:
 
     Rankings (mode ``hot``) hold their items at ``data``, newest uploads at ``data.archives``.
     """
-    array = F.when(_is_ranking(), member("envelope", "data"))
-    array = array.otherwise(member("envelope", "data.archives"))
-    return with_json(responses, "body", "envelope").withColumn("items", elements(array))
+    array = F.when(_is_ranking(), read("envelope", ".data", "array<variant>"))
+    array = array.otherwise(read("envelope", ".data.archives", "array<variant>"))
+    return with_json(responses, "body", "envelope").withColumn("items", array)
 
 
 def listed_items(responses: DataFrame, categories: DataFrame, limit: int) -> DataFrame:
     """One row per item among the first ``limit`` of each successful response.
 
-    An item belongs to the category that was requested, whatever it says itself. It comes as the
-    variant ``parsed``, with its ``pos`` in the listing.
+    An item belongs to the category that was requested, whatever it says itself. It comes with
+    its ``pos`` in the listing, as the variant ``element`` and, if it is an object, as ``parsed``.
     """
     return _flatten(_successful(responses, categories), limit)
 
@@ -36,7 +37,7 @@ def listed_items_with_text(responses: DataFrame, categories: DataFrame, limit: i
     uploads = F.from_json("body", "data struct<archives: array<string>>")["data"]["archives"]
     texts = F.when(_is_ranking(), ranking).otherwise(uploads)
     opened = evaluate_once(_successful(responses, categories), "texts", texts)
-    printed = F.to_json("parsed")
+    printed = F.to_json("element")
     copied = F.when(~printed.startswith('"'), F.get("texts", "pos"))
     items = _flatten(opened, limit, "texts")
     return items.withColumn("item", F.coalesce(copied, printed)).drop("texts")
@@ -48,8 +49,9 @@ def _successful(responses: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _flatten(opened: DataFrame, limit: int, *extra: str) -> DataFrame:
-    item = F.posexplode(F.slice("items", 1, limit)).alias("pos", "parsed")
-    return opened.select("response_id", "round_id", "fetched_at", "category", *extra, item)
+    item = F.posexplode(F.slice("items", 1, limit)).alias("pos", "element")
+    items = opened.select("response_id", "round_id", "fetched_at", "category", *extra, item)
+    return items.withColumn("parsed", F.col("element").try_cast(ITEM_TYPE))
 
 
 def _is_ranking() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.functions.loose_json import as_integer, is_object, member
+from trendrank.functions.loose_json import parse_document, read
 from trendrank.functions.times import (
     SECOND,
     micros_text,
@@ -12,9 +12,19 @@ from trendrank.functions.times import (
     seconds_text,
     wall_time,
 )
-from trendrank.operators.parsing import with_json
+from trendrank.operators.parsing import evaluate_once
 from trendrank.schemas import COUNT_COLUMNS, MARKER_CATEGORY, MESSAGE_SCHEMA, ROUND_END, column_of
 
+# The parser ignores whatever follows the first value, so a payload is read inside a wrapper that
+# is only complete if the payload was one whole value.
+_FIELDS = ", ".join(f"`{name}`: {kind}" for name, kind in MESSAGE_SCHEMA.items())
+_WIRE_TYPE = f"struct<values: array<struct<{_FIELDS}>>, complete: boolean, complaint: string>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "complaint",
+}
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the 16 declared fields of each ``payload``, and ``malformed`` if it is no JSON object.
@@ -22,9 +32,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A missing field, or one that does not fit its type, is null and leaves the others intact. No
     payload makes the job fail.
     """
-    columns = {column_of(name): _decoded(name, kind) for name, kind in MESSAGE_SCHEMA.items()}
-    decoded = {"malformed": ~is_object(F.col("message")), **columns}
-    return with_json(messages, "payload", "message").withColumns(decoded).drop("message")
+    wrapped = F.concat(F.lit('{"values":['), "payload", F.lit('],"complete":true}'))
+    parsed = evaluate_once(messages, "wire", F.from_json(wrapped, _WIRE_TYPE, _STRICT_JSON))
+
+    # The fast parser reports a field of the wrong type just as it reports broken text, so the few
+    # payloads that it complains of get a second look.
+    is_single = F.col("wire.complete") & (F.size("wire.values") == 1)
+    is_json = F.isnull("wire.complaint") | read(parse_document("payload")).isNotNull()
+    message = F.when(is_single & is_json, F.get("wire.values", 0))
+    fields = {column_of(name): F.col(f"wire.{name}") for name in MESSAGE_SCHEMA}
+    decoded = evaluate_once(parsed, "wire", message)
+    decoded = decoded.withColumns({"malformed": F.isnull("wire"), **fields}).drop("wire")
+    return evaluate_once(decoded, "collect_time", parse_iso_time(F.col("collect_time")))
 
 
 def encode_messages(snapshots: DataFrame) -> DataFrame:
@@ -34,7 +53,11 @@ def encode_messages(snapshots: DataFrame) -> DataFrame:
     Markers carry their times to the second and without an offset.
     """
     is_marker = F.col("category") == MARKER_CATEGORY
-    pubdate, collected = F.col("pubdate"), wall_time("collect_time")
+    printed = {
+        "pubdate_text": F.col("pubdate").cast("string"),
+        "collect_time_text": wall_time("collect_time").cast("string"),
+    }
+    pubdate, collected = map(F.col, printed)
     texts = {
         "message_key": F.col("bvid"),
         "pubdate_text": F.when(is_marker, seconds_text(pubdate)).otherwise(micros_text(pubdate)),
@@ -45,10 +68,10 @@ def encode_messages(snapshots: DataFrame) -> DataFrame:
     sources = {"pubdate": "pubdate_text", "collect_time": "collect_time_text"}
     fields = (F.col(sources.get(name, column_of(name))).alias(name) for name in MESSAGE_SCHEMA)
     payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
-    return snapshots.withColumns(texts).withColumn("payload", payload)
+    return snapshots.withColumns(printed).withColumns(texts).withColumn("payload", payload)
 
 
-def round_markers(responses: DataFrame) -> DataFrame:
+def round_markers(responses: DataFrame, *also_per: str) -> DataFrame:
     """The control snapshot that closes each round, even a round whose requests all failed.
 
     ``closed_at`` is the time of the round's last response.
@@ -65,12 +88,5 @@ def round_markers(responses: DataFrame) -> DataFrame:
         "collect_time": closed,
         "marker": F.lit(ROUND_END),
     }
-    rounds = responses.groupBy("round_id").agg(F.max("fetched_at").alias("closed_at"))
+    rounds = responses.groupBy("round_id", *also_per).agg(F.max("fetched_at").alias("closed_at"))
     return rounds.withColumns(fields)
-
-
-def _decoded(name: str, kind: str) -> Column:
-    if kind == "bigint":
-        return as_integer(member("message", name))
-    text = F.try_variant_get("message", f"$.{name}", "string")
-    return parse_iso_time(text) if kind == "timestamp" else text

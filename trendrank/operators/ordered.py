@@ -5,10 +5,10 @@ each piece is summarised by a partial aggregate, and the summary of what came be
 front of each piece as one extra row. One window over (key, piece) then gives the exact result, so
 the rows are shuffled once and never joined. Without hot keys the plan is the plain window.
 
-``order`` names columns that sort ascending and together identify a row within its key. Null is a
-key like any other. Calling these functions samples the key columns. If ``rows`` is costly to
-compute, pass as ``census`` a cheap DataFrame with about the same keys; ``rows`` is then computed
-only once.
+``order`` names columns that sort ascending, are not all null and together identify a row within
+its key. Null is a key like any other. Calling the ``with_`` functions samples the key columns. If
+``rows`` is costly to compute, pass as ``census`` a cheap DataFrame with about the same keys;
+``rows`` is then computed only once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trendrank.operators.hot_keys import find_hot_keys, piece_number
+from trendrank.operators.hot_keys import find_hot_keys, with_pieces
 from trendrank.sources.scratch import materialize
 
 Fold = Callable[[str], Column]
@@ -48,9 +48,10 @@ def with_previous(
     ``earlier`` holds, one row per key, the values from before the first of these rows.
     """
 
-    def summarise(hot_rows: DataFrame) -> DataFrame:
-        last = (F.max_by(column, _position(order)).alias(column) for column in columns)
-        return hot_rows.groupBy(*keys, _PIECE).agg(*last)
+    def summarise(hot_rows: DataFrame, before_all: DataFrame | None) -> DataFrame:
+        needed = hot_rows.select(*dict.fromkeys([*keys, _PIECE, *order, *columns]))
+        last = last_per_key(needed, [*keys, _PIECE], order).select(*keys, _PIECE, *columns)
+        return _union(last, before_all)
 
     def compute(window: WindowSpec) -> dict[str, Column]:
         return {f"previous_{column}": F.lag(column).over(window) for column in columns}
@@ -77,10 +78,10 @@ def with_running(
         frame = window.rowsBetween(Window.unboundedPreceding, last)
         return {name: fold(name).over(frame) for name, (fold, _) in folds.items()}
 
-    def summarise(hot_rows: DataFrame) -> DataFrame:
-        totals = (fold(name).alias(name) for name, (fold, _) in folds.items())
-        so_far = over(Window.partitionBy(*keys).orderBy(_PIECE), Window.currentRow)
-        return hot_rows.groupBy(*keys, _PIECE).agg(*totals).withColumns(so_far)
+    def summarise(hot_rows: DataFrame, before_all: DataFrame | None) -> DataFrame:
+        folded = (fold(name).alias(name) for name, (fold, _) in folds.items())
+        totals = _union(hot_rows.groupBy(*keys, _PIECE).agg(*folded), before_all)
+        return totals.withColumns(over(Window.partitionBy(*keys).orderBy(_PIECE), 0))
 
     def compute(window: WindowSpec) -> dict[str, Column]:
         return over(window, -1)
@@ -106,7 +107,7 @@ def _scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame, DataFrame | None], DataFrame],
     compute: Callable[[WindowSpec], dict[str, Column]],
     census: DataFrame | None,
     lead_in: DataFrame | None = None,
@@ -117,16 +118,15 @@ def _scan(
     if census is not None:
         rows = materialize(rows)
 
-    pieces = rows.withColumn(_PIECE, piece_number(rows, hot, order))
-    hot_rows = pieces.where(hot.is_hot)
+    before_all = ordinary = None
     if lead_in is not None:
         before_all = lead_in.where(hot.is_hot).withColumn(_PIECE, F.lit(-1))
-        hot_rows = hot_rows.unionByName(before_all, allowMissingColumns=True)
+        ordinary = lead_in.where(~hot.is_hot)
+    pieces = with_pieces(rows, hot, order, _PIECE)
     next_piece = F.lead(_PIECE).over(Window.partitionBy(*keys).orderBy(_PIECE))
-    carried = summarise(hot_rows).withColumn(_PIECE, next_piece).where(F.isnotnull(_PIECE))
-    if lead_in is not None:
-        carried = carried.unionByName(lead_in.where(~hot.is_hot), allowMissingColumns=True)
-    return _over_window(pieces, carried, [*keys, _PIECE], order, compute).drop(_PIECE)
+    carried = summarise(pieces.where(hot.is_hot), before_all).withColumn(_PIECE, next_piece)
+    lead_in = _union(carried.where(F.isnotnull(_PIECE)), ordinary)
+    return _over_window(pieces, lead_in, [*keys, _PIECE], order, compute).drop(_PIECE)
 
 
 def _over_window(
@@ -139,10 +139,8 @@ def _over_window(
     """Compute window columns with each key's ``lead_in`` row in front, then drop those rows."""
     if lead_in is None:
         return rows.withColumns(compute(Window.partitionBy(*keys).orderBy(*order)))
-    together = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(
-        lead_in.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True
-    )
-    window = Window.partitionBy(*keys).orderBy(_IS_ROW, *order)
+    together = _union(rows.withColumn(_IS_ROW, F.lit(True)), lead_in)
+    window = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(_IS_ROW), *order)
     return together.withColumns(compute(window)).where(_IS_ROW).drop(_IS_ROW)
 
 
@@ -150,12 +148,15 @@ def _pick(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column | str, Column | str], Column],
 ) -> DataFrame:
-    values = F.struct(*(column for column in rows.columns if column not in keys))
-    chosen = choose(values, _position(order)).alias("chosen")
+    values = [column for column in rows.columns if column not in keys]
+    if len(order) == 1:
+        # Without structs in its buffer, the aggregate can hash instead of sorting.
+        return rows.groupBy(*keys).agg(*(choose(name, order[0]).alias(name) for name in values))
+    chosen = choose(F.struct(*values), F.struct(*order)).alias("chosen")
     return rows.groupBy(*keys).agg(chosen).select(*keys, "chosen.*")
 
 
-def _position(order: Sequence[Column | str]) -> Column:
-    return F.struct(*order)
+def _union(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END = "end of text"
+from trendrank.functions.loose_json import parse_document
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -16,9 +16,5 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
-    """Add the ``variant`` in ``text``; null unless the whole text is exactly one JSON value."""
-    # The parser ignores whatever follows the first value. Inside an array it has to read on.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END
-    value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    return evaluate_once(rows, name, F.try_parse_json(wrapped)).withColumn(name, value)
+    """Add the document parsed from ``text``, to be taken apart with ``loose_json.read``."""
+    return evaluate_once(rows, name, parse_document(text))

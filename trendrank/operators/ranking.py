@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.scoring import plain_sum
+from trendrank.functions.scoring import plain_sum, score_sum
 
 
 def place(scope: Sequence[str], measure: Column) -> Column:
@@ -19,14 +19,14 @@ def place(scope: Sequence[str], measure: Column) -> Column:
     return F.row_number().over(Window.partitionBy(*scope).orderBy(measure.desc(), "category"))
 
 
-def category_totals(deltas: DataFrame, scope: Sequence[Column | str], value: Column) -> DataFrame:
+def category_totals(deltas: DataFrame, scope: Sequence[Column | str], total: Column) -> DataFrame:
     """Per scope and category, sums that can be added to those of other rows later.
 
-    They are ``total`` (of ``value``), ``sum_delta`` (of all seven deltas, unweighted), ``cnt``
-    and ``first_sightings``.
+    They are ``total`` (the given sum of growth or scores), ``sum_delta`` (of all seven deltas,
+    unweighted), ``cnt`` and ``first_sightings``.
     """
     return deltas.groupBy(*scope, "category").agg(
-        F.sum(value).alias("total"),
+        total.alias("total"),
         F.sum(plain_sum()).alias("sum_delta"),
         F.count("*").alias("cnt"),
         F.count_if("first_sighting").alias("first_sightings"),
@@ -69,7 +69,7 @@ def rank_by_score(totals: DataFrame, scope: Sequence[str], *extra: Column | str)
 
 def leaderboard(scored: DataFrame, scope: Sequence[str] = ("round_id",)) -> DataFrame:
     """Rank the categories of snapshots that have deltas and a ``score``."""
-    return rank_by_score(category_totals(scored, scope, F.col("score")), scope)
+    return rank_by_score(category_totals(scored, scope, score_sum(F.col("score"))), scope)
 
 
 def top_videos(scored: DataFrame, top_n: int, scope: Sequence[str] = ("round_id",)) -> DataFrame:

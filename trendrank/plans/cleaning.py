@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.functions.item_fields import count_columns, sums_to_zero
-from trendrank.functions.loose_json import member
 from trendrank.operators.items import (
     apply_aliases,
     clean_items,
     is_valid,
+    parse_entries,
     validate,
     with_counts,
     with_fields,
 )
-from trendrank.operators.parsing import with_json
 from trendrank.settings import Collecting
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize, scratch_folder
@@ -61,7 +60,7 @@ def normalize_pubdates(
     """
     outcome = (
         F.when(F.isnull("pubdate"), "unusable")
-        .when(member("parsed", "pubdate").isNull(), "defaulted")
+        .when(F.isnull("parsed.pubdate"), "defaulted")
         .otherwise("given")
     )
     entries = with_fields(parsed_entries(spark, data_dir), collecting)
@@ -90,5 +89,5 @@ def rejected_entries(
 
 
 def parsed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``listing_entries`` table with each item as the variant ``parsed``."""
-    return with_json(read_table(spark, data_dir, "listing_entries"), "item", "parsed")
+    """The ``listing_entries`` table with the fields of each item as ``parsed``."""
+    return parse_entries(read_table(spark, data_dir, "listing_entries"))

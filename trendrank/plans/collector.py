@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.functions.loose_json import as_string, member
+from trendrank.functions.loose_json import as_string
 from trendrank.operators.collecting import Collected, collect, outgoing_messages
 from trendrank.operators.listings import listed_items_with_text
 from trendrank.operators.ordered import with_row_number
@@ -88,7 +88,7 @@ def feed_items(
     responses = read_table(spark, data_dir, "listing_responses")
     categories = read_table(spark, data_dir, "categories")
     items = listed_items_with_text(responses, categories, collecting.item_limit)
-    names = (as_string(member("parsed", name)).alias(name) for name in ("bvid", "title"))
+    names = (as_string(F.col("parsed")[name]).alias(name) for name in ("bvid", "title"))
     return items.select("response_id", "pos", "round_id", "fetched_at", "category", *names, "item")
 
 

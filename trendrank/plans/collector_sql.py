@@ -41,17 +41,24 @@ SELECT response_id, pos, round_id, fetched_at, category, bvid,
     {json_string("j", ".title")} AS title, coalesce(j::VARCHAR, 'null') AS item
 FROM items"""
 
-COLLECT_SNAPSHOTS = f"""
-WITH {VALID_ITEMS}
-SELECT round_id, response_id, pos, bvid, title, pubdate, category, duration, {COUNTS},
-    0::BIGINT AS engagement, collect_time, NULL::VARCHAR AS marker
-FROM valid
-UNION ALL
-SELECT round_id, NULL, NULL, '__MARKER__-' || round_id, 'ROUND_END ' || round_id,
-    make_timestamp(closed), '__MARKER__', 0, {each("0")}, 0, make_timestamptz(closed), 'ROUND_END'
-FROM (
-    SELECT round_id, {period_start("max(fetched_at)", "1000000")} AS closed
-    FROM listing_responses GROUP BY round_id)"""
+
+def published(marker_per: str) -> str:
+    """The valid items, and one marker for each group of responses."""
+    return f"""
+    WITH {VALID_ITEMS}
+    SELECT round_id, response_id, pos, bvid, title, pubdate, category, duration, {COUNTS},
+        0::BIGINT AS engagement, collect_time, NULL::VARCHAR AS marker
+    FROM valid
+    UNION ALL
+    SELECT round_id, NULL, NULL, '__MARKER__-' || round_id, 'ROUND_END ' || round_id,
+        make_timestamp(closed), '__MARKER__', 0, {each("0")}, 0, make_timestamptz(closed),
+        'ROUND_END'
+    FROM (
+        SELECT round_id, {period_start("max(fetched_at)", "1000000")} AS closed
+        FROM listing_responses GROUP BY {marker_per})"""
+
+
+COLLECT_SNAPSHOTS = published(marker_per="round_id")
 
 COLLECT_ENRICHED_SNAPSHOTS = f"""
 WITH RECURSIVE {_COUNTED}, {ANSWERS}, {enriched("response_id", "pos")},

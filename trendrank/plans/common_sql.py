@@ -59,10 +59,12 @@ def growth_of(source: str, order: str = "seq", keys: str = "bvid", start: str =
 
 def leaderboard_of(source: str, scope: str = "round_id", extra: str = "") -> str:
     """The categories of rows with a ``score``, ranked within ``scope``."""
+    coarse = "round_even(score / 1048576, 0) * 1048576"
+    mean = f"(sum({coarse}) + sum(score - {coarse})) / count(*)"
     return f"""
     SELECT {scope}, category,
-        row_number() OVER (PARTITION BY {scope} ORDER BY avg(score) DESC, category)::INT AS place,
-        avg(score) AS avg_score, sum(moved)::BIGINT AS sum_delta, count(*) AS cnt{extra}
+        row_number() OVER (PARTITION BY {scope} ORDER BY {mean} DESC, category)::INT AS place,
+        {mean} AS avg_score, sum(moved)::BIGINT AS sum_delta, count(*) AS cnt{extra}
     FROM {source}
     GROUP BY {scope}, category"""
 

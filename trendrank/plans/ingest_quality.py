@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.loose_json import entries, is_object, is_success, json_type, member
+from trendrank.functions.loose_json import is_success, json_type, read
 from trendrank.operators.items import apply_aliases, clean_items, is_valid, validate, with_counts
 from trendrank.operators.listings import open_responses
 from trendrank.operators.ordered import with_row_number
+from trendrank.operators.parsing import with_json
 from trendrank.plans.cleaning import parsed_entries
 from trendrank.settings import Collecting
 from trendrank.sources.inputs import read_table
@@ -23,7 +24,7 @@ def zero_tally(
     From its first counted round on, a category has a row in every round, idle ones too.
     """
     items = apply_aliases(with_counts(parsed_entries(spark, data_dir), collecting))
-    counted = (F.col("pos") < collecting.item_limit) & is_object(F.col("parsed"))
+    counted = (F.col("pos") < collecting.item_limit) & F.isnotnull("parsed")
     tallies = materialize(
         items.groupBy("round_id", "rid").agg(
             F.count_if(counted & ~F.col("is_zero")).alias("nonzero"),
@@ -65,7 +66,7 @@ def response_health(
     size = F.array_size("items")
     outcomes = {
         "no_body": F.isnull("body"),
-        "unparsable": ~is_object(F.col("envelope")),
+        "unparsable": read("envelope", kind="struct<>").isNull(),
         "bad_code": ~is_success("envelope"),
         "no_items": size.isNull() | (size == 0),
         "with_items": F.lit(True),
@@ -100,10 +101,11 @@ def ingest_funnel(
 
 def entry_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and JSON types the site sends, to spot drift and missing aliases."""
-    parents = F.create_map(F.lit("item"), "parsed", F.lit("stat"), member("parsed", "stat"))
-    fields = F.explode(entries(F.col("object"))).alias("field_name", "value")
+    item, stat = (read("document", path, "map<string, variant>") for path in ("", ".stat"))
+    parents = F.create_map(F.lit("item"), item, F.lit("stat"), stat)
+    fields = F.explode("object").alias("field_name", "value")
     return (
-        parsed_entries(spark, data_dir)
+        with_json(read_table(spark, data_dir, "listing_entries"), "item", "document")
         .select("fetched_at", F.explode(parents).alias("parent", "object"))
         .select("fetched_at", "parent", fields)
         .groupBy("parent", "field_name", json_type(F.col("value")).alias("json_type"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.functions.item_fields import count_columns
-from trendrank.functions.loose_json import as_string, member
+from trendrank.functions.loose_json import as_string
 from trendrank.functions.times import micros, micros_between
 from trendrank.operators.cache_replay import stored_answers
 from trendrank.operators.details import parse_details, repair_from_details, with_cached_answer
@@ -47,7 +47,7 @@ def enrichment_budget(
     spark: SparkSession, data_dir: str, *, collecting: Collecting = WITH_LOOKUPS
 ) -> DataFrame:
     """Repair zero entries from detail answers and show how each listing spends its budget."""
-    bvid = as_string(member("parsed", "bvid")).alias("bvid")
+    bvid = as_string(F.col("parsed.bvid")).alias("bvid")
     entries = with_counts(parsed_entries(spark, data_dir), collecting).select(
         "entry_id", "listing_id", "pos", "round_id", "fetched_at", bvid, "counts"
     )

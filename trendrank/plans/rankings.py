@@ -1,12 +1,20 @@
 """Other ways to rank: windows, half-life, blends, momentum, freshness and weight profiles."""
 
 from datetime import timedelta
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.scoring import clock, decay, exact_mean, plain_sum, score, weighted_sum
+from trendrank.functions.scoring import (
+    clock,
+    decay,
+    exact_mean,
+    plain_sum,
+    score,
+    score_sum,
+    weighted_sum,
+)
 from trendrank.functions.times import hours_between, period_end, video_age_hours
 from trendrank.operators.growth import latest_counters, with_deltas
 from trendrank.operators.ranking import (
@@ -37,6 +45,7 @@ __all__ = [
     "top_video_streaks",
 ]
 
+MAX_PROFILES = 100_000
 _PROFILES_PER_PASS = 16
 _PROFILE_BOARD = (
     "profile_name string, round_id bigint, category string, place int, avg_score double, "
@@ -55,7 +64,7 @@ def sliding_category_scores(
     """Rank categories over sliding windows, with growth decayed to each window's end."""
     deltas = with_deltas(usable_snapshots(spark, data_dir))
     in_panes = deltas.withColumn("pane_end", period_end("collect_time", slide))
-    panes = category_totals(in_panes, ["pane_end"], score(scoring, "pane_end"))
+    panes = category_totals(in_panes, ["pane_end"], score_sum(score(scoring, "pane_end")))
     further_decayed = F.col("total") * decay("pane_end", "window_end", scoring.decay_lambda)
     parts = spread_over_windows(panes, length, slide).withColumn("total", further_decayed)
     return rank_by_score(merge_totals(parts, ["window_end"]), ["window_end"])
@@ -74,7 +83,7 @@ def half_life_video_heat(
             F.max_by("category", "seq").alias("category"),
             F.count("*").alias("snapshots"),
             F.sum(growth).cast("double").alias("total_growth"),
-            F.sum(growth.cast("double") * worth).alias("heat"),
+            score_sum(growth.cast("double") * worth).alias("heat"),
         )
     )
 
@@ -108,7 +117,7 @@ def category_momentum(
 ) -> DataFrame:
     """Show which categories rise or fall: places gained and clipped change of mean growth."""
     deltas = with_deltas(usable_snapshots(spark, data_dir))
-    totals = category_totals(deltas, ["round_id"], weighted_sum(scoring.weights))
+    totals = category_totals(deltas, ["round_id"], F.sum(weighted_sum(scoring.weights)))
     mean = exact_mean("total", "cnt")
     board = totals.select(
         "round_id",
@@ -181,10 +190,12 @@ def profile_leaderboards(
     profiles = read_table(spark, data_dir, "score_profiles")
     if profile is not None:
         profiles = profiles.where(F.col("profile_name") == profile)
+    settings_rows = profiles.head(MAX_PROFILES + 1)
+    if len(settings_rows) > MAX_PROFILES:
+        raise ValueError(f"score_profiles holds settings, not data: at most {MAX_PROFILES} rows")
 
     deltas = with_deltas(usable_snapshots(spark, data_dir))
-    waiting = iter(profiles.collect())
-    while group := list(islice(waiting, _PROFILES_PER_PASS)):
+    for group in batched(settings_rows, _PROFILES_PER_PASS):
         means = F.array(*(_mean_under(settings, scoring) for settings in group))
         boards = (
             deltas.groupBy("round_id", "category")
@@ -270,7 +281,7 @@ def _mean_under(profile: Row, scoring: Scoring) -> Column:
     weights = {counter: profile[f"{counter}_weight"] for counter in COUNTERS}
     settings = Scoring(weights, profile.decay_lambda, scoring.as_of)
     name = F.lit(profile.profile_name).alias("profile_name")
-    return F.struct(name, F.avg(score(settings)).alias("avg_score"))
+    return F.struct(name, (score_sum(score(settings)) / F.count("*")).alias("avg_score"))
 
 
 def _folder_name(text: str) -> Column:

@@ -18,6 +18,7 @@ from trendrank.sources.topics import open_topic
 __all__ = [
     "archive_topic_messages",
     "publish_snapshot_messages",
+    "backfill_round_rankings",
     "replay_consumer_triggers",
     "trigger_profile",
 ]
@@ -53,6 +54,18 @@ def publish_snapshot_messages(
     return messages.select("seq", "message_key", "pubdate_text", "collect_time_text", "payload")
 
 
+def backfill_round_rankings(
+    spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring(), output: str | None = None
+) -> DataFrame:
+    """Rebuild both rankings of every retained round from the stored topic, in one pass.
+
+    Use it after changing weights or decay. It writes ``leaderboard`` and ``top_videos``, with the
+    rows that the streaming jobs would arrive at, and returns the first.
+    """
+    messages = read_table(spark, data_dir, "topic_messages")
+    return rank_messages(messages, scoring, output or scratch_folder(spark))
+
+
 def replay_consumer_triggers(
     spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring(), output: str | None = None
 ) -> DataFrame:

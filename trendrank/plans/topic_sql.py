@@ -2,7 +2,10 @@
 
 from trendrank.plans.common_sql import (
     HOUR,
+    NOW,
+    RETAINED,
     TRIGGER_TIME,
+    USABLE,
     each,
     growth_of,
     json_kind,
@@ -21,7 +24,7 @@ def _field(name: str, kind: str) -> str:
     text = json_text("j", f".{name}")
     if kind == "bigint":
         return f"CASE WHEN json_type(j, '$.{name}') LIKE '%INT' THEN TRY_CAST({text} AS BIGINT) END"
-    if kind == "timestamp":
+    if name == "collect_time":
         return f"""TRY_CAST(CASE
             WHEN regexp_full_match({text}, '{_ISO_TIME}') THEN {text} || 'Z'
             WHEN regexp_full_match({text}, '{_ISO_TIME}{_ISO_ZONE}') THEN {text}
@@ -47,6 +50,12 @@ _TRIGGERED = f"""{DECODED}, triggered AS (
             AND epoch_us(collect_time) >= epoch_us(trigger_time) - 24 * {HOUR} AS is_usable
         FROM decoded))"""
 
+SCORED_MESSAGES = f"""{DECODED},
+kept AS (SELECT * FROM decoded WHERE {USABLE} AND {RETAINED}),
+scored AS (SELECT *, {score_at(NOW)} AS score FROM ({growth_of("kept")}))"""
+
+BACKFILL_ROUND_RANKINGS = f"WITH {SCORED_MESSAGES} {leaderboard_of('scored')}"
+
 ARCHIVE_TOPIC_MESSAGES = f"WITH {DECODED} SELECT * EXCLUDE (arrived_at) FROM decoded"
 
 PUBLISH_SNAPSHOT_MESSAGES = f"""

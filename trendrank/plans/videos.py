@@ -10,6 +10,7 @@ from trendrank.functions.times import HOUR, micros
 from trendrank.operators.growth import with_deltas
 from trendrank.operators.ordered import with_previous, with_running
 from trendrank.operators.steps import by_round, steps
+from trendrank.operators.trailing import trailing_sums
 from trendrank.plans.trending import usable_snapshots
 from trendrank.settings import Scoring
 from trendrank.sources.inputs import read_table
@@ -127,34 +128,14 @@ def hourly_view_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_hour_gains(
     spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring(), span: timedelta = HOUR
 ) -> DataFrame:
-    """Sum for every snapshot its video's growth over the past hour, first sightings aside.
-
-    A sliding frame would add up each hour anew, which is quadratic for a busy video. Instead each
-    snapshot enters a running sum at its time and leaves it an hour later.
-    """
+    """Sum for every snapshot its video's growth over the past hour, first sightings aside."""
     snapshots = usable_snapshots(spark, data_dir)
     growth = F.when(F.col("first_sighting"), 0).otherwise(weighted_sum(scoring.weights))
-    measured = with_deltas(snapshots).select(
-        "seq", "bvid", F.unix_micros("collect_time").alias("time"), growth.alias("growth")
-    )
-    events = measured.selectExpr(
-        "seq",
-        "bvid",
-        f"""stack(3,
-            time, false, 1, growth,
-            time + {micros(span)}, false, -1, -growth,
-            time, true, 0, NULL
-        ) AS (at, reads, rows, growth)""",
-    )
-    sums = {"hour_snapshots": (F.sum, F.col("rows")), "hour_growth": (F.sum, F.col("growth"))}
-    running = with_running(events, ["bvid"], ["at", "reads", "seq"], sums, census=snapshots)
-    return running.where("reads").select(
-        "seq",
-        "bvid",
-        F.timestamp_micros("at").alias("collect_time"),
-        "hour_snapshots",
-        F.col("hour_growth").cast("double"),
-    )
+    summands = {"hour_snapshots": F.lit(1), "hour_growth": growth}
+    rows = with_deltas(snapshots).withColumns(summands)
+    rows = rows.select("seq", "bvid", "collect_time", *summands)
+    summed = trailing_sums(rows, list(summands), span, census=snapshots)
+    return summed.withColumn("hour_growth", F.col("hour_growth").cast("double"))
 
 
 def view_spike_alerts(

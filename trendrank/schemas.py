@@ -20,7 +20,7 @@ MESSAGE_SCHEMA = {
     "duration": "bigint",
     **dict.fromkeys(COUNTERS, "bigint"),
     "engagement": "bigint",
-    "collect_time": "timestamp",
+    "collect_time": "string",
     "round_id": "bigint",
     "marker": "string",
 }

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._location = self._class("fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -22,7 +23,11 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+        # Joined in the JVM, so that a long listing does not cost a call per entry.
+        paths = self._class("fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        as_list = getattr(self.spark._jvm, "java.util.Arrays").asList(paths)
+        joined = self._class("util.StringUtils").join("\0", as_list)
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def size(self) -> int:
         """Bytes stored under the path."""
@@ -41,3 +46,6 @@ class Folder:
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")

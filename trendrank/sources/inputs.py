@@ -1,22 +1,53 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from trendrank.schemas import TABLE_SCHEMAS
 from trendrank.sources.folders import Folder
 
+# The site's categories with the ids by which they are requested, in polling order.
+SITE_CATEGORIES = {
+    "番剧": 13,
+    "国创": 167,
+    "音乐": 3,
+    "舞蹈": 129,
+    "游戏": 4,
+    "知识": 36,
+    "美食": 211,
+    "生活": 160,
+    "鬼畜": 119,
+    "时尚": 155,
+    "娱乐": 5,
+    "影视": 181,
+    "科技": 188,
+    "体育": 234,
+    "汽车": 223,
+    "动物圈": 217,
+    "纪录片": 177,
+    "电影": 23,
+    "TV剧集": 11,
+    "综艺": 71,
+}
+
 _JSON_TABLES = {"listing_responses", "listing_entries", "detail_responses", "topic_messages"}
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+    """Read an input table with its declared schema. ``categories`` defaults to the site's own.
 
     Parsing JSON costs far more than moving it, so a table of raw JSON that is too small to give
     every core a row group is spread over the cores first. Larger ones are parsed where they lie.
     """
     path = f"{data_dir}/{name}.parquet"
+    if name == "categories" and not Folder(spark, path).exists():
+        listed = [(rid, label, nth) for nth, (label, rid) in enumerate(SITE_CATEGORIES.items())]
+        return literal_table(spark, listed, TABLE_SCHEMAS[name])
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if name in _JSON_TABLES and Folder(spark, path).size() < cores * _ROW_GROUP_BYTES:
@@ -24,6 +55,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of numbers and text as a table, without starting Python workers to ship them."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
+
+
 def follow_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Stream the Parquet files that are in a folder or land in it later, at any depth."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)

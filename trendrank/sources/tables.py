@@ -237,3 +237,9 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     table = ReplacedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that ``save`` wrote."""
+    newest = max(ReplacedTable(spark, path, StructType()).batches())
+    return spark.read.parquet(f"{path}/{_BATCH}={newest}")

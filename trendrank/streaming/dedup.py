@@ -7,30 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.functions.times import micros, micros_between
-from trendrank.operators.collecting import as_snapshots, is_publishable
 from trendrank.operators.growth import is_data
-from trendrank.operators.items import apply_aliases, clean_items, validate
-from trendrank.operators.listings import listed_items
-from trendrank.operators.messages import encode_messages
-from trendrank.operators.ordered import with_previous, with_row_number
-from trendrank.schemas import COUNTS_DDL, TABLE_SCHEMAS
-from trendrank.settings import Collecting
-from trendrank.sources.inputs import read_table
+from trendrank.operators.ordered import with_previous
+from trendrank.schemas import TABLE_SCHEMAS
 from trendrank.sources.tables import AppendTable
-from trendrank.sources.topics import open_topic
 from trendrank.streaming.job import DEFAULT_LOADS, Batch, Feed, StreamJob
 from trendrank.streaming.state import LastRows
 
-__all__ = [
-    "FirstSeenJob",
-    "NewVideosJob",
-    "RedeliveryFilterJob",
-    "stream_first_seen",
-    "stream_collect_new_videos",
-    "stream_drop_redeliveries",
-]
-
-NON_ZERO_ONLY = Collecting(drop_zero=True)
+__all__ = ["FirstSeenJob", "RedeliveryFilterJob", "stream_first_seen", "stream_drop_redeliveries"]
 
 
 def first_sightings(stream: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -84,51 +68,6 @@ class FirstSeenJob(StreamJob):
         return self.sightings.read()
 
 
-class NewVideosJob(StreamJob):
-    """Collect continuously, publishing a video only the first time it is validly listed.
-
-    The published snapshots are also appended to ``new_videos``. No details are looked up.
-    """
-
-    feeds = (Feed("listing_responses", "response_id"),)
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str | None = None,
-        checkpoint: str | None = None,
-        *,
-        categories: DataFrame,
-        collecting: Collecting = NON_ZERO_ONLY,
-        topic: str | None = None,
-    ) -> None:
-        super().__init__(spark, output, checkpoint)
-        self.categories, self.collecting = categories, collecting
-        self.topic = open_topic(spark, topic or f"{self.output}/topic")
-        self.videos = AppendTable(
-            spark,
-            f"{self.output}/new_videos",
-            "bvid string, title string, pubdate timestamp_ntz, category string, duration bigint, "
-            f"{COUNTS_DDL}, collect_time timestamp, round_id bigint, response_id bigint, pos int",
-        )
-
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        items = listed_items(responses, self.categories, self.collecting.item_limit)
-        judged = validate(apply_aliases(clean_items(items, self.collecting)))
-        snapshots = as_snapshots(judged.where(is_publishable(self.collecting)))
-        return first_sightings(snapshots, ["response_id", "pos"])
-
-    def process(self, batch: Batch) -> None:
-        numbered = with_row_number(batch.rows, [], ["response_id", "pos"], "seq")
-        messages = encode_messages(numbered.withColumn("arrived_at", F.col("collect_time")))
-        self.topic.publish(messages, batch.number)
-        self.videos.append(batch.rows, batch.number)
-
-    def result(self) -> DataFrame:
-        return self.videos.read()
-
-
 class RedeliveryFilterJob(StreamJob):
     """Copy a topic to the folder topic ``messages``, without the messages delivered again.
 
@@ -178,21 +117,6 @@ def stream_first_seen(
     return FirstSeenJob(spark, output).replay(data_dir, loads)
 
 
-def stream_collect_new_videos(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    collecting: Collecting = NON_ZERO_ONLY,
-    loads: int = DEFAULT_LOADS,
-    output: str | None = None,
-    topic: str | None = None,
-) -> DataFrame:
-    """Publish each valid, non-zero video only the first time that it is listed."""
-    categories = read_table(spark, data_dir, "categories")
-    job = NewVideosJob(spark, output, categories=categories, collecting=collecting, topic=topic)
-    return job.replay(data_dir, loads)
-
-
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, output: str | None = None
 ) -> DataFrame:

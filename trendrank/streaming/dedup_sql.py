@@ -1,20 +1,12 @@
 """The results of ``dedup`` in plain SQL, over the whole input at once."""
 
-from trendrank.plans.cleaning_sql import IS_ZERO
-from trendrank.plans.collector_sql import VALID_ITEMS
-from trendrank.plans.common_sql import COUNTS, HOUR
+from trendrank.plans.common_sql import HOUR
 
 STREAM_FIRST_SEEN = """
 SELECT bvid, seq, round_id, category, title, collect_time, view_count
 FROM video_snapshots WHERE category <> '__MARKER__'
 QUALIFY seq = min(seq) OVER (PARTITION BY bvid)"""
 
-STREAM_COLLECT_NEW_VIDEOS = f"""
-WITH {VALID_ITEMS}
-SELECT bvid, title, pubdate, category, duration, {COUNTS}, collect_time, round_id, response_id, pos
-FROM valid WHERE NOT {IS_ZERO}
-QUALIFY row_number() OVER (PARTITION BY bvid ORDER BY response_id, pos) = 1"""
-
 STREAM_DROP_REDELIVERIES = f"""
 SELECT seq, arrived_at, payload FROM topic_messages m
 WHERE NOT EXISTS (

@@ -157,7 +157,7 @@ class SlidingGrowthJob(StreamJob):
     def process(self, batch: Batch) -> None:
         deltas = self.counters.advance(batch.rows, batch, ["arrived_at", "seq"])
         pane_end = period_end("collect_time", self.slide).alias("pane_end")
-        panes = category_totals(deltas, [pane_end], weighted_sum(self.scoring.weights))
+        panes = category_totals(deltas, [pane_end], F.sum(weighted_sum(self.scoring.weights)))
         added = spread_over_windows(panes, self.length, self.slide)
         parts = self.open_windows.read(batch.number).unionByName(added, allowMissingColumns=True)
         has_changed = (F.count("pane_end") > 0).alias("has_changed")

@@ -3,8 +3,6 @@
 from trendrank.plans.common_sql import (
     GROWN,
     NOW,
-    RETAINED,
-    USABLE,
     USED,
     VIDEO_RANK,
     each,
@@ -13,25 +11,23 @@ from trendrank.plans.common_sql import (
     leaderboard_of,
     score_at,
 )
-from trendrank.plans.topic_sql import DECODED
+from trendrank.plans.topic_sql import BACKFILL_ROUND_RANKINGS, SCORED_MESSAGES
 
-_SCORED_MESSAGES = f"""{DECODED},
-kept AS (SELECT * FROM decoded WHERE {USABLE} AND {RETAINED}),
-scored AS (SELECT *, {score_at(NOW)} AS score FROM ({growth_of("kept")}))"""
-
-STREAM_CATEGORY_LEADERBOARD = f"WITH {_SCORED_MESSAGES} {leaderboard_of('scored')}"
+STREAM_CATEGORY_LEADERBOARD = BACKFILL_ROUND_RANKINGS
 
 STREAM_TOP_VIDEOS = f"""
-WITH {_SCORED_MESSAGES}
+WITH {SCORED_MESSAGES}
 SELECT round_id, category, {VIDEO_RANK} AS rn, seq, bvid, title, score
 FROM scored QUALIFY rn <= 3"""
 
+_FIRST_SIGHTINGS = ", count(*) FILTER (first_sighting AND view_saved IS NULL) AS first_sightings"
+
 RESUME_FROM_SAVED_COUNTERS = f"""
 WITH {USED}, resumed AS (
     SELECT used.*, {each("saved.{c}_count AS {c}_saved")}
     FROM used LEFT JOIN saved_counters saved USING (bvid)),
 scored AS (SELECT *, {score_at(NOW)} AS score FROM ({growth_of("resumed", start="{c}_saved, 0")}))
-{leaderboard_of("scored", extra=", count(*) FILTER (first_sighting) AS first_sightings")}"""
+{leaderboard_of("scored", extra=_FIRST_SIGHTINGS)}"""
 
 STREAM_CLOSED_ROUNDS = f"""
 WITH {GROWN}, closings AS (
