@@ -22,7 +22,15 @@ from trendrank import Scoring
 from trendrank.schemas import COUNT_COLUMNS, TABLE_SCHEMAS
 from trendrank.sources.inputs import follow_folder
 from trendrank.sources.tables import KeyedTable
-from trendrank.streaming import dedup, detail_cache, growth, late_data, rankings, sessions
+from trendrank.streaming import (
+    collector,
+    dedup,
+    detail_cache,
+    growth,
+    late_data,
+    rankings,
+    sessions,
+)
 
 NO_DECAY = Scoring(decay_lambda=0)
 
@@ -80,12 +88,27 @@ def test_a_failed_collector_publishes_no_video_twice(spark, run):
 
     categories = spark.createDataFrame(arrow_table("categories", CATEGORIES))
     with pytest.raises(StreamingQueryException):
-        run(failing_after_writes(dedup.NewVideosJob), listing(1, "A", "B"), categories=categories)
-    job = run(dedup.NewVideosJob, listing(2, "B", "C"), categories=categories)
+        run(failing_after_writes(collector.NewVideosJob), listing(1, "A", "B"), categories=categories)
+    job = run(collector.NewVideosJob, listing(2, "B", "C"), categories=categories)
     sent = job.topic.read().selectExpr("seq", "get_json_object(payload, '$.bvid') AS bvid")
     assert [bvid for _, bvid in rows_of(sent, "seq", "bvid")] == ["A", "B", "C"]
 
 
+def test_a_poll_gets_its_marker_when_the_next_one_begins(spark, run):
+    def sent(job):
+        decoded = job.topic.read().selectExpr("seq", "get_json_object(payload, '$.bvid') AS bvid")
+        return [bvid for _, bvid in rows_of(decoded, "seq", "bvid")]
+
+    categories = spark.createDataFrame(arrow_table("categories", CATEGORIES))
+    first = [response(1, [{"bvid": "A"}, {"bvid": None}])]
+    assert sent(run(collector.CollectorJob, first, categories=categories)) == ["A"]
+    later = {"round_id": 2, "poll_time": at(minutes=5), "fetched_at": at(minutes=5)}
+    rest = [response(2, [{"bvid": "B"}]), response(3, [{"bvid": "A"}], **later)]
+    job = run(collector.CollectorJob, rest, categories=categories)
+    assert sent(job) == ["A", "B", "__MARKER__-1", "A"]
+    assert rows_of(job.rejected.read(), "pos", "reasons") == [(1, ["bad_bvid"])]
+
+
 def test_results_without_their_checkpoint_are_refused(run, tmp_path):
     run(growth.DeltasJob, [snapshot(1)])
     with pytest.raises(ValueError, match="does not know"):

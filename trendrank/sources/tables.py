@@ -66,21 +66,28 @@ class _BatchFolder:
         partition_by: Sequence[str] = (),
         empty_folders: Iterable[str] = (),
     ) -> None:
-        committed = self.batches()
+        newest = self._newest()
         if batch is None:
-            batch = max(committed, default=-1) + 1
-        if committed and batch <= committed[-1]:
+            batch = 0 if newest is None else newest + 1
+        elif newest is not None and batch <= newest:
             return
         staged = self.folder / f"_staged-{uuid.uuid4().hex}"
         rows.to(self.schema).write.partitionBy(*partition_by).parquet(staged.path)
         for name in empty_folders:
             (staged / name).create()
         staged.rename_to(self._batch(batch))
+        self._prune(batch)
+        self._written.add(batch)
+
+    def _newest(self) -> int | None:
+        """The highest batch number. A writer knows it without listing the folder again."""
+        return max(self._written or self.batches(), default=None)
+
+    def _prune(self, newest: int) -> None:
         if len(self._written) > 1:
-            for number in self._written.difference(self._live_batches(batch)):
+            for number in self._written.difference(self._live_batches(newest)):
                 self._batch(number).remove()
                 self._written.remove(number)
-        self._written.add(batch)
 
 
 class AppendTable(_BatchFolder):
@@ -97,11 +104,16 @@ class AppendTable(_BatchFolder):
 
     def highest(self, value: Column) -> int | None:
         """The maximum of a value that rises from batch to batch; only the newest rows are read."""
-        for number in reversed(self.batches()):
-            if (top := self.read_batch(number).agg(F.max(value)).first()[0]) is not None:
-                return top
+        newest = self._newest()
+        for number in range(-1 if newest is None else newest, -1, -1):
+            if self._batch(number).exists():
+                if (top := self.read_batch(number).agg(F.max(value)).first()[0]) is not None:
+                    return top
         return None
 
+    def _prune(self, newest: int) -> None:
+        """No batch is ever superseded."""
+
     def _live_batches(self, before: int | None) -> list[int]:
         return self.batches(before)
 
