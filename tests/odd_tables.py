@@ -67,7 +67,8 @@ def _snapshots(chance):
     starts = {number: at(hours=-55, minutes=5 * number) for number in range(1, 4)}
     starts |= {number: at(hours=-12, minutes=5 * (number - 6)) for number in range(4, 14)}
     starts |= {number: at(hours=13, minutes=15 * (number - 15)) for number in range(15, 18)}
-    lags = [timedelta(seconds=n) for n in (0, 0, 0, 20, 59, 60, 300, 301, -1, 86_400, 90_000, 90_001)]
+    seconds_late = (0, 0, 0, 20, 59, 60, 300, 301, -1, 86_400, 90_000, 90_001)
+    lags = [timedelta(seconds=late) for late in seconds_late]
     rows = []
     for number, start in starts.items():
         for _ in range(40):

@@ -46,7 +46,8 @@ def entries_of(folder, items):
 
 
 def values(result, *columns):
-    return [row[1:] if len(columns) > 1 else row[1] for row in rows_of(result, "entry_id", *columns)]
+    rows = rows_of(result, "entry_id", *columns)
+    return [row[1:] if len(columns) > 1 else row[1] for row in rows]
 
 
 def test_counters_are_read_from_numbers_and_text(spark, tmp_path):

@@ -27,7 +27,10 @@ def listings(tmp_path):
     ]
     details = [detail(1, "view", "Z", {"like": 4})]
     return write_tables(
-        tmp_path / "in", categories=CATEGORIES, listing_responses=responses, detail_responses=details
+        tmp_path / "in",
+        categories=CATEGORIES,
+        listing_responses=responses,
+        detail_responses=details,
     )
 
 

@@ -107,7 +107,10 @@ def test_forecasts_cope_with_odd_rows(spark, odd, cutoff):
 
 @pytest.mark.parametrize(
     "job, column",
-    [(forecasts.forecast_view_growth, "predicted_gain"), (forecasts.predict_next_top_videos, "chance")],
+    [
+        (forecasts.forecast_view_growth, "predicted_gain"),
+        (forecasts.predict_next_top_videos, "chance"),
+    ],
 )
 def test_a_forecast_does_not_see_its_own_round(spark, tmp_path, job, column):
     def forecast(name, surprise):
@@ -143,7 +146,8 @@ def test_clusters_are_tight_and_settled(spark, sample):
 def test_rare_mixes_get_clusters_beside_a_dominant_one(spark, tmp_path, mixes):
     coins = [0] * 300 + list(range(mixes))
     rows = [snapshot(n, str(n), like_count=100, coin_count=coin) for n, coin in enumerate(coins)]
-    assigned = engagement.cluster_engagement_mix(spark, write_tables(tmp_path, video_snapshots=rows))
+    tables = write_tables(tmp_path, video_snapshots=rows)
+    assigned = engagement.cluster_engagement_mix(spark, tables)
     assert {row.cluster_id for row in assigned.collect()} == set(range(min(mixes, 5)))
 
 
@@ -153,9 +157,9 @@ def test_bought_likes_and_views_are_flagged_and_kept_out_of_the_ranking(spark, t
     paces |= {"viral": (500_000, 50_000), "tiny": (1, 1)}
     paces |= {"bought likes": (1_000, 1_500), "bought views": (90_000, 30)}
     rows = [
-        snapshot(100 * round_id + n, bvid, views * round_id, round_id, like_count=int(likes * round_id))
+        snapshot(100 * nth + n, bvid, views * nth, round_id=nth, like_count=int(likes * nth))
         for n, (bvid, (views, likes)) in enumerate(paces.items())
-        for round_id in range(1, 5)
+        for nth in range(1, 5)
     ]
     tables = write_tables(tmp_path, video_snapshots=rows)
     judged = engagement.detect_inflated_engagement(spark, tables)

@@ -63,7 +63,8 @@ def test_a_key_with_most_rows_is_shared_among_tasks_even_if_its_times_tie(spark)
     numbered = with_row_number(rows, ["key"], ["time", "id"], "nth")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        hot = rows_of(numbered.withColumn("task", F.spark_partition_id()), "key", "id", "nth", "task")
+        placed = numbered.withColumn("task", F.spark_partition_id())
+        hot = rows_of(placed, "key", "id", "nth", "task")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     hot = [row for row in hot if row[0] == -1]

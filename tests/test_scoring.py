@@ -56,14 +56,15 @@ def test_categories_are_ranked_by_mean_decayed_growth(spark, tables):
 
 def test_weights_decay_retention_and_length_are_settings(spark, tables):
     views_only = dict.fromkeys(COUNTERS, 0.0) | {"view": 1.0}
-    scoring = replace(TWO_HOURS_LATER, weights=views_only, decay_lambda=0, retention_hours=48, top_n=1)
+    changes = {"weights": views_only, "decay_lambda": 0, "retention_hours": 48, "top_n": 1}
+    scoring = replace(TWO_HOURS_LATER, **changes)
     best = trending.latest_round_top_videos(spark, tables, scoring=scoring)
     assert rows_of(best, "bvid", "score") == [("A", 200.0), ("F", 9000.0)]
 
 
 def test_report_is_written_in_order(spark, tables, tmp_path):
     trending.trending_report_lines(spark, tables, scoring=TWO_HOURS_LATER, output=str(tmp_path))
-    (written,) = (tmp_path / "report").glob("part-*")
+    (written,) = tmp_path.glob("reports/run=1/part-*")
     assert written.read_text("utf-8").splitlines() == [
         "[轮次2] 分类分数对比:",
         "  TOP1 音乐 avg_score=22.1685 sum_delta=232 cnt=2",

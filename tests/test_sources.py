@@ -33,7 +33,7 @@ def test_a_batch_is_written_once_and_whole(spark, tmp_path):
     assert contents(table.read()) == {}
     table.append(pairs(spark, a=1), batch=0)
     table.append(pairs(spark, repeated=1), batch=0)
-    failing = spark.range(4).selectExpr("id AS key", "if(id = 3, raise_error('stop'), 'x') AS value")
+    failing = spark.range(4).selectExpr("id AS key", "if(id = 3, raise_error('no'), 'x') AS value")
     with pytest.raises(SparkRuntimeException):
         table.append(failing, batch=1)
     assert contents(table.read()) == {"a": 1}
@@ -85,7 +85,8 @@ def test_loads_cover_every_row_once_in_order(spark):
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     (written,) = materialize(pairs(spark, a=1)).inputFiles()
-    assert Path(written.removeprefix("file:")).is_relative_to(shared_root(spark).removeprefix("file:"))
+    root = shared_root(spark).removeprefix("file:")
+    assert Path(written.removeprefix("file:")).is_relative_to(root)
 
 
 def test_snapshots_survive_the_trip_through_a_topic(spark, tmp_path):
@@ -99,9 +100,9 @@ def test_snapshots_survive_the_trip_through_a_topic(spark, tmp_path):
 
 def test_later_messages_follow_those_in_the_topic(spark, tmp_path):
     topic = topics.open_topic(spark, str(tmp_path))
-    for batch, order in [(0, {"b": 5, "a": 0}), (0, {"again": 1}), (1, {"c": 0, "d": 1})]:
+    for token, order in [("x", {"b": 5, "a": 0}), ("x", {"again": 1}), ("y", {"c": 0, "d": 1})]:
         messages = pairs(spark, **order).toDF("seq", "payload")
-        topic.publish(messages.withColumn("arrived_at", F.lit(START)), batch)
+        topic.publish(messages.withColumn("arrived_at", F.lit(START)), token)
     assert rows_of(topic.read(), "seq", "payload") == [(0, "a"), (5, "b"), (6, "c"), (7, "d")]
 
 

@@ -87,8 +87,9 @@ def test_a_failed_collector_publishes_no_video_twice(spark, run):
         return [response(response_id, [{"bvid": bvid, "play": 1} for bvid in ids])]
 
     categories = spark.createDataFrame(arrow_table("categories", CATEGORIES))
+    failing = failing_after_writes(collector.NewVideosJob)
     with pytest.raises(StreamingQueryException):
-        run(failing_after_writes(collector.NewVideosJob), listing(1, "A", "B"), categories=categories)
+        run(failing, listing(1, "A", "B"), categories=categories)
     job = run(collector.NewVideosJob, listing(2, "B", "C"), categories=categories)
     sent = job.topic.read().selectExpr("seq", "get_json_object(payload, '$.bvid') AS bvid")
     assert [bvid for _, bvid in rows_of(sent, "seq", "bvid")] == ["A", "B", "C"]
@@ -138,7 +139,8 @@ def test_a_restart_prefers_the_checkpoint_to_saved_counters(spark, run):
     resumed = rankings.ResumedLeaderboardJob
     run(resumed, [snapshot(1, "B", 7)], saved_counters=saved(100))
     job = run(resumed, [snapshot(2, "A", 130, round_id=2)], saved_counters=saved(0))
-    assert rows_of(job.result(), "round_id", "sum_delta", "first_sightings") == [(1, 7, 1), (2, 30, 0)]
+    board = rows_of(job.result(), "round_id", "sum_delta", "first_sightings")
+    assert board == [(1, 7, 1), (2, 30, 0)]
 
 
 def test_live_consumer_skips_older_rounds_and_resumes(run):

@@ -74,8 +74,7 @@ def test_rerunning_one_profile_replaces_only_its_rows(spark, tmp_path):
     weights = {f"{counter}_weight": 1.0 for counter in COUNTERS}
     profiles = [{"profile_name": name, "decay_lambda": 0.0, **weights} for name in ("a/b", "a_b")]
     for views, chosen in [(10, None), (99, "a/b")]:
-        tables = write_tables(
-            tmp_path / str(views), score_profiles=profiles, video_snapshots=[snapshot(1, "A", views)]
-        )
+        rows = [snapshot(1, "A", views)]
+        tables = write_tables(tmp_path / str(views), score_profiles=profiles, video_snapshots=rows)
         boards = rankings.profile_leaderboards(spark, tables, profile=chosen, output=str(tmp_path))
     assert rows_of(boards, "profile_name", "avg_score") == [("a/b", 99.0), ("a_b", 10.0)]

@@ -20,7 +20,7 @@ from trendrank.plans import (
     videos,
 )
 from trendrank.streaming import collector as live_collector
-from trendrank.streaming import dedup, detail_cache, growth, late_data, sessions
+from trendrank.streaming import dedup, detail_cache, growth, history, late_data, sessions
 from trendrank.streaming import rankings as live_rankings
 from trendrank.streaming.job import StreamJob
 
@@ -40,6 +40,7 @@ _MODULES = (
     categories,
     estimates,
     live_collector,
+    history,
     live_rankings,
     growth,
     dedup,
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {name: job for name, job in _EXPORTED.items() if not isin
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "stream_collect_snapshots": live_collector.CollectorJob,
     "stream_collect_new_videos": live_collector.NewVideosJob,
+    "stream_snapshot_history": history.HistoryJob,
     "live_trending_consumer": live_rankings.LiveConsumerJob,
     "stream_category_leaderboard": live_rankings.LeaderboardJob,
     "stream_top_videos": live_rankings.TopVideosJob,

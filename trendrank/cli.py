@@ -109,7 +109,8 @@ def _run(spark: SparkSession, options: argparse.Namespace, keywords: dict[str, o
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace, keywords: dict[str, object]) -> None:
-    static = {name: read_table(spark, options.data, name) for name in _static_tables(options.target)}
+    names = _static_tables(options.target)
+    static = {name: read_table(spark, options.data, name) for name in names}
     job = options.target(spark, **keywords, **static)
     streams = [
         open_topic(spark, address).follow()
@@ -124,7 +125,10 @@ def _follow(spark: SparkSession, options: argparse.Namespace, keywords: dict[str
 
 
 def _add_job(
-    add_parser: Callable[..., argparse.ArgumentParser], name: str, target: Callable, action: Callable
+    add_parser: Callable[..., argparse.ArgumentParser],
+    name: str,
+    target: Callable,
+    action: Callable,
 ) -> argparse.ArgumentParser:
     about = inspect.getdoc(target)
     summary = about.partition("\n\n")[0].replace("%", "%%")
@@ -143,7 +147,8 @@ def _add_job(
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
-    flag, common = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
+    flag = f"--{name.replace('_', '-')}"
+    common = {"default": default, "help": "default: %(default)s"}
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
     elif name == "weights":

@@ -69,7 +69,7 @@ def judge_engagement(snapshots: DataFrame, threshold: float) -> DataFrame:
     """Compare each video's interactions with the usual power law of interactions over views."""
     gained = {name: F.sum(F.col(f"{name}_gain").cast("double")) for name in COUNTERS}
     gained = {name: F.greatest(net, F.lit(0.0)) for name, net in gained.items()}
-    by_size = (F.struct(gained[name].alias("gain"), F.lit(name).alias("name")) for name in INTERACTIONS)
+    by_size = (F.struct(gained[c].alias("gain"), F.lit(c).alias("name")) for c in INTERACTIONS)
     videos = materialize(
         steps(snapshots, COUNTERS, carry=["category"])
         .groupBy("bvid")
@@ -92,7 +92,8 @@ def judge_engagement(snapshots: DataFrame, threshold: float) -> DataFrame:
         "expected_interactions": F.greatest(expected - 1, F.lit(0.0)),
         "deviation": (F.log1p("interaction_gain") - F.log(expected)) / scatter,
     }
-    return videos.withColumns(measures).withColumns({"flagged": reason.isNotNull(), "reason": reason})
+    verdict = {"flagged": reason.isNotNull(), "reason": reason}
+    return videos.withColumns(measures).withColumns(verdict)
 
 
 def _usual_relation(videos: DataFrame) -> tuple[float, float, float]:
@@ -116,7 +117,7 @@ def _usual_relation(videos: DataFrame) -> tuple[float, float, float]:
 
 
 def _centres(videos: DataFrame, clusters: int) -> list[Point]:
-    """Centres found by k-means, each nearest to some video; fewer only for want of distinct mixes."""
+    """K-means centres, each nearest to some video; fewer only for want of distinct mixes."""
     distinct = [row.mix for row in videos.select("mix").distinct().head(clusters + 1)]
     if len(distinct) <= clusters or clusters == 1:
         return sorted(distinct)[:clusters] or [[0.0] * len(INTERACTIONS)]
@@ -132,7 +133,7 @@ def _centres(videos: DataFrame, clusters: int) -> list[Point]:
 
 
 def _nearest(centres: list[Point]) -> Column:
-    """The squared ``distance`` from a ``mix`` to the nearest centre, and that ``centre``'s index."""
+    """The index of the ``centre`` nearest to a ``mix``, and its squared ``distance``."""
     distances = (
         " + ".join(f"pow(mix[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
         for centre in centres

@@ -47,7 +47,9 @@ def fit_decay_rates(
     return fitted.withColumn("half_life_hours", F.when(rate > _SLOWEST_DECAY, math.log(2) / rate))
 
 
-def fit_engagement_weights(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
+def fit_engagement_weights(
+    spark: SparkSession, data_dir: str, *, penalty: float = 1.0
+) -> DataFrame:
     """Learn how strongly each counter's gain predicts the next round's view gain.
 
     This is ridge regression on log gains. One aggregate sums the normal equations, which leaves a
@@ -99,7 +101,7 @@ def video_and_hour_effects(spark: SparkSession, data_dir: str, *, passes: int =
     )
     factors = {}
     for _ in range(passes - 1):
-        cells = videos.select(_pull(factors).alias("pull"), "cells").select("pull", F.inline("cells"))
+        cells = videos.withColumn("pull", _pull(factors)).select("pull", F.inline("cells"))
         refitted = cells.groupBy("hour").agg(F.sum("gain") / F.sum(F.col("steps") * F.col("pull")))
         factors = dict(refitted.collect())
     return videos.select(
@@ -112,5 +114,6 @@ def video_and_hour_effects(spark: SparkSession, data_dir: str, *, passes: int =
 
 def _pull(factors: dict[int, float]) -> Column:
     by_hour = ", ".join(f"{factors.get(hour, 1.0)!r}D" for hour in range(_HOURS_PER_DAY))
-    exposure = f"aggregate(cells, 0D, (sum, cell) -> sum + cell.steps * array({by_hour})[cell.hour])"
+    weight = f"cell.steps * array({by_hour})[cell.hour]"
+    exposure = f"aggregate(cells, 0D, (sum, cell) -> sum + {weight})"
     return F.expr(f"all_gain / {exposure}")

@@ -164,7 +164,7 @@ def _contests(snapshots: DataFrame, top_n: int) -> DataFrame:
         last_bar=F.lag("bar").over(window),
         crowd=F.lag(F.log("count")).over(window),
     )
-    leads = {"last_lead": F.expr("last_gain - last_bar"), "usual_lead": F.expr("usual_gain - last_bar")}
+    leads = {f"{kind}_lead": F.expr(f"{kind}_gain - last_bar") for kind in ("last", "usual")}
     return examples.withColumns(leads)
 
 

@@ -97,7 +97,8 @@ def apply_aliases(items: DataFrame) -> DataFrame:
         "is_zero": sums_to_zero("filled"),
         "counts": F.col("filled"),
     }
-    return evaluate_once(items, "filled", filled).withColumns(outcome).drop("filled", "alias_counts")
+    repaired = evaluate_once(items, "filled", filled)
+    return repaired.withColumns(outcome).drop("filled", "alias_counts")
 
 
 def validate(items: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def steps(
 
     window = by_round()
     elapsed = micros_between(F.lag("collect_time").over(window), "collect_time")
-    is_step = follows_previous_round() & elapsed.between(micros(SHORTEST_STEP), micros(LONGEST_STEP))
+    is_regular = elapsed.between(micros(SHORTEST_STEP), micros(LONGEST_STEP))
+    is_step = follows_previous_round() & is_regular
     gains = {
         f"{counter}_gain": F.try_subtract(count, F.lag(count).over(window))
         for counter, count in zip(counters, counts)

@@ -44,7 +44,7 @@ def _by_window(rows: DataFrame, columns: Sequence[str], span: timedelta) -> Data
 
 
 def _by_events(rows: DataFrame, columns: Sequence[str], span: timedelta) -> DataFrame:
-    """A row enters a running sum, reads it and later leaves it. Such a sum can be split anywhere."""
+    """A row enters a running sum, reads it and later leaves it. Such a sum can be split."""
     at, values = F.unix_micros("collect_time"), [F.col(name) for name in columns]
     enters = [at, F.lit(False), *values]
     reads = [at, F.lit(True), *(F.lit(None) for _ in values)]

@@ -89,7 +89,7 @@ def described(source: str) -> str:
 
 
 def validated(source: str) -> str:
-    """``source``, whose counters are final, described and with the ``reasons`` against each item."""
+    """``source``, whose counters are final, described and with each item's ``reasons``."""
     return f"""
     SELECT *, CASE WHEN {json_kind("j")} <> 'OBJECT' THEN ['not_object'] ELSE list_filter([
         if({_is_blank(".stat")} OR {json_kind("j", ".stat")} = 'OBJECT', NULL, 'bad_stat'),

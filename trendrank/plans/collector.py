@@ -37,6 +37,7 @@ def collect_snapshots(
 
     Returns the published snapshots and markers. Invalid items go to ``rejected_items`` with their
     reasons and never affect another item; ``round_tallies`` reports what each round yielded.
+    Every run publishes all of its input; ``stream_collect_snapshots`` publishes only what is new.
     """
     collected = _run_collector(spark, data_dir, collecting, output or scratch_folder(spark), topic)
     markers = collected.markers.drop("closed_at")
@@ -73,10 +74,11 @@ def responses_to_leaderboard(
 ) -> DataFrame:
     """Run collector and consumer in turn: from landed listings to each round's leaderboard.
 
-    The two stages share nothing but the topic's JSON messages.
+    The two stages share nothing but the topic's JSON messages. If a ``topic`` is named, all that
+    it holds is ranked.
     """
     output = output or scratch_folder(spark)
-    topic = topic or f"{output}/topic"
+    topic = topic or scratch_folder(spark)
     _run_collector(spark, data_dir, collecting, output, topic)
     return rank_messages(open_topic(spark, topic).read(), scoring, output)
 

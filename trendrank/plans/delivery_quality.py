@@ -90,9 +90,8 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fall of a counter, caused by a ``missing`` value, an ``out_of_order`` arrival or
     a real ``decrease``."""
-    compared = with_previous(
-        usable_snapshots(spark, data_dir), ["bvid"], ["seq"], ["seq", "collect_time", *COUNT_COLUMNS]
-    )
+    tracked = ["seq", "collect_time", *COUNT_COLUMNS]
+    compared = with_previous(usable_snapshots(spark, data_dir), ["bvid"], ["seq"], tracked)
     pairs = ", ".join(f"'{name}', {name}_count, previous_{name}_count" for name in COUNTERS)
     unpivoted = compared.where("previous_seq IS NOT NULL").selectExpr(
         "*", f"stack({len(COUNTERS)}, {pairs}) AS (counter_name, value, previous_value)"

@@ -44,7 +44,8 @@ def approx_rolling_videos(
         .groupingSets([["pane_end", "category"], ["pane_end"]], "pane_end", "category")
         .agg(*merged)
     )
-    windows = spread_over_windows(panes, length, HOUR).groupBy("window_end", "category").agg(*merged)
+    copies = spread_over_windows(panes, length, HOUR)
+    windows = copies.groupBy("window_end", "category").agg(*merged)
     estimate = F.theta_sketch_estimate("sketch").alias("approx_videos")
     return windows.select("window_end", "category", "snapshots", estimate)
 

@@ -43,7 +43,8 @@ def zero_tally(
         "covered": F.sequence("nth", last_covered),
     }
     active = tallies.where("nonzero + zero > 0").join(numbered, "round_id").withColumns(running)
-    filled = active.drop("round_id", "nth").select("*", F.posexplode("covered").alias("idle", "nth"))
+    covered = F.posexplode("covered").alias("idle", "nth")
+    filled = active.drop("round_id", "nth").select("*", covered)
     return (
         filled.join(numbered, "nth")
         .join(read_table(spark, data_dir, "categories"), "rid")

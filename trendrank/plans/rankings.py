@@ -71,7 +71,11 @@ def sliding_category_scores(
 
 
 def half_life_video_heat(
-    spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring(), half_life_hours: float = 6.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scoring: Scoring = Scoring(),
+    half_life_hours: float = 6.0,
 ) -> DataFrame:
     """Give each video one heat value from all its growth, which halves in worth as it ages."""
     growth = weighted_sum(scoring.weights)
@@ -136,7 +140,11 @@ def category_momentum(
 
 
 def fresh_top_videos(
-    spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring(), max_age_hours: float = 720.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scoring: Scoring = Scoring(),
+    max_age_hours: float = 720.0,
 ) -> DataFrame:
     """List each round's top videos per category among those published recently."""
     fresh = (
@@ -247,7 +255,8 @@ def cross_listing_credit(
     shared = with_deltas(snapshots).select(
         "seq", "bvid", "round_id", "category", *COUNT_COLUMNS, growth.alias("shared")
     )
-    both = with_deltas(shared, keys=["bvid", "category"], census=snapshots).withColumn("own", growth)
+    per_category = with_deltas(shared, keys=["bvid", "category"], census=snapshots)
+    both = per_category.withColumn("own", growth)
     return both.groupBy("round_id", "category").agg(
         F.sum("shared").cast("double").alias("shared_growth"),
         F.sum("own").cast("double").alias("own_growth"),

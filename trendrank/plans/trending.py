@@ -10,6 +10,7 @@ from trendrank.operators.ranking import leaderboard, top_videos
 from trendrank.operators.report import report_lines
 from trendrank.schemas import DELTA_COLUMNS
 from trendrank.settings import Scoring
+from trendrank.sources.folders import Folder
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize, scratch_folder
 
@@ -41,11 +42,13 @@ def latest_round_top_videos(
 def trending_report_lines(
     spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring(), output: str | None = None
 ) -> DataFrame:
-    """Write the latest round's two rankings as one UTF-8 text file in the new folder ``report``."""
+    """Write the latest round's two rankings as one UTF-8 text file, in a new run of ``reports``."""
     scored = materialize(_latest_round_scores(spark, data_dir, scoring))
     lines = report_lines(leaderboard(scored), top_videos(scored, scoring.top_n), scoring.top_n)
     report = lines.drop("round_id").repartition(1).sortWithinPartitions("line_no")
-    report.select("report_line").write.text(f"{output or scratch_folder(spark)}/report")
+    reports = Folder(spark, output or scratch_folder(spark)) / "reports"
+    run = max(map(int, reports.values_of("run")), default=0) + 1
+    report.select("report_line").write.text(f"{reports.path}/run={run}")
     return report
 
 

@@ -46,7 +46,9 @@ def video_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(timed("view_count")).alias("last_viewed"),
         )
     )
-    first_views, last_views = F.min("first_viewed")["view_count"], F.max("last_viewed")["view_count"]
+    first_views = F.min("first_viewed")["view_count"]
+    last_views = F.max("last_viewed")["view_count"]
+    # By now a video has at most one row per round and category, however often it was listed.
     return listings.groupBy("bvid").agg(
         F.max("titled")["title"].alias("title"),
         F.min("pubdate").alias("pubdate"),

@@ -24,6 +24,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def values_of(self, column: str) -> list[str]:
+        """The values in the names of the ``column=value`` entries."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
     def size(self) -> int:
         """Bytes stored under the path."""
         return self._files.getContentSummary(self._location).getLength()

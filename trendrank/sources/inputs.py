@@ -48,7 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "categories" and not Folder(spark, path).exists():
         listed = [(rid, label, nth) for nth, (label, rid) in enumerate(SITE_CATEGORIES.items())]
         return literal_table(spark, listed, TABLE_SCHEMAS[name])
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    rows = spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     cores = spark.sparkContext.defaultParallelism
     if name in _JSON_TABLES and Folder(spark, path).size() < cores * _ROW_GROUP_BYTES:
         return rows.repartition(cores, rows.columns[0])

@@ -7,27 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 
-def load_position(rows: DataFrame, column: str) -> Column:
-    """An integer or timestamp column as an integer."""
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    return F.unix_micros(column) if is_time else F.col(column)
-
-
 def split_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
-    """Cut the range of a non-null column into ``loads`` equal parts; none if there are no rows."""
+    """Cut the range of a non-null integer or time into ``loads`` equal parts; none for no rows."""
     if loads < 1:
         raise ValueError("loads must be at least 1")
-    position = load_position(rows, column)
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+    first, last = _range_of(rows, column)
     if first is None:
         return []
-
-    # The bounds are compared with the bare column so that Parquet can skip row groups.
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    literal = (lambda value: F.timestamp_micros(F.lit(value))) if is_time else F.lit
     starts = [first + (last + 1 - first) * part // loads for part in range(loads + 1)]
+    spans = [(start, end - 1) for start, end in pairwise(starts) if start < end]
     return [
-        rows.where(F.col(column).between(literal(start), literal(end - 1)))
-        for start, end in pairwise(starts)
-        if start < end
+        rows.where(F.col(column).between(_bound(rows, column, low), _bound(rows, column, high)))
+        for low, high in spans
     ]
+
+
+def rows_beyond(rows: DataFrame, taken: DataFrame, column: str) -> DataFrame:
+    """The rows that come after all of ``taken`` in the order of ``column``."""
+    _, last = _range_of(taken, column)
+    return rows if last is None else rows.where(F.col(column) > _bound(rows, column, last))
+
+
+def _range_of(rows: DataFrame, column: str) -> tuple[int | None, int | None]:
+    position = F.unix_micros(column) if _is_time(rows, column) else F.col(column)
+    return tuple(rows.agg(F.min(position), F.max(position)).first())
+
+
+def _bound(rows: DataFrame, column: str, position: int) -> Column:
+    """A literal of the column's own type, which lets Parquet skip row groups."""
+    return F.timestamp_micros(F.lit(position)) if _is_time(rows, column) else F.lit(position)
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)

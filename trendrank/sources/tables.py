@@ -2,14 +2,15 @@
 
 A table is a folder of numbered batches, ``batch=0``, ``batch=1`` and so on. A batch is written
 under a hidden name and then renamed, so it appears whole or not at all, and writing a number
-that exists does nothing. Reading ``before`` a number gives the table as that batch found it.
-A table has one writer at a time, on a file system with atomic rename.
+that has been reached does nothing. Reading ``before`` a number gives the table as that batch
+found it. A table has one writer at a time, on a file system with atomic rename.
 
 Committed files are never changed. A writer removes only superseded batches that it wrote itself;
 ``superseded`` lists those that earlier runs left behind.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,44 +21,48 @@ from trendrank.operators.ordered import last_per_key
 from trendrank.sources.folders import Folder
 
 _BATCH = "batch"
-_REPLACES_ALL = "_replaces_all"
+_WHOLE_TABLE = "_whole_table"
 
 
-class _BatchFolder:
+class _Table(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._written: set[int] = set()
+        self._inherited: list[int] = []
+        self._written: list[int] = []
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The committed batch numbers, rising."""
-        names = (name.partition("=") for name in self.folder.names())
-        numbers = (int(number) for prefix, _, number in names if prefix == _BATCH)
-        return sorted(number for number in numbers if before is None or number < before)
+        """The committed batch numbers, rising. The writer knows them without listing the folder."""
+        if not self._written:
+            self._inherited = sorted(map(int, self.folder.values_of(_BATCH)))
+        return [n for n in self._inherited + self._written if before is None or n < before]
 
     def superseded(self) -> list[str]:
         """Batches that neither a reader nor a repeat of the newest batch needs any more."""
-        batches = self.batches()
-        needed = {*self._live_batches(batches[-1]), batches[-1]} if batches else set()
-        return [self._batch(number).path for number in batches if number not in needed]
+        return [self._path(number) for number in self._superseded()]
 
+    @abstractmethod
     def _live_batches(self, before: int | None) -> list[int]:
-        raise NotImplementedError
+        """The batches that make up the table."""
+
+    def _superseded(self) -> list[int]:
+        *older, newest = self.batches() or [0]
+        return sorted(set(older).difference(self._live_batches(newest)))
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder.path}/{_BATCH}={number}"
 
     def _batch(self, number: int) -> Folder:
-        return self.folder / f"{_BATCH}={number}"
+        return Folder(self.spark, self._path(number))
 
-    def _read(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    def _scan(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).limit(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).selectExpr(*schema.names)
-
-    def _live_paths(self, before: int | None) -> list[str]:
-        return [f"{self.folder.path}/{_BATCH}={number}" for number in self._live_batches(before)]
+        if paths := list(paths):
+            reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+            return reader.parquet(*paths).selectExpr(*schema.names)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        return self.spark.range(0).limit(0).selectExpr(*nulls)
 
     def _commit(
         self,
@@ -66,72 +71,59 @@ class _BatchFolder:
         partition_by: Sequence[str] = (),
         empty_folders: Iterable[str] = (),
     ) -> None:
-        newest = self._newest()
+        committed = self.batches()
         if batch is None:
-            batch = 0 if newest is None else newest + 1
-        elif newest is not None and batch <= newest:
+            batch = committed[-1] + 1 if committed else 0
+        elif committed and batch <= committed[-1]:
             return
         staged = self.folder / f"_staged-{uuid.uuid4().hex}"
         rows.to(self.schema).write.partitionBy(*partition_by).parquet(staged.path)
         for name in empty_folders:
             (staged / name).create()
         staged.rename_to(self._batch(batch))
-        self._prune(batch)
-        self._written.add(batch)
-
-    def _newest(self) -> int | None:
-        """The highest batch number. A writer knows it without listing the folder again."""
-        return max(self._written or self.batches(), default=None)
 
-    def _prune(self, newest: int) -> None:
-        if len(self._written) > 1:
-            for number in self._written.difference(self._live_batches(newest)):
-                self._batch(number).remove()
-                self._written.remove(number)
+        self._written.append(batch)
+        for number in set(self._superseded()).intersection(self._written):
+            self._written.remove(number)
+            self._batch(number).remove()
 
 
-class AppendTable(_BatchFolder):
+class AppendTable(_Table):
     """A table that only grows. Any Parquet reader can read its folder as it is."""
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self._commit(rows, batch)
 
+    def append_once(self, rows: DataFrame, token: str) -> None:
+        """Append unless the newest batch was appended with the same ``token``."""
+        mark = f"_{token}"
+        if not any((self._batch(newest) / mark).exists() for newest in self.batches()[-1:]):
+            self._commit(rows, None, empty_folders=[mark])
+
     def read(self) -> DataFrame:
-        return self._read(self._live_paths(None))
+        return self._scan(map(self._path, self.batches()))
 
     def read_batch(self, number: int) -> DataFrame:
-        return self._read([self._batch(number).path])
-
-    def highest(self, value: Column) -> int | None:
-        """The maximum of a value that rises from batch to batch; only the newest rows are read."""
-        newest = self._newest()
-        for number in range(-1 if newest is None else newest, -1, -1):
-            if self._batch(number).exists():
-                if (top := self.read_batch(number).agg(F.max(value)).first()[0]) is not None:
-                    return top
-        return None
-
-    def _prune(self, newest: int) -> None:
-        """No batch is ever superseded."""
+        return self._scan([self._path(number)])
 
     def _live_batches(self, before: int | None) -> list[int]:
         return self.batches(before)
 
 
-class ReplacedTable(_BatchFolder):
+class ReplacedTable(_Table):
     """A table whose every batch is a complete new version."""
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self._commit(rows, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._read(self._live_paths(before))
+        return self._scan(map(self._path, self._live_batches(before)))
 
     def _live_batches(self, before: int | None) -> list[int]:
         return self.batches(before)[-1:]
 
 
-class KeyedTable(_BatchFolder):
+class KeyedTable(_Table):
     """One row per key. A batch holds only the rows that changed.
 
     Every ``compact_after`` batches the table is written out whole, which bounds what a reader
@@ -146,45 +138,44 @@ class KeyedTable(_BatchFolder):
 
     def upsert(self, rows: DataFrame, batch: int | None = None, keep: Column | None = None) -> None:
         """Insert or replace ``rows``. Rows that fail ``keep`` go when the table is compacted."""
-        if len(self._live_batches(batch)) < self.compact_after:
+        live = self._live_batches(batch)
+        if len(live) < self.compact_after:
             self._commit(rows, batch)
             return
-        newest = rows.to(self.schema).withColumn(_BATCH, F.lit(self.batches()[-1] + 1))
-        whole = self._current(self._versions(batch).unionByName(newest))
+        newest = rows.to(self.schema).withColumn(_BATCH, F.lit(max(live) + 1))
+        whole = self._merged(self._versions(live).unionByName(newest))
         kept = whole if keep is None else whole.where(keep)
-        self._commit(kept, batch, empty_folders=[_REPLACES_ALL])
+        self._commit(kept, batch, empty_folders=[_WHOLE_TABLE])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows. Spark applies a filter or semi join on the keys before merging."""
-        versions = self._versions(before)
-        is_merged = len(self._live_batches(before)) <= 1
-        return versions.drop(_BATCH) if is_merged else self._current(versions)
+        live = self._live_batches(before)
+        versions = self._versions(live)
+        return self._merged(versions) if len(live) > 1 else versions.drop(_BATCH)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
+    def _merged(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, [_BATCH]).select(*self.schema.names)
 
-    def _versions(self, before: int | None) -> DataFrame:
+    def _versions(self, batches: list[int]) -> DataFrame:
         with_batch = StructType([*self.schema, StructField(_BATCH, LongType())])
-        return self._read(self._live_paths(before), with_batch)
+        return self._scan(map(self._path, batches), with_batch)
 
     def _live_batches(self, before: int | None) -> list[int]:
         live = []
         for number in reversed(self.batches(before)):
             live.append(number)
-            if (self._batch(number) / _REPLACES_ALL).exists():
+            if (self._batch(number) / _WHOLE_TABLE).exists():
                 break
         return live
 
 
-class PartitionedTable(_BatchFolder):
+class PartitionedTable(_Table):
     """A table whose batches replace the partitions they hold and leave the others untouched.
 
     Partition values must be safe as folder names, as integers and dates are.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
         self._contents: dict[int, list[str]] = {}
@@ -202,41 +193,36 @@ class PartitionedTable(_BatchFolder):
 
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that hold rows."""
-        owners = self._owners(None).items()
-        return sorted(value for value, number in owners if self._partition(number, value).names())
+        paths = {value: self._partition(n, value) for value, n in self._owners(None).items()}
+        return sorted(value for value, path in paths.items() if Folder(self.spark, path).names())
 
     def read(self, values: Iterable[object] | None = None, before: int | None = None) -> DataFrame:
         """The current rows of the partitions with these values, or of all."""
-        wanted = None if values is None else {str(value) for value in values}
-        paths = [
-            f"{self.folder.path}/{_BATCH}={number}/{self.partition_by}={value}"
-            for value, number in self._owners(before).items()
-            if wanted is None or value in wanted
-        ]
-        return self._read(paths)
+        owners = self._owners(before)
+        wanted = owners.keys() if values is None else owners.keys() & map(str, values)
+        return self._scan(self._partition(owners[value], value) for value in sorted(wanted))
 
     def purge(self) -> list[str]:
         """Delete the replaced partitions that this writer wrote; return those of earlier runs."""
         owners, left = self._owners(None), []
         for number in self.batches():
             replaced = [value for value in self._contents.pop(number) if owners[value] != number]
-            for folder in (self._partition(number, value) for value in replaced):
+            for path in (self._partition(number, value) for value in replaced):
                 if number in self._written:
-                    folder.remove()
+                    Folder(self.spark, path).remove()
                 else:
-                    left.append(folder.path)
+                    left.append(path)
         return left
 
-    def _partition(self, number: int, value: str) -> Folder:
-        return self._batch(number) / f"{self.partition_by}={value}"
+    def _partition(self, number: int, value: str) -> str:
+        return f"{self._path(number)}/{self.partition_by}={value}"
 
     def _owners(self, before: int | None) -> dict[str, int]:
         """For each partition value, the newest batch that holds it."""
         owners = {}
         for number in self.batches(before):
             if number not in self._contents:
-                names = (name.partition("=") for name in self._batch(number).names())
-                self._contents[number] = [v for column, _, v in names if column == self.partition_by]
+                self._contents[number] = self._batch(number).values_of(self.partition_by)
             owners.update(dict.fromkeys(self._contents[number], number))
         return owners
 
@@ -253,5 +239,7 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table that ``save`` wrote."""
-    newest = max(ReplacedTable(spark, path, StructType()).batches())
-    return spark.read.parquet(f"{path}/{_BATCH}={newest}")
+    versions = Folder(spark, path).values_of(_BATCH)
+    if not versions:
+        raise FileNotFoundError(f"no table has been saved at {path}")
+    return spark.read.parquet(f"{path}/{_BATCH}={max(versions, key=int)}")

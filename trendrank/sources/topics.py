@@ -3,6 +3,7 @@
 Both give messages as ``seq`` (arrival order), ``arrived_at`` and the UTF-8 JSON ``payload``.
 """
 
+import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,13 @@ class FolderTopic:
             spark, path, f"{TABLE_SCHEMAS['topic_messages']}, message_key string"
         )
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Add messages, all or none, behind those present and in the order of their ``seq`` >= 0.
 
-        Publishing the same ``batch`` number again adds nothing.
+        A publisher that tries again with the same ``token`` adds nothing twice.
         """
-        last = self._table.highest(F.col("seq"))
-        offset = F.col("seq") + (0 if last is None else last + 1)
-        self._table.append(messages.withColumn("seq", offset).sortWithinPartitions("seq"), batch)
+        numbered = messages.withColumn("seq", F.col("seq") + self._next_offset())
+        self._table.append_once(numbered.sortWithinPartitions("seq"), token or uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("message_key")
@@ -42,6 +42,13 @@ class FolderTopic:
         """Stream the messages, from the earliest."""
         return follow_folder(self.spark, self.path, TABLE_SCHEMAS["topic_messages"])
 
+    def _next_offset(self) -> int:
+        for number in reversed(self._table.batches()):
+            last = self._table.read_batch(number).agg(F.max("seq")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
+
 
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's ``spark-sql-kafka`` package."""
@@ -51,11 +58,11 @@ class KafkaTopic:
         self.servers = servers
         self.name = name
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Send each video's messages in ``seq`` order, then the round markers.
 
-        Kafka delivers at least once, so a repeated ``batch`` is sent again; the redelivery filter
-        removes such copies.
+        Kafka delivers at least once, whatever the ``token``. The redelivery filter removes the
+        copies that a second try makes.
         """
         is_marker = F.col("message_key").startswith(f"{MARKER_CATEGORY}-").eqNullSafe(True)
         options = {"kafka.bootstrap.servers": self.servers, "kafka.linger.ms": "200"}
@@ -63,7 +70,8 @@ class KafkaTopic:
             kafka_records(part).write.format("kafka").options(topic=self.name, **options).save()
 
     def read(self) -> DataFrame:
-        return kafka_messages(self.spark.read.format("kafka").options(**self._subscription()).load())
+        reader = self.spark.read.format("kafka").options(**self._subscription())
+        return kafka_messages(reader.load())
 
     def follow(self) -> DataFrame:
         """Stream the messages, from the earliest offset."""

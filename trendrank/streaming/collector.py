@@ -71,7 +71,7 @@ class CollectorJob(HoldingJob):
             snapshots = as_snapshots(judged.where(is_publishable(self.collecting)))
             self.snapshots.append(snapshots.unionByName(markers, allowMissingColumns=True), number)
             self.rejected.append(rejected_items(judged), number)
-            self.topic.publish(outgoing_messages(snapshots, markers), number)
+            self.topic.publish(outgoing_messages(snapshots, markers), self.token(number))
         # Without their bodies, the open poll's responses yield nothing more but its marker.
         self.held.replace(rows.where(is_open).withColumn("body", F.lit(None)), number)
 
@@ -112,7 +112,7 @@ class NewVideosJob(StreamJob):
     def process(self, batch: Batch) -> None:
         numbered = with_row_number(batch.rows, [], ["response_id", "pos"], "seq")
         messages = encode_messages(numbered.withColumn("arrived_at", F.col("collect_time")))
-        self.topic.publish(messages, batch.number)
+        self.topic.publish(messages, self.token(batch.number))
         self.videos.append(batch.rows, batch.number)
 
     def result(self) -> DataFrame:

@@ -100,7 +100,8 @@ class RedeliveryFilterJob(StreamJob):
         earlier = self.seen.recall(batch)
         compared = with_previous(comparable, ["digest"], order, ["arrived_at"], earlier=earlier)
         gap = micros_between("previous_arrived_at", "arrived_at")
-        fresh = compared.where(gap.isNull() | (gap > micros(self.memory))).drop("previous_arrived_at")
+        is_original = gap.isNull() | (gap > micros(self.memory))
+        fresh = compared.where(is_original).drop("previous_arrived_at")
         self.kept.append(fresh.unionByName(batch.rows.where("payload IS NULL")), batch.number)
 
         is_recent = F.col("arrived_at") >= batch.before_last_arrival(self.memory)

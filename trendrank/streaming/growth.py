@@ -144,7 +144,8 @@ class SlidingGrowthJob(StreamJob):
         self.windows = KeyedTable(
             spark,
             f"{self.output}/window_growth",
-            "window_end timestamp, category string, avg_growth double, sum_delta bigint, cnt bigint",
+            "window_end timestamp, category string, avg_growth double, sum_delta bigint, "
+            "cnt bigint",
             ["window_end", "category"],
         )
         schema = f"window_end timestamp, {totals_ddl(EXACT_SUM)}"

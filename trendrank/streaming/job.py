@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, restarting and replaying stored tables."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trendrank.functions.times import instant, micros
 from trendrank.sources.folders import Folder
 from trendrank.sources.inputs import follow_folder, read_table
-from trendrank.sources.loads import load_position, split_into_loads
+from trendrank.sources.loads import rows_beyond, split_into_loads
 from trendrank.sources.scratch import scratch_folder
-from trendrank.sources.tables import AppendTable, ReplacedTable
+from trendrank.sources.tables import ReplacedTable
 
 DEFAULT_LOADS = 2
 
@@ -92,7 +93,8 @@ class StreamJob(ABC):
         tables = [name for name in Folder(self.spark, self.output).names() if name[0] not in "_."]
         if tables and not offsets.exists():
             raise ValueError(f"{self.output} holds results that {self.checkpoint} does not know")
-        needed = (rows.select(*feed.columns) for feed, rows in zip(self.feeds, streams, strict=True))
+        fed = zip(self.feeds, streams, strict=True)
+        needed = (rows.select(*feed.columns) for feed, rows in fed)
         writer = (
             self.prepare(*needed)
             .writeStream.outputMode(self.output_mode)
@@ -110,25 +112,30 @@ class StreamJob(ABC):
         and the query resumes from its checkpoint once for each load. A later replay with the same
         checkpoint takes up the rows beyond those landed before.
         """
-        inboxes, streams, waiting = [], [], []
+        inboxes, waiting = [], []
         for feed in self.feeds:
             rows = read_table(self.spark, data_dir, feed.table).select(*feed.columns)
-            inbox = AppendTable(self.spark, f"{self.checkpoint}/inbox/{feed.table}", rows.schema)
-            position = load_position(rows, feed.order)
-            landed = inbox.highest(position)
-            unseen = rows if landed is None else rows.where(position > landed)
+            inbox = ReplacedTable(self.spark, f"{self.checkpoint}/inbox/{feed.table}", rows.schema)
             inbox.folder.create()
+            if inbox.batches():
+                rows = rows_beyond(rows, inbox.read(), feed.order)
             inboxes.append(inbox)
-            streams.append(follow_folder(self.spark, inbox.folder.path, inbox.schema))
-            waiting.append(split_into_loads(unseen, feed.order, loads) or [None])
-        for next_loads in zip_longest(*waiting):
+            waiting.append(split_into_loads(rows, feed.order, loads))
+
+        streams = [follow_folder(self.spark, inbox.folder.path, inbox.schema) for inbox in inboxes]
+        # Even with nothing to land, one run takes up what a failed replay has left in the inbox.
+        for next_loads in list(zip_longest(*waiting)) or [()]:
             for inbox, load in zip(inboxes, next_loads):
                 if load is not None:
-                    inbox.append(load)
+                    inbox.replace(load)
             self.start(*streams).awaitTermination()
         self.finish()
         return self.result()
 
+    def token(self, number: int) -> str:
+        """A name for one of this job's batches, for sinks that other jobs write to as well."""
+        return f"{uuid.uuid5(uuid.NAMESPACE_URL, self.checkpoint).hex}-{number}"
+
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         # Counting also drives Spark's own stateful operators to commit, even if no write follows.
         with cached(rows):
