@@ -8,6 +8,7 @@ import pytest
 from tests.building import CATEGORIES, at, detail, entry, response, rows_of, write_tables
 from trendrank import Collecting
 from trendrank.plans import collector, lookups
+from trendrank.settings import WITH_LOOKUPS
 from trendrank.sources.tables import load
 from trendrank.sources.topics import open_topic
 
@@ -77,7 +78,7 @@ def test_collector_can_drop_zero_and_repeated_videos(spark, listings, tmp_path):
 
 
 def test_a_lookup_that_is_switched_off_repairs_nothing(spark, listings):
-    stat_only = replace(collector.WITH_LOOKUPS, view_lookup=False)
+    stat_only = replace(WITH_LOOKUPS, view_lookup=False)
     rows = collector.collect_enriched_snapshots(spark, listings, collecting=stat_only)
     assert rows.where("bvid = 'Z'").isEmpty()
 
@@ -91,7 +92,7 @@ def test_each_answer_used_costs_budget_even_if_it_repairs_nothing(spark, tmp_pat
             if views is not None:
                 details.append(detail(len(details), kind, f"V{pos}", {"view": views}))
     tables = write_tables(tmp_path, listing_entries=entries, detail_responses=details)
-    settings = replace(collector.WITH_LOOKUPS, lookup_budget=3)
+    settings = replace(WITH_LOOKUPS, lookup_budget=3)
     spent = lookups.enrichment_budget(spark, tables, collecting=settings)
     assert rows_of(spent, "entry_id", "budget_left", "view_count") == [
         (0, 3, 100),

@@ -101,6 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace, keywords: dict[str, object]) -> None:
+    if "scoring" in keywords and options.as_of is None:
+        keywords["scoring"] = replace(keywords["scoring"], as_of=datetime.now(timezone.utc))
     result = options.target(spark, options.data, **keywords)
     if options.result:
         result.write.parquet(options.result)

@@ -9,7 +9,7 @@ from trendrank.functions.scoring import is_retained, plain_sum, score
 from trendrank.operators.growth import is_usable, latest_counters, with_deltas
 from trendrank.operators.ranking import leaderboard
 from trendrank.operators.steps import steps
-from trendrank.plans.trending import usable_snapshots
+from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNTERS
 from trendrank.settings import Scoring
 from trendrank.sources.inputs import read_table
@@ -67,8 +67,7 @@ def screened_leaderboard(
 
 def judge_engagement(snapshots: DataFrame, threshold: float) -> DataFrame:
     """Compare each video's interactions with the usual power law of interactions over views."""
-    gained = {name: F.sum(F.col(f"{name}_gain").cast("double")) for name in COUNTERS}
-    gained = {name: F.greatest(net, F.lit(0.0)) for name, net in gained.items()}
+    gained = {name: F.expr(f"greatest(sum(double({name}_gain)), 0)") for name in COUNTERS}
     by_size = (F.struct(gained[c].alias("gain"), F.lit(c).alias("name")) for c in INTERACTIONS)
     videos = materialize(
         steps(snapshots, COUNTERS, carry=["category"])

@@ -14,7 +14,7 @@ from trendrank.operators.joins import as_of_join
 from trendrank.sources.scratch import materialize
 
 # Videos with at most this many answers have their chain followed inside one row.
-MAX_ANSWERS_PER_ROW = 50_000
+MAX_ANSWERS_PER_ROW = 200_000
 
 
 def stored_answers(

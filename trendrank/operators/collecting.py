@@ -9,8 +9,8 @@ from trendrank.functions.item_fields import count_columns, sums_to_zero
 from trendrank.operators.details import repair_from_details
 from trendrank.operators.items import apply_aliases, clean_items, is_valid, validate
 from trendrank.operators.listings import listed_items
-from trendrank.operators.messages import encode_messages, round_markers
-from trendrank.operators.ordered import first_per_key, with_row_number
+from trendrank.operators.messages import encode_messages, round_markers, with_offsets
+from trendrank.operators.ordered import first_per_key
 from trendrank.settings import Collecting
 from trendrank.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def outgoing_messages(snapshots: DataFrame, markers: DataFrame) -> DataFrame:
     control = markers.withColumns({"arrived_at": F.col("closed_at"), "closes": F.lit(True)})
     rows = data.unionByName(control, allowMissingColumns=True)
     order = ["arrived_at", "closes", "response_id", "pos", "round_id"]
-    return encode_messages(with_row_number(rows, [], order, "seq"))
+    return encode_messages(with_offsets(rows, order))
 
 
 def _repaired(items: DataFrame, details: DataFrame, settings: Collecting) -> DataFrame:

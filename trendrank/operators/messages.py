@@ -1,5 +1,7 @@
 """Snapshots to JSON messages and back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,10 +73,19 @@ def encode_messages(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns(printed).withColumns(texts).withColumn("payload", payload)
 
 
+def with_offsets(snapshots: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort snapshots for publishing and give them a ``seq`` that rises, with gaps, in that order.
+
+    ``order`` must identify a row; a task that is run again then numbers its range the same way.
+    """
+    return snapshots.orderBy(*order).withColumn("seq", F.monotonically_increasing_id())
+
+
 def round_markers(responses: DataFrame, *also_per: str) -> DataFrame:
     """The control snapshot that closes each round, even a round whose requests all failed.
 
-    ``closed_at`` is the time of the round's last response.
+    ``closed_at`` is the time of the round's last response. Naming columns in ``also_per`` gives a
+    round one marker for each of their values.
     """
     number = F.col("round_id").cast("string")
     closed = period_start("closed_at", SECOND)

@@ -7,7 +7,7 @@ from trendrank.functions.times import video_age_hours, wall_time
 from trendrank.operators.growth import latest_counters, with_deltas
 from trendrank.operators.ordered import with_row_number
 from trendrank.operators.steps import steps
-from trendrank.plans.trending import usable_snapshots
+from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNTERS, DELTA_COLUMNS
 from trendrank.settings import SITE_OFFSET
 from trendrank.sources.inputs import read_table

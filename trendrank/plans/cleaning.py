@@ -8,13 +8,12 @@ from trendrank.operators.items import (
     apply_aliases,
     clean_items,
     is_valid,
-    parse_entries,
     validate,
     with_counts,
     with_fields,
 )
+from trendrank.plans.common import parsed_entries
 from trendrank.settings import Collecting
-from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize, scratch_folder
 from trendrank.sources.tables import save
 
@@ -86,8 +85,3 @@ def rejected_entries(
     invalid = judged.where(~is_valid()).select(*origin, "item", "reasons")
     rejected = save(invalid, f"{output}/rejected_entries")
     return rejected.select("entry_id", F.explode("reasons").alias("reason"), "round_id", "rid")
-
-
-def parsed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``listing_entries`` table with the fields of each item as ``parsed``."""
-    return parse_entries(read_table(spark, data_dir, "listing_entries"))

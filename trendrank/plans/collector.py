@@ -8,7 +8,7 @@ from trendrank.operators.collecting import Collected, collect, outgoing_messages
 from trendrank.operators.listings import listed_items_with_text
 from trendrank.operators.ordered import with_row_number
 from trendrank.plans.topic import rank_messages
-from trendrank.settings import Collecting, Scoring
+from trendrank.settings import WITH_LOOKUPS, Collecting, Scoring
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize, scratch_folder
 from trendrank.sources.tables import save
@@ -22,8 +22,6 @@ __all__ = [
     "assign_rounds",
 ]
 
-WITH_LOOKUPS = Collecting(drop_zero=True, stat_lookup=True, view_lookup=True)
-
 
 def collect_snapshots(
     spark: SparkSession,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendrank.functions.times import HOUR, micros, micros_between, period_start
 from trendrank.operators.growth import is_data
 from trendrank.operators.ordered import first_per_key, with_previous, with_running
-from trendrank.plans.trending import usable_snapshots
+from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNT_COLUMNS, COUNTERS, MARKER_CATEGORY
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize

@@ -9,7 +9,7 @@ from trendrank.functions.scoring import weighted_sum
 from trendrank.functions.times import HOUR, period_end
 from trendrank.operators.growth import with_deltas
 from trendrank.operators.sliding import spread_over_windows
-from trendrank.plans.trending import usable_snapshots
+from trendrank.plans.common import usable_snapshots
 from trendrank.settings import WINDOW_LENGTH, Scoring
 
 __all__ = ["approx_rolling_videos", "approx_growth_quantiles", "approx_most_listed"]

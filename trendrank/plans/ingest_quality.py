@@ -8,7 +8,7 @@ from trendrank.operators.items import apply_aliases, clean_items, is_valid, vali
 from trendrank.operators.listings import open_responses
 from trendrank.operators.ordered import with_row_number
 from trendrank.operators.parsing import with_json
-from trendrank.plans.cleaning import parsed_entries
+from trendrank.plans.common import parsed_entries
 from trendrank.settings import Collecting
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize

@@ -10,9 +10,8 @@ from trendrank.operators.cache_replay import stored_answers
 from trendrank.operators.details import parse_details, repair_from_details, with_cached_answer
 from trendrank.operators.items import identified_entries, with_counts
 from trendrank.operators.ordered import with_running
-from trendrank.plans.cleaning import parsed_entries
-from trendrank.plans.collector import WITH_LOOKUPS
-from trendrank.settings import Collecting
+from trendrank.plans.common import parsed_entries
+from trendrank.settings import WITH_LOOKUPS, Collecting
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize
 

@@ -1,14 +1,7 @@
 """The results of ``lookups`` in plain SQL. Budget and cache are walked row by row."""
 
 from trendrank.plans.cleaning_sql import COUNTED, ENTRIES
-from trendrank.plans.common_sql import (
-    COUNTS,
-    code_is_zero,
-    json_kind,
-    json_of,
-    json_text,
-    truncate,
-)
+from trendrank.plans.common_sql import COUNTS, code_is_zero, json_kind, json_of, json_text, truncate
 from trendrank.schemas import COUNTERS
 
 _OFFER = ", ".join(

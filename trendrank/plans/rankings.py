@@ -25,7 +25,7 @@ from trendrank.operators.ranking import (
     top_videos,
 )
 from trendrank.operators.sliding import spread_over_windows
-from trendrank.plans.trending import usable_snapshots
+from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNT_COLUMNS, COUNTERS
 from trendrank.settings import WINDOW_LENGTH, WINDOW_SLIDE, Scoring
 from trendrank.sources.inputs import read_table
@@ -211,7 +211,8 @@ def profile_leaderboards(
             .select("round_id", "category", F.inline("means"))
             .withColumn("place", place(["profile_name", "round_id"], F.col("avg_score")))
         )
-        table.replace_partitions(boards.withColumn("profile", _folder_name("profile_name")))
+        named = boards.withColumn("profile", _folder_name("profile_name"))
+        table.replace_partitions(named.hint("rebalance", "profile"))
     return table.read().drop("profile")
 
 

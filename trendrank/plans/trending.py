@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.functions.scoring import clock, decay, is_retained, score, weighted_sum
-from trendrank.operators.growth import is_usable, latest_round_deltas, with_deltas
+from trendrank.operators.growth import latest_round_deltas, with_deltas
 from trendrank.operators.ordered import with_row_number
 from trendrank.operators.ranking import leaderboard, top_videos
 from trendrank.operators.report import report_lines
+from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import DELTA_COLUMNS
 from trendrank.settings import Scoring
 from trendrank.sources.folders import Folder
@@ -79,11 +80,6 @@ def trend_scores(spark: SparkSession, data_dir: str, *, scoring: Scoring = Scori
     return ranked.select(*scored.columns, F.col("rn").cast("int"))
 
 
-def usable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored snapshots that have a category, a round and a time, without the markers."""
-    return read_table(spark, data_dir, "video_snapshots").where(is_usable())
-
-
 def _latest_round_scores(spark: SparkSession, data_dir: str, scoring: Scoring) -> DataFrame:
     deltas = latest_round_deltas(read_table(spark, data_dir, "video_snapshots"), scoring)
     described = ["round_id", "category", "seq", "bvid", "title", "first_sighting"]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from trendrank.functions.scoring import clock
 from trendrank.functions.times import instant, shifted, wall_time
 from trendrank.operators.ordered import last_per_key
-from trendrank.plans.trending import usable_snapshots
+from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNT_COLUMNS, COUNTS_DDL, TABLE_SCHEMAS
 from trendrank.settings import Scoring
-from trendrank.sources.inputs import read_table
+from trendrank.sources.inputs import literal_table, read_table
 from trendrank.sources.loads import split_into_loads
 from trendrank.sources.scratch import scratch_folder
 from trendrank.sources.tables import AppendTable, KeyedTable, PartitionedTable
@@ -87,7 +87,9 @@ def merge_round_snapshots(table: PartitionedTable, snapshots: DataFrame) -> None
     rounds = [row.round_id for row in snapshots.select("round_id").distinct().collect()]
     contenders = table.read(rounds).unionByName(snapshots.select(*table.schema.names))
     order = ["collect_time", F.bitwise_not("seq")]
-    table.replace_partitions(last_per_key(contenders, ["round_id", "category", "bvid"], order))
+    winners = last_per_key(contenders, ["round_id", "category", "bvid"], order)
+    # Rebalancing gives a small round one file and shares a large one among several tasks.
+    table.replace_partitions(winners.hint("rebalance", "round_id"))
 
 
 def expire_old_snapshots(
@@ -108,12 +110,9 @@ def expire_old_snapshots(
     cutoff, day = spark.range(1).select(F.unix_micros(oldest_kept), _day_of(oldest_kept)).first()
     removed = _remove_before(table, instant(cutoff), day)
     log.info("retention removed %d rows from %s", removed, table.folder.path)
-    report = spark.range(1, numPartitions=1).select(
-        instant(cutoff).alias("cutoff"), F.lit(removed).alias("rows_removed")
-    )
-    AppendTable(spark, f"{output}/retention_runs", "cutoff timestamp, rows_removed bigint").append(
-        report
-    )
+    runs = AppendTable(spark, f"{output}/retention_runs", "cutoff timestamp, rows_removed bigint")
+    report = literal_table(spark, [(removed,)], "rows_removed bigint")
+    runs.append(report.withColumn("cutoff", instant(cutoff)))
     return table.read().select("seq", "bvid", "round_id", "category", "collect_time")
 
 

@@ -11,7 +11,7 @@ from trendrank.operators.growth import with_deltas
 from trendrank.operators.ordered import with_previous, with_running
 from trendrank.operators.steps import by_round, steps
 from trendrank.operators.trailing import trailing_sums
-from trendrank.plans.trending import usable_snapshots
+from trendrank.plans.common import usable_snapshots
 from trendrank.settings import Scoring
 from trendrank.sources.inputs import read_table
 

@@ -185,11 +185,10 @@ class PartitionedTable(_Table):
     ) -> None:
         """Replace the partitions that ``rows`` has, and those in ``emptied`` even if it has none.
 
-        Rebalancing gives each small partition one file and splits a large one among tasks.
+        Each task writes one file per partition that it has rows of, so arrange ``rows`` first.
         """
         folders = [f"{self.partition_by}={value}" for value in emptied]
-        balanced = rows.hint("rebalance", self.partition_by)
-        self._commit(balanced, batch, [self.partition_by], folders)
+        self._commit(rows, batch, [self.partition_by], folders)
 
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that hold rows."""

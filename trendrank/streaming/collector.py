@@ -10,20 +10,18 @@ from trendrank.operators.collecting import (
     outgoing_messages,
     rejected_items,
 )
-from trendrank.operators.messages import encode_messages, round_markers
-from trendrank.operators.ordered import with_row_number
-from trendrank.schemas import COUNTS_DDL, TABLE_SCHEMAS
-from trendrank.settings import Collecting
+from trendrank.operators.items import is_valid
+from trendrank.operators.messages import encode_messages, round_markers, with_offsets
+from trendrank.schemas import COUNTS_DDL
+from trendrank.settings import NEW_AND_NON_ZERO, Collecting
 from trendrank.sources.inputs import read_table
 from trendrank.sources.tables import AppendTable, ReplacedTable
 from trendrank.sources.topics import open_topic
 from trendrank.streaming.dedup import first_sightings
-from trendrank.streaming.job import DEFAULT_LOADS, Batch, Feed, HoldingJob, StreamJob, cached
+from trendrank.streaming.job import DEFAULT_LOADS, Batch, Feed, HoldingJob, StreamJob
 
 __all__ = ["CollectorJob", "NewVideosJob", "stream_collect_snapshots", "stream_collect_new_videos"]
 
-NEW_AND_NON_ZERO = Collecting(drop_zero=True, dedup=True)
-
 _VIDEO = (
     "bvid string, title string, pubdate timestamp_ntz, category string, duration bigint, "
     f"{COUNTS_DDL}, collect_time timestamp"
@@ -57,23 +55,29 @@ class CollectorJob(HoldingJob):
         self.snapshots = AppendTable(spark, f"{self.output}/snapshots", schema)
         schema = f"{_ORIGIN}, category string, item string, reasons array<string>"
         self.rejected = AppendTable(spark, f"{self.output}/rejected_items", schema)
-        schema = TABLE_SCHEMAS["listing_responses"]
+        schema = (
+            f"{_VIDEO}, {_ORIGIN}, engagement bigint, marker string, item string, "
+            "reasons array<string>, poll_time timestamp, fetched_at timestamp"
+        )
         self.held = ReplacedTable(spark, f"{self.state}/open_poll", schema)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return responses
+        """One row per item to publish or reject, and one with the ``poll_time`` per response."""
+        judged = judge_items(responses, self.categories, self.collecting)
+        items = judged.where(is_publishable(self.collecting) | ~is_valid())
+        polls = responses.select("round_id", "poll_time", "fetched_at")
+        return as_snapshots(items, "item", "reasons").unionByName(polls, allowMissingColumns=True)
 
     def settle(self, rows: DataFrame, number: int, is_last: bool) -> None:
-        polled = F.unix_micros("poll_time")
-        is_open = F.lit(not is_last) & polled.eqNullSafe(rows.agg(F.max(polled)).first()[0])
-        markers = round_markers(rows.where(~is_open), "poll_time")
-        with cached(judge_items(rows, self.categories, self.collecting)) as judged:
-            snapshots = as_snapshots(judged.where(is_publishable(self.collecting)))
-            self.snapshots.append(snapshots.unionByName(markers, allowMissingColumns=True), number)
-            self.rejected.append(rejected_items(judged), number)
-            self.topic.publish(outgoing_messages(snapshots, markers), self.token(number))
-        # Without their bodies, the open poll's responses yield nothing more but its marker.
-        self.held.replace(rows.where(is_open).withColumn("body", F.lit(None)), number)
+        polls, polled = rows.where("poll_time IS NOT NULL"), F.unix_micros("poll_time")
+        is_open = F.lit(not is_last) & (polled == polls.agg(F.max(polled)).first()[0])
+        markers = round_markers(polls.where(~is_open), "poll_time")
+        items = rows.where("poll_time IS NULL")
+        snapshots = items.where(is_valid())
+        self.snapshots.append(snapshots.unionByName(markers, allowMissingColumns=True), number)
+        self.rejected.append(rejected_items(items), number)
+        self.topic.publish(outgoing_messages(snapshots, markers), self.token(number))
+        self.held.replace(polls.where(is_open), number)
 
     def result(self) -> DataFrame:
         return self.snapshots.read()
@@ -110,7 +114,7 @@ class NewVideosJob(StreamJob):
         return first_sightings(snapshots, ["response_id", "pos"])
 
     def process(self, batch: Batch) -> None:
-        numbered = with_row_number(batch.rows, [], ["response_id", "pos"], "seq")
+        numbered = with_offsets(batch.rows, ["response_id", "pos"])
         messages = encode_messages(numbered.withColumn("arrived_at", F.col("collect_time")))
         self.topic.publish(messages, self.token(batch.number))
         self.videos.append(batch.rows, batch.number)

@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -89,21 +89,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
         """Start or resume. Without a trigger interval, process what is available and stop."""
-        offsets = Folder(self.spark, f"{self.checkpoint}/query")
-        tables = [name for name in Folder(self.spark, self.output).names() if name[0] not in "_."]
-        if tables and not offsets.exists():
-            raise ValueError(f"{self.output} holds results that {self.checkpoint} does not know")
-        fed = zip(self.feeds, streams, strict=True)
-        needed = (rows.select(*feed.columns) for feed, rows in fed)
-        writer = (
-            self.prepare(*needed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", offsets.path)
-            .foreachBatch(self._run_batch)
-        )
-        if trigger_seconds is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+        return self._launch(self._plan(streams), trigger_seconds)
 
     def replay(self, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
         """Stream the stored input tables through the job, finish it and return its result.
@@ -123,12 +109,13 @@ class StreamJob(ABC):
             waiting.append(split_into_loads(rows, feed.order, loads))
 
         streams = [follow_folder(self.spark, inbox.folder.path, inbox.schema) for inbox in inboxes]
+        plan = self._plan(streams)
         # Even with nothing to land, one run takes up what a failed replay has left in the inbox.
         for next_loads in list(zip_longest(*waiting)) or [()]:
             for inbox, load in zip(inboxes, next_loads):
                 if load is not None:
                     inbox.replace(load)
-            self.start(*streams).awaitTermination()
+            self._launch(plan, trigger_seconds=None).awaitTermination()
         self.finish()
         return self.result()
 
@@ -136,6 +123,24 @@ class StreamJob(ABC):
         """A name for one of this job's batches, for sinks that other jobs write to as well."""
         return f"{uuid.uuid5(uuid.NAMESPACE_URL, self.checkpoint).hex}-{number}"
 
+    def _plan(self, streams: Sequence[DataFrame]) -> DataFrame:
+        fed = zip(self.feeds, streams, strict=True)
+        return self.prepare(*(rows.select(*feed.columns) for feed, rows in fed))
+
+    def _launch(self, plan: DataFrame, trigger_seconds: float | None) -> StreamingQuery:
+        offsets = Folder(self.spark, f"{self.checkpoint}/query")
+        tables = [name for name in Folder(self.spark, self.output).names() if name[0] not in "_."]
+        if tables and not offsets.exists():
+            raise ValueError(f"{self.output} holds results that {self.checkpoint} does not know")
+        writer = (
+            plan.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", offsets.path)
+            .foreachBatch(self._run_batch)
+        )
+        if trigger_seconds is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         # Counting also drives Spark's own stateful operators to commit, even if no write follows.
         with cached(rows):

@@ -73,17 +73,6 @@ class SessionsJob(StreamJob):
             )
         )
 
-    def start(self, *streams: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
-        if self.open.batches():
-            self.open.replace(self.open.read().limit(0))
-        # The query copies the session's settings as it starts.
-        before = self.spark.conf.get(_MERGE_LOCALLY)
-        self.spark.conf.set(_MERGE_LOCALLY, "true")
-        try:
-            return super().start(*streams, trigger_seconds=trigger_seconds)
-        finally:
-            self.spark.conf.set(_MERGE_LOCALLY, before)
-
     def process(self, batch: Batch) -> None:
         self.closed.append(_with_view_range(batch.rows), batch.number)
 
@@ -97,6 +86,18 @@ class SessionsJob(StreamJob):
     def result(self) -> DataFrame:
         return self.closed.read().unionByName(self.open.read())
 
+    def _launch(self, plan: DataFrame, trigger_seconds: float | None) -> StreamingQuery:
+        # More input may supersede the sessions that an earlier ``finish`` wrote.
+        if self.open.batches():
+            self.open.replace(self.open.read().limit(0))
+        # The query copies the session's settings as it starts.
+        before = self.spark.conf.get(_MERGE_LOCALLY)
+        self.spark.conf.set(_MERGE_LOCALLY, "true")
+        try:
+            return super()._launch(plan, trigger_seconds)
+        finally:
+            self.spark.conf.set(_MERGE_LOCALLY, before)
+
 
 def stream_listing_sessions(
     spark: SparkSession, data_dir: str, *, loads: int = DEFAULT_LOADS, output: str | None = None
