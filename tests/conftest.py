@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,9 +35,25 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def split_hot_keys(spark):
     """Treat keys of a handful of rows as hot, so that small tables take the split plans."""
     spark.conf.set(HOT_KEY_ROWS_SETTING, "5")
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
+
+
+@pytest.fixture(scope="module")
+def run_side_by_side(request):
+    """Run the job of every selected case of a test, a few at a time, and return their futures.
+
+    On small tables a job spends its time planning on one core, so running them in turn is slow.
+    """
+
+    def run_all(test, run):
+        cases = (item for item in request.session.items if item.function is test)
+        names = [case.callspec.params["name"] for case in cases]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(run, name) for name in names}
+
+    return run_all

@@ -12,23 +12,33 @@ from trendrank.sources.tables import KeyedTable
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+def odd_checks(spark, split_hot_keys, run_side_by_side, tmp_path_factory):
+    tables = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+    def check(name):
+        options = {"loads": 3} if "loads" in inspect.signature(JOBS[name]).parameters else {}
+        assert_matches_statement(JOBS[name](spark, tables, **options), name, tables)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "compact_after", 1)
+        return run_side_by_side(test_job_matches_its_statement, check)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_runs(spark, run_side_by_side, tmp_path_factory):
+    tables = write_tables(tmp_path_factory.mktemp("empty"))
+
+    def run(name):
+        return JOBS[name](spark, tables).collect()
+
+    return run_side_by_side(test_empty_tables_give_no_rows, run)
 
 
-@pytest.mark.usefixtures("split_hot_keys")
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(KeyedTable, "compact_after", 1)
-    options = {"loads": 3} if "loads" in inspect.signature(JOBS[name]).parameters else {}
-    assert_matches_statement(JOBS[name](spark, odd_dir, **options), name, odd_dir)
+def test_job_matches_its_statement(odd_checks, name):
+    odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(empty_runs, name):
+    assert empty_runs[name].result() == []

@@ -8,12 +8,19 @@ from trendrank.catalog import JOBS
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_root, capsys, name):
-    data_dir = str(data_root / "sf0.01")
-    result = JOBS[name](spark, data_dir)
-    assert_matches_statement(result, name, data_dir)
+@pytest.fixture(scope="module")
+def checks(spark, data_root, run_side_by_side):
+    def check(name):
+        result = JOBS[name](spark, str(data_root / "sf0.01"))
+        assert_matches_statement(result, name, data_root / "sf0.01")
+        return result
+
+    return run_side_by_side(test_job_matches_its_statement, check)
 
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(checks, capsys, name):
+    result = checks[name].result()
     result.explain()
     plan = capsys.readouterr().out
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []

@@ -124,7 +124,12 @@ def test_kafka_offsets_become_unique_rising_seq(spark):
 
 
 def test_kafka_addresses(spark):
-    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/snapshots")
-    assert (topic.servers, topic.name) == ("one:9092,two:9092", "snapshots")
+    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/snapshots?maxOffsetsPerTrigger=9")
+    assert topic.read_options == {
+        "kafka.bootstrap.servers": "one:9092,two:9092",
+        "subscribe": "snapshots",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "9",
+    }
     with pytest.raises(ValueError):
         topics.open_topic(spark, "kafka://one:9092")

@@ -1,5 +1,7 @@
 """What kinds of interaction videos attract, and which videos attract implausible amounts."""
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +69,8 @@ def screened_leaderboard(
 
 def judge_engagement(snapshots: DataFrame, threshold: float) -> DataFrame:
     """Compare each video's interactions with the usual power law of interactions over views."""
-    gained = {name: F.expr(f"greatest(sum(double({name}_gain)), 0)") for name in COUNTERS}
+    gained = {name: F.greatest(F.try_sum(f"{name}_gain"), F.lit(0)) for name in COUNTERS}
+    interactions = reduce(F.try_add, (gained[name] for name in INTERACTIONS))
     by_size = (F.struct(gained[c].alias("gain"), F.lit(c).alias("name")) for c in INTERACTIONS)
     videos = materialize(
         steps(snapshots, COUNTERS, carry=["category"])
@@ -76,25 +79,33 @@ def judge_engagement(snapshots: DataFrame, threshold: float) -> DataFrame:
             F.max_by("category", "round_id").alias("category"),
             F.count("*").alias("steps"),
             gained["view"].alias("view_gain"),
-            sum(gained[name] for name in INTERACTIONS).alias("interaction_gain"),
-            F.greatest(*by_size)["name"].alias("main_interaction"),
+            interactions.alias("interaction_gain"),
+            F.when(interactions > 0, F.greatest(*by_size)["name"]).alias("main_interaction"),
         )
     )
     intercept, slope, variance = _usual_relation(videos)
     expected = F.exp(intercept + slope * F.log1p("view_gain"))
-    # Small counts scatter more, as Poisson counts do, so they need a larger gap to stand out.
-    scatter = F.sqrt(variance + 1 / expected)
+    measures = {
+        "expected_interactions": expected,
+        "deviation": _deviance_residual(F.col("interaction_gain"), expected, 1 / variance),
+    }
     deviation = F.col("deviation")
     reason = F.when(deviation > threshold, "excess_interactions")
     reason = reason.when(deviation < -threshold, "hollow_views")
-    measures = {
-        "expected_interactions": F.greatest(expected - 1, F.lit(0.0)),
-        "deviation": (F.log1p("interaction_gain") - F.log(expected)) / scatter,
-    }
     verdict = {"flagged": reason.isNotNull(), "reason": reason}
     return videos.withColumns(measures).withColumns(verdict)
 
 
+def _deviance_residual(count: Column, expected: Column, shape: float) -> Column:
+    """How far a negative binomial count is from its mean, on the scale of a standard normal.
+
+    Unlike a plain ratio, it allows for small counts scattering much more than large ones.
+    """
+    own = F.coalesce(count * F.log(count / expected), F.lit(0.0))
+    deviance = 2 * (own - (count + shape) * F.log((count + shape) / (expected + shape)))
+    return F.signum(count - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
+
+
 def _usual_relation(videos: DataFrame) -> tuple[float, float, float]:
     """Intercept, slope and residual variance of log interactions over log views.
 

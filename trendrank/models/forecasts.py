@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime, timedelta
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +16,7 @@ from trendrank.operators.ordered import with_running
 from trendrank.operators.steps import by_round, follows_previous_round, log_gain, steps
 from trendrank.schemas import COUNTERS
 from trendrank.settings import DEFAULT_AS_OF
+from trendrank.sources.folders import Folder
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize
 from trendrank.sources.tables import save
@@ -42,7 +44,8 @@ def forecast_view_growth(
     """Forecast each video's view gain in the next round, for the rounds after the training period.
 
     The error on ln(1 + gain), beside that of repeating the previous gain, is logged and written
-    to ``forecast_error``. Without training examples the forecast is the video's usual gain.
+    to ``forecast_error``, and the model to ``forecast_model``. Without training examples the
+    forecast is the video's usual gain.
     """
     snapshots = read_table(spark, data_dir, "video_snapshots")
     is_early = _collected_before(train_before)
@@ -54,9 +57,8 @@ def forecast_view_growth(
     if training.isEmpty():
         predicted = held_out.withColumn("prediction", F.col("usual_gain"))
     else:
-        assembler = VectorAssembler(inputCols=list(GAIN_FEATURES), outputCol="features")
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(assembler.transform(training))
-        predicted = model.transform(assembler.transform(held_out))
+        regression = LinearRegression(regParam=1e-3, solver="normal")
+        predicted = _train(regression, training, "forecast_model", output).transform(held_out)
 
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_GAIN))
     forecasts = materialize(
@@ -88,8 +90,8 @@ def predict_next_top_videos(
     """Give each video's chance of being among its category's largest view gainers next round.
 
     The area under the ROC curve, beside that of ranking by the previous gain, is logged and
-    written to ``ranking_quality``. Unless the training period has both outcomes, the chance is
-    read straight from the video's usual lead over its rivals.
+    written to ``ranking_quality``, and the model to ``ranking_model``. Unless the training period
+    has both outcomes, the chance is read straight from the video's usual lead over its rivals.
     """
     snapshots = read_table(spark, data_dir, "video_snapshots")
     is_early = _collected_before(train_before)
@@ -101,9 +103,8 @@ def predict_next_top_videos(
     if training.select("label").distinct().count() < 2:
         predicted = held_out.withColumn("chance", 1 / (1 + F.exp(-F.col("usual_lead"))))
     else:
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        model = LogisticRegression(regParam=1e-3, maxIter=20).fit(assembler.transform(training))
-        predicted = model.transform(assembler.transform(held_out))
+        regression = LogisticRegression(regParam=1e-3, maxIter=20)
+        predicted = _train(regression, training, "ranking_model", output).transform(held_out)
         predicted = predicted.withColumn("chance", vector_to_array(F.col("probability"))[1])
 
     chances = materialize(predicted.select("bvid", "round_id", "is_top", "chance", "previous_gain"))
@@ -168,6 +169,15 @@ def _contests(snapshots: DataFrame, top_n: int) -> DataFrame:
     return examples.withColumns(leads)
 
 
+def _train(learner: Estimator, examples: DataFrame, name: str, output: str | None) -> PipelineModel:
+    """Fit ``label`` to all other columns, and keep the model if there is an ``output`` folder."""
+    assembler = VectorAssembler(inputCols=examples.drop("label").columns, outputCol="features")
+    model = Pipeline(stages=[assembler, learner]).fit(examples)
+    if output is not None:
+        model.save(Folder(examples.sparkSession, f"{output}/{name}").next_run())
+    return model
+
+
 def _collected_before(moment: datetime) -> Column:
     return F.col("collect_time") < instant(epoch_micros(moment))
 

@@ -9,7 +9,7 @@ from trendrank.operators.listings import open_responses
 from trendrank.operators.ordered import with_row_number
 from trendrank.operators.parsing import with_json
 from trendrank.plans.common import parsed_entries
-from trendrank.settings import Collecting
+from trendrank.settings import NON_ZERO_ONLY, Collecting
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def response_health(
 
 
 def ingest_funnel(
-    spark: SparkSession, data_dir: str, *, collecting: Collecting = Collecting(drop_zero=True)
+    spark: SparkSession, data_dir: str, *, collecting: Collecting = NON_ZERO_ONLY
 ) -> DataFrame:
     """Account for every landed item: cut off, unreadable, dropped, rejected or published."""
     outcomes = {

@@ -48,8 +48,7 @@ def trending_report_lines(
     lines = report_lines(leaderboard(scored), top_videos(scored, scoring.top_n), scoring.top_n)
     report = lines.drop("round_id").repartition(1).sortWithinPartitions("line_no")
     reports = Folder(spark, output or scratch_folder(spark)) / "reports"
-    run = max(map(int, reports.values_of("run")), default=0) + 1
-    report.select("report_line").write.text(f"{reports.path}/run={run}")
+    report.select("report_line").write.text(reports.next_run())
     return report
 
 

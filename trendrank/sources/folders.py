@@ -29,6 +29,10 @@ class Folder:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def next_run(self) -> str:
+        """The path of the first ``run=N`` entry after those that exist."""
+        return f"{self.path}/run={max(map(int, self.values_of('run')), default=0) + 1}"
+
     def size(self) -> int:
         """Bytes stored under the path."""
         return self._files.getContentSummary(self._location).getLength()

@@ -4,7 +4,8 @@ Both give messages as ``seq`` (arrival order), ``arrived_at`` and the UTF-8 JSON
 """
 
 import uuid
-from urllib.parse import urlsplit
+from collections.abc import Mapping
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,13 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's ``spark-sql-kafka`` package."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str) -> None:
+    def __init__(
+        self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str]
+    ) -> None:
         self.spark = spark
-        self.servers = servers
-        self.name = name
+        connection = {"kafka.bootstrap.servers": servers, **options}
+        self.read_options = {"subscribe": name, "startingOffsets": "earliest", **connection}
+        self.write_options = {"topic": name, "kafka.linger.ms": "200", **connection}
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Send each video's messages in ``seq`` order, then the round markers.
@@ -65,38 +69,31 @@ class KafkaTopic:
         copies that a second try makes.
         """
         is_marker = F.col("message_key").startswith(f"{MARKER_CATEGORY}-").eqNullSafe(True)
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.linger.ms": "200"}
         for part in (messages.where(~is_marker), messages.where(is_marker)):
-            kafka_records(part).write.format("kafka").options(topic=self.name, **options).save()
+            kafka_records(part).write.format("kafka").options(**self.write_options).save()
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._subscription())
-        return kafka_messages(reader.load())
+        return kafka_messages(self.spark.read.load(format="kafka", **self.read_options))
 
     def follow(self) -> DataFrame:
         """Stream the messages, from the earliest offset."""
-        reader = self.spark.readStream.format("kafka").options(**self._subscription())
-        return kafka_messages(reader.load())
-
-    def _subscription(self) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-        }
+        return kafka_messages(self.spark.readStream.load(format="kafka", **self.read_options))
 
 
 Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or the folder at any other address."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or the folder at any other address.
+
+    Options of Spark's Kafka connector may follow, as in ``?maxOffsetsPerTrigger=1000000``.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return FolderTopic(spark, address)
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"expected kafka://host:port/name, got {address}")
-    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:

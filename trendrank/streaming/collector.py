@@ -13,7 +13,7 @@ from trendrank.operators.collecting import (
 from trendrank.operators.items import is_valid
 from trendrank.operators.messages import encode_messages, round_markers, with_offsets
 from trendrank.schemas import COUNTS_DDL
-from trendrank.settings import NEW_AND_NON_ZERO, Collecting
+from trendrank.settings import NON_ZERO_ONLY, Collecting
 from trendrank.sources.inputs import read_table
 from trendrank.sources.tables import AppendTable, ReplacedTable
 from trendrank.sources.topics import open_topic
@@ -48,7 +48,9 @@ class CollectorJob(HoldingJob):
         topic: str | None = None,
     ) -> None:
         super().__init__(spark, output, checkpoint)
-        _check_settings(collecting, dedup=False)
+        _refuse_lookups(collecting)
+        if collecting.dedup:
+            raise ValueError("stream_collect_new_videos is the collector that de-duplicates")
         self.categories, self.collecting = categories, collecting
         self.topic = open_topic(spark, topic or f"{self.output}/topic")
         schema = f"{_VIDEO}, {_ORIGIN}, marker string"
@@ -99,11 +101,11 @@ class NewVideosJob(StreamJob):
         checkpoint: str | None = None,
         *,
         categories: DataFrame,
-        collecting: Collecting = NEW_AND_NON_ZERO,
+        collecting: Collecting = NON_ZERO_ONLY,
         topic: str | None = None,
     ) -> None:
         super().__init__(spark, output, checkpoint)
-        _check_settings(collecting, dedup=True)
+        _refuse_lookups(collecting)
         self.categories, self.collecting = categories, collecting
         self.topic = open_topic(spark, topic or f"{self.output}/topic")
         self.videos = AppendTable(spark, f"{self.output}/new_videos", f"{_VIDEO}, {_ORIGIN}")
@@ -142,7 +144,7 @@ def stream_collect_new_videos(
     spark: SparkSession,
     data_dir: str,
     *,
-    collecting: Collecting = NEW_AND_NON_ZERO,
+    collecting: Collecting = NON_ZERO_ONLY,
     loads: int = DEFAULT_LOADS,
     output: str | None = None,
     topic: str | None = None,
@@ -153,8 +155,6 @@ def stream_collect_new_videos(
     return job.replay(data_dir, loads)
 
 
-def _check_settings(collecting: Collecting, dedup: bool) -> None:
+def _refuse_lookups(collecting: Collecting) -> None:
     if collecting.stat_lookup or collecting.view_lookup:
         raise ValueError("only the batch collector looks up details")
-    if collecting.dedup != dedup:
-        raise ValueError(f"this collector always runs with dedup={dedup}")
