@@ -81,6 +81,7 @@ def test_loads_cover_every_row_once_in_order(spark):
     loads = [list(contents(load)) for load in split_into_loads(rows, "key", 3)]
     assert loads == [["low"], ["middle"], ["high"]]
     assert len(split_into_loads(pairs(spark, only=5), "key", 3)) == 1
+    assert len(split_into_loads(pairs(spark, first=0, last=99), "key", 4)) == 2
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import datetime, timedelta, timezone
@@ -17,6 +18,13 @@ from trendrank.sources.inputs import follow_folder, read_table
 from trendrank.sources.topics import open_topic
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+_ATTRIBUTE_LINE = re.compile(r"^ +(\w+): (.*)$", re.MULTILINE)
+_COMMON_OPTIONS = {
+    "output": "folder of the tables that the job keeps; without it they are temporary.",
+    "checkpoint": "folder of offsets and state; without it, _checkpoint in the output.",
+    "topic": "folder or kafka://host:port/name to publish to.",
+    "loads": "number of consecutive parts in which the input is taken.",
+}
 
 
 def moment(text: str) -> datetime:
@@ -139,18 +147,23 @@ def _add_job(
     for parameter in _optional_parameters(target):
         if is_dataclass(parameter.default):
             group = parser.add_argument_group(f"{parameter.name} settings")
+            described = dict(_ATTRIBUTE_LINE.findall(inspect.getdoc(parameter.default)))
             for field in fields(parameter.default):
-                _add_option(group, field.name, field.type, getattr(parameter.default, field.name))
+                default = getattr(parameter.default, field.name)
+                _add_option(group, field.name, field.type, default, described[field.name])
         elif parameter.name == "output" and action is _follow:
             parser.add_argument("--output", required=True, help="folder of the result tables")
         else:
-            _add_option(parser, parameter.name, parameter.annotation, parameter.default)
+            about = _COMMON_OPTIONS.get(parameter.name, "")
+            _add_option(parser, parameter.name, parameter.annotation, parameter.default, about)
     return parser
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+def _add_option(
+    parser: argparse.ArgumentParser, name: str, kind: object, default: object, about: str
+) -> None:
     flag = f"--{name.replace('_', '-')}"
-    common = {"default": default, "help": "default: %(default)s"}
+    common = {"default": default, "help": f"{about} Default: %(default)s"}
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
     elif name == "weights":

@@ -36,7 +36,7 @@ class Scoring:
     Attributes:
         weights: worth of one unit of each of the seven counters.
         decay_lambda: decay of a score per hour since its snapshot was collected; 0 for none.
-        as_of: the instant taken as now, or None for the wall clock.
+        as_of: the instant taken as now; None (the option value ``now``) is the wall clock.
         retention_hours: snapshots collected longer ago than this are not ranked.
         top_n: videos listed per category.
     """

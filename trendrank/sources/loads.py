@@ -8,7 +8,7 @@ from pyspark.sql.types import TimestampType
 
 
 def split_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame]:
-    """Cut the range of a non-null integer or time into ``loads`` equal parts; none for no rows."""
+    """Cut the range of a non-null integer or time into equal parts; return those with rows."""
     if loads < 1:
         raise ValueError("loads must be at least 1")
     first, last = _range_of(rows, column)
@@ -16,10 +16,12 @@ def split_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame
         return []
     starts = [first + (last + 1 - first) * part // loads for part in range(loads + 1)]
     spans = [(start, end - 1) for start, end in pairwise(starts) if start < end]
-    return [
+    parts = [
         rows.where(F.col(column).between(_bound(rows, column, low), _bound(rows, column, high)))
         for low, high in spans
     ]
+    ends = (0, len(parts) - 1)
+    return [part for nth, part in enumerate(parts) if nth in ends or not part.isEmpty()]
 
 
 def rows_beyond(rows: DataFrame, taken: DataFrame, column: str) -> DataFrame:

@@ -24,7 +24,9 @@ _BATCH = "batch"
 _WHOLE_TABLE = "_whole_table"
 
 
-class _Table(ABC):
+class Table(ABC):
+    """A folder of batches with a declared schema. Subclasses say how batches combine."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -88,7 +90,7 @@ class _Table(ABC):
             self._batch(number).remove()
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table that only grows. Any Parquet reader can read its folder as it is."""
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -110,7 +112,7 @@ class AppendTable(_Table):
         return self.batches(before)
 
 
-class ReplacedTable(_Table):
+class ReplacedTable(Table):
     """A table whose every batch is a complete new version."""
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -123,7 +125,7 @@ class ReplacedTable(_Table):
         return self.batches(before)[-1:]
 
 
-class KeyedTable(_Table):
+class KeyedTable(Table):
     """One row per key. A batch holds only the rows that changed.
 
     Every ``compact_after`` batches the table is written out whole, which bounds what a reader
@@ -169,7 +171,7 @@ class KeyedTable(_Table):
         return live
 
 
-class PartitionedTable(_Table):
+class PartitionedTable(Table):
     """A table whose batches replace the partitions they hold and leave the others untouched.
 
     Partition values must be safe as folder names, as integers and dates are.

@@ -17,7 +17,7 @@ from trendrank.sources.folders import Folder
 from trendrank.sources.inputs import follow_folder, read_table
 from trendrank.sources.loads import rows_beyond, split_into_loads
 from trendrank.sources.scratch import scratch_folder
-from trendrank.sources.tables import ReplacedTable
+from trendrank.sources.tables import ReplacedTable, Table
 
 DEFAULT_LOADS = 2
 
@@ -129,8 +129,9 @@ class StreamJob(ABC):
 
     def _launch(self, plan: DataFrame, trigger_seconds: float | None) -> StreamingQuery:
         offsets = Folder(self.spark, f"{self.checkpoint}/query")
-        tables = [name for name in Folder(self.spark, self.output).names() if name[0] not in "_."]
-        if tables and not offsets.exists():
+        # A new checkpoint counts batches from 0 again, and the tables would ignore them.
+        tables = [table for table in vars(self).values() if isinstance(table, Table)]
+        if not offsets.exists() and any(n >= 0 for table in tables for n in table.batches()):
             raise ValueError(f"{self.output} holds results that {self.checkpoint} does not know")
         writer = (
             plan.writeStream.outputMode(self.output_mode)
