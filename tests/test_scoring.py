@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import at, message, rows_of, snapshot, write_tables
 from trendrank import Scoring
-from trendrank.plans import topic, trending
+from trendrank.plans import rankings, topic, trending
 from trendrank.schemas import COUNT_COLUMNS, COUNTERS
 from trendrank.sources.tables import load
 from trendrank.streaming.rankings import live_trending_consumer
@@ -100,6 +100,28 @@ def test_live_consumer_prints_the_newest_round_of_each_batch(spark, tables, caps
     assert printed[0] == "[轮次2] 分类分数对比:" and len(printed) == 11
 
 
+def test_growth_beyond_64_bits_is_still_exact_and_stops_nothing(spark, tmp_path):
+    huge = 2**63 - 1
+    rows = [
+        reading(1, 1, "A", "cancels", huge, huge),
+        reading(2, 1, "A", "cancels", 20, 1),
+        reading(3, 1, "B", "too large", huge, huge),
+    ]
+    tables = write_tables(tmp_path, video_snapshots=rows)
+    growth = rows_of(rankings.category_momentum(spark, tables), "category", "avg_growth")
+    assert growth == [("cancels", 1.0), ("too large", pytest.approx(1.05 * huge))]
+    board = rows_of(trending.latest_round_leaderboard(spark, tables), "category", "sum_delta")
+    assert board == [("cancels", 21), ("too large", None)]
+
+
+@pytest.mark.parametrize("weight", [1 / 3, 1e-07, 2.5e10, -4])
+def test_weights_of_any_size_are_applied(spark, tmp_path, weight):
+    tables = write_tables(tmp_path, video_snapshots=[reading(1, 1, "A", "music", 3, 2)])
+    scoring = Scoring(weights=Scoring().weights | {"view": weight}, as_of=at(minutes=5))
+    video = rankings.half_life_video_heat(spark, tables, scoring=scoring).first()
+    assert [video.total_growth, video.heat] == pytest.approx([3 * weight + 2] * 2, rel=1e-9)
+
+
 @pytest.mark.parametrize(
     "changes", [{"weights": {"view": 1.0}}, {"as_of": datetime(2024, 3, 4)}, {"top_n": 0}]
 )

@@ -1,11 +1,13 @@
 """The arithmetic of growth and scores.
 
-Growth is summed in decimals, so equal growth ties exactly and no order of addition changes a
-total. It becomes a double only when it is decayed or reported.
+Growth is exact, so equal growth ties and no order of addition changes a total. It becomes a
+double only when it is decayed or reported. Wide decimals are slow, so each row is first tried in
+64-bit integers and falls back on decimals only if those overflow.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,14 +23,20 @@ EXACT_SUM = "decimal(38,14)"
 
 
 def weighted_sum(weights: Mapping[str, float], columns: Sequence[str] = DELTA_COLUMNS) -> Column:
-    """The exact weighted sum of seven columns given in counter order."""
-    factors = (Decimal(str(weights[counter])) for counter in COUNTERS)
-    return F.expr(" + ".join(f"{w:f}BD * {name}" for w, name in zip(factors, columns, strict=True)))
+    """The weighted sum of seven integer columns given in counter order, as an exact decimal."""
+    units, digits, exact = _weighted_terms(weights, columns)
+    return F.expr(f"coalesce({units} * {Decimal(1).scaleb(-digits):f}BD, {exact})")
+
+
+def weighted_value(weights: Mapping[str, float], columns: Sequence[str] = DELTA_COLUMNS) -> Column:
+    """``weighted_sum`` as a double."""
+    units, digits, exact = _weighted_terms(weights, columns)
+    return F.expr(f"coalesce({units} / 1e{digits}D, double({exact}))")
 
 
 def plain_sum(columns: Sequence[str] = DELTA_COLUMNS) -> Column:
     """The unweighted sum of integer columns, as a decimal that cannot overflow."""
-    return F.expr(" + ".join(["0BD", *columns]))
+    return F.expr(f"coalesce({_try_total(columns)}, {' + '.join(['0BD', *columns])})")
 
 
 def exact_mean(total: str, count: str) -> Column:
@@ -44,7 +52,7 @@ def decay(since: Column | str, now: Column | str, decay_lambda: float) -> Column
 def score(scoring: Scoring, now: Column | str | None = None) -> Column:
     """A snapshot's weighted deltas, decayed from its ``collect_time`` to ``now``."""
     factor = decay("collect_time", clock(scoring) if now is None else now, scoring.decay_lambda)
-    return weighted_sum(scoring.weights).cast("double") * factor
+    return weighted_value(scoring.weights) * factor
 
 
 def score_sum(scores: Column) -> Column:
@@ -66,3 +74,16 @@ def is_retained(scoring: Scoring, now: Column | str | None = None) -> Column:
     """Whether a snapshot was collected within the retention before ``now``, or later."""
     now = clock(scoring) if now is None else now
     return F.col("collect_time") >= shifted(now, -scoring.retention)
+
+
+def _weighted_terms(weights: Mapping[str, float], columns: Sequence[str]) -> tuple[str, int, str]:
+    """SQL for the sum in whole units of 10^-digits, those digits, and SQL for it in decimals."""
+    terms = [(Decimal(str(weights[c])), name) for c, name in zip(COUNTERS, columns, strict=True)]
+    digits = max(0, *(-weight.as_tuple().exponent for weight, _ in terms))
+    scaled = [(int(weight.scaleb(digits)), name) for weight, name in terms]
+    units = _try_total(f"try_multiply(try_cast({n}BD AS bigint), {name})" for n, name in scaled)
+    return units, digits, " + ".join(f"{weight:f}BD * {name}" for weight, name in terms)
+
+
+def _try_total(terms: Iterable[str]) -> str:
+    return reduce(lambda total, term: f"try_add({total}, {term})", terms)

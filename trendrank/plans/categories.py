@@ -118,7 +118,7 @@ def growth_by_video_age(spark: SparkSession, data_dir: str) -> DataFrame:
     The median is exact. It is read off a distributed ranking, so no task holds a whole group.
     """
     age = F.col("age")
-    band = F.array_max(F.filter(F.lit(list(AGE_BANDS)), lambda bound: bound <= age))
+    band = F.coalesce(*(F.when(age >= bound, bound) for bound in reversed(AGE_BANDS)))
     rate = F.col("view_gain") / F.col("step_hours")
     rates = materialize(
         steps(read_table(spark, data_dir, "video_snapshots"), carry=["category", "pubdate"])

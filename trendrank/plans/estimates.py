@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.functions.scoring import weighted_sum
+from trendrank.functions.scoring import weighted_value
 from trendrank.functions.times import HOUR, period_end
 from trendrank.operators.growth import with_deltas
 from trendrank.operators.sliding import spread_over_windows
@@ -54,7 +54,7 @@ def approx_growth_quantiles(
     spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Estimate each category's median and upper growth, since a few videos dominate the mean."""
-    growth = weighted_sum(scoring.weights).cast("double")
+    growth = weighted_value(scoring.weights)
     quantiles = F.percentile_approx(growth, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         with_deltas(usable_snapshots(spark, data_dir))

@@ -14,6 +14,7 @@ from trendrank.functions.scoring import (
     score,
     score_sum,
     weighted_sum,
+    weighted_value,
 )
 from trendrank.functions.times import hours_between, period_end, video_age_hours
 from trendrank.operators.growth import latest_counters, with_deltas
@@ -78,7 +79,6 @@ def half_life_video_heat(
     half_life_hours: float = 6.0,
 ) -> DataFrame:
     """Give each video one heat value from all its growth, which halves in worth as it ages."""
-    growth = weighted_sum(scoring.weights)
     worth = F.pow(0.5, hours_between("collect_time", clock(scoring)) / half_life_hours)
     return (
         with_deltas(usable_snapshots(spark, data_dir))
@@ -86,8 +86,8 @@ def half_life_video_heat(
         .agg(
             F.max_by("category", "seq").alias("category"),
             F.count("*").alias("snapshots"),
-            F.sum(growth).cast("double").alias("total_growth"),
-            score_sum(growth.cast("double") * worth).alias("heat"),
+            F.sum(weighted_sum(scoring.weights)).cast("double").alias("total_growth"),
+            score_sum(weighted_value(scoring.weights) * worth).alias("heat"),
         )
     )
 
@@ -102,7 +102,7 @@ def blended_video_scores(
     per_view_share: float = 0.2,
 ) -> DataFrame:
     """Score each video's standing from its reach, weighted engagement and engagement per view."""
-    weighted = weighted_sum(scoring.weights, COUNT_COLUMNS).cast("double")
+    weighted = weighted_value(scoring.weights, COUNT_COLUMNS)
     blend = (
         reach_share * F.log1p("view_count")
         + engagement_share * F.log1p("weighted")
@@ -275,7 +275,7 @@ def top_video_streaks(
     nth = F.row_number().over(Window.partitionBy("category", "bvid").orderBy("round_id"))
     return (
         tops.agg(F.min("rn").alias("rn"))
-        .withColumn("run", F.col("round_id") - nth)
+        .withColumn("run", F.col("round_id").cast("decimal(20,0)") - nth)
         .groupBy("category", "bvid", "run")
         .agg(
             F.min("round_id").alias("first_round"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.functions.scoring import clock, decay, is_retained, score, weighted_sum
+from trendrank.functions.scoring import clock, decay, is_retained, score, weighted_value
 from trendrank.operators.growth import latest_round_deltas, with_deltas
 from trendrank.operators.ordered import with_row_number
 from trendrank.operators.ranking import leaderboard, top_videos
@@ -61,7 +61,7 @@ def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_scores(spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring()) -> DataFrame:
     """Score every retained snapshot and rank it within its round and category."""
     snapshots = usable_snapshots(spark, data_dir)
-    growth = weighted_sum(scoring.weights).cast("double").alias("growth")
+    growth = weighted_value(scoring.weights).alias("growth")
     factor = decay("collect_time", clock(scoring), scoring.decay_lambda).alias("decay_factor")
     scored = (
         with_deltas(snapshots)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendrank.functions.scoring import weighted_sum
 from trendrank.functions.times import HOUR, micros
 from trendrank.operators.growth import with_deltas
-from trendrank.operators.ordered import with_previous, with_running
+from trendrank.operators.ordered import with_running
 from trendrank.operators.steps import by_round, steps
 from trendrank.operators.trailing import trailing_sums
 from trendrank.plans.common import usable_snapshots
@@ -33,60 +33,53 @@ def video_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def timed(column: str) -> Column:
         return F.when(F.isnotnull(column), F.struct("collect_time", "seq", column))
 
-    listings = (
-        usable_snapshots(spark, data_dir)
-        .groupBy("bvid", "category", "round_id")
-        .agg(
-            F.max(timed("title")).alias("titled"),
-            F.min("pubdate").alias("pubdate"),
-            F.min("collect_time").alias("first_seen"),
-            F.max("collect_time").alias("last_seen"),
-            F.count("*").alias("snapshots"),
-            F.min(timed("view_count")).alias("first_viewed"),
-            F.max(timed("view_count")).alias("last_viewed"),
-        )
-    )
-    first_views = F.min("first_viewed")["view_count"]
-    last_views = F.max("last_viewed")["view_count"]
-    # By now a video has at most one row per round and category, however often it was listed.
-    return listings.groupBy("bvid").agg(
-        F.max("titled")["title"].alias("title"),
+    snapshots = usable_snapshots(spark, data_dir)
+    first_views = F.min(timed("view_count"))["view_count"]
+    last_views = F.max(timed("view_count"))["view_count"]
+    facts = snapshots.groupBy("bvid").agg(
+        F.max(timed("title"))["title"].alias("title"),
         F.min("pubdate").alias("pubdate"),
+        F.min("collect_time").alias("first_seen"),
+        F.max("collect_time").alias("last_seen"),
+        F.count("*").alias("snapshots"),
+        last_views.alias("last_views"),
+        F.try_subtract(last_views, first_views).alias("view_gain"),
+    )
+    # However often a video was listed, this leaves it one row per round and category.
+    listings = snapshots.select("bvid", "category", "round_id").distinct()
+    places = listings.groupBy("bvid").agg(
         F.mode("category", deterministic=True).alias("main_category"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("snapshots").alias("snapshots"),
         F.size(F.collect_set("round_id")).cast("bigint").alias("rounds"),
         F.size(F.collect_set("category")).cast("bigint").alias("category_count"),
-        last_views.alias("last_views"),
-        F.try_subtract(last_views, first_views).alias("view_gain"),
     )
+    described = ["bvid", "title", "pubdate", "main_category", "first_seen", "last_seen"]
+    counted = ["snapshots", "rounds", "category_count", "last_views", "view_gain"]
+    return facts.join(places, "bvid").select(*described, *counted)
 
 
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each video's titles as numbered versions with gapless periods of validity."""
     titled = usable_snapshots(spark, data_dir).where("title IS NOT NULL")
-    order = ["collect_time", "seq"]
-    is_change = ~F.col("title").eqNullSafe(F.col("previous_title"))
-    changes = with_previous(titled, ["bvid"], order, ["title"]).select(
-        "bvid", *order, F.when(is_change, F.col("title")).alias("new_title")
+    row, one = F.struct("collect_time", "seq", "title"), F.lit(1)
+    so_far = {"last": (F.max, row), "rows_before": (F.sum, one)}
+    changes = (
+        with_running(titled, ["bvid"], ["collect_time", "seq"], so_far)
+        .where("title IS DISTINCT FROM last.title")
+        .select("bvid", "collect_time", "seq", "title", "rows_before")
+        .fillna(0, "rows_before")
     )
-    opens = F.isnotnull("new_title").cast("int")
-    numbered = with_running(changes, ["bvid"], order, {"earlier": (F.sum, opens)}, census=titled)
-
-    # The row that opens a version also ends the one before, so it is counted under both numbers.
-    ends, time = F.col("ends") == 1, F.col("collect_time")
-    version_no = F.coalesce("earlier", F.lit(0)) + opens - F.col("ends")
-    return (
-        numbered.withColumn("ends", F.explode(F.sequence(F.lit(0), opens)))
-        .groupBy("bvid", version_no.cast("int").alias("version_no"))
-        .agg(
-            F.max(F.when(~ends, F.col("new_title"))).alias("title"),
-            F.min(F.when(~ends, time)).alias("valid_from"),
-            F.max(F.when(ends, time)).alias("valid_to"),
-            F.count_if(~ends).alias("snapshots"),
-        )
-        .where("version_no > 0")
+    # A version is closed by the next change of title, or by the end of the video's history.
+    ends = titled.groupBy("bvid").agg(F.count("*").alias("rows_before"))
+    closings = changes.unionByName(ends, allowMissingColumns=True)
+    closed = {"opening": (F.max, F.struct("rows_before", row.alias("row"))), "nth": (F.sum, one)}
+    versions = with_running(closings, ["bvid"], ["rows_before"], closed, census=titled)
+    return versions.where("nth IS NOT NULL").selectExpr(
+        "bvid",
+        "int(nth) AS version_no",
+        "opening.row.title",
+        "opening.row.collect_time AS valid_from",
+        "collect_time AS valid_to",
+        "rows_before - opening.rows_before AS snapshots",
     )
 
 
