@@ -55,6 +55,11 @@ def test_retention_removes_rows_once_and_reports_them(spark, tmp_path):
     assert sum(pq.read_metadata(path).num_rows for path in on_disk) == 2
     assert pq.read_metadata(f"{tables}/video_snapshots.parquet").num_rows == 5
 
+    more = [snapshot(5, collect_time=at()), snapshot(6, collect_time=at(days=-2))]
+    grown = write_tables(tmp_path / "grown", video_snapshots=rows + more)
+    kept = upkeep.expire_old_snapshots(spark, grown, scoring=scoring, output=str(output))
+    assert rows_of(kept, "seq") == [(3,), (4,), (5,)]
+
 
 def test_archive_adds_each_offset_once_and_keeps_malformed_payloads(spark, tmp_path):
     broken = message(snapshot(2)) | {"payload": "ping"}

@@ -64,9 +64,14 @@ def wall_time(time: Column | str, zone: str = "UTC") -> Column:
     return in_utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def site_time(time: Column | str) -> Column:
+    """An instant as the site's wall time."""
+    return wall_time(shifted(time, SITE_OFFSET))
+
+
 def video_age_hours() -> Column:
     """Fractional hours from a snapshot's ``pubdate`` to its ``collect_time``."""
-    age = wall_time("collect_time", SITE_OFFSET) - F.col("pubdate")
+    age = site_time("collect_time") - F.col("pubdate")
     return age.cast("decimal(19,6)").cast("double") / HOUR.total_seconds()
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from trendrank.functions.times import epoch_micros, instant
 from trendrank.operators.ordered import with_running
 from trendrank.operators.steps import by_round, follows_previous_round, log_gain, steps
-from trendrank.schemas import COUNTERS
 from trendrank.settings import DEFAULT_AS_OF
 from trendrank.sources.folders import Folder
 from trendrank.sources.inputs import read_table
@@ -27,8 +26,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TRAIN_BEFORE = DEFAULT_AS_OF - timedelta(hours=12)
 
-GAIN_FEATURES = ("last_gain", "recent_gain", "usual_gain", "lowest_gain", "interactions", "reach")
-RIVAL_FEATURES = ("was_top", "last_lead", "usual_lead", "top_share", "crowd")
+GAIN_FEATURES = ("last_gain", "recent_gain", "usual_gain", "lowest_gain", "reach")
+RIVAL_FEATURES = ("was_top", "last_lead", "usual_lead", "crowd")
 
 # No forecast exceeds e to this power, the largest gain that a 64-bit counter can make.
 _MAX_LOG_GAIN = 43.0
@@ -50,9 +49,9 @@ def forecast_view_growth(
     snapshots = read_table(spark, data_dir, "video_snapshots")
     is_early = _collected_before(train_before)
     label = log_gain("view_gain").alias("label")
-    early = _examples(steps(snapshots.where(is_early), COUNTERS))
+    early = _examples(steps(snapshots.where(is_early)))
     training = materialize(early.select(*GAIN_FEATURES, label))
-    held_out = _examples(steps(snapshots, COUNTERS)).where(~is_early)
+    held_out = _examples(steps(snapshots)).where(~is_early)
 
     if training.isEmpty():
         predicted = held_out.withColumn("prediction", F.col("usual_gain"))
@@ -103,7 +102,7 @@ def predict_next_top_videos(
     if training.select("label").distinct().count() < 2:
         predicted = held_out.withColumn("chance", 1 / (1 + F.exp(-F.col("usual_lead"))))
     else:
-        regression = LogisticRegression(regParam=1e-3, maxIter=20)
+        regression = LogisticRegression(regParam=1e-5, maxIter=20)
         predicted = _train(regression, training, "ranking_model", output).transform(held_out)
         predicted = predicted.withColumn("chance", vector_to_array(F.col("probability"))[1])
 
@@ -126,47 +125,59 @@ def area_under_roc(rows: DataFrame, group: str, score: str, label: str) -> DataF
     return ranked.groupBy(group).agg(F.try_divide(wins, pairs).alias("auc"))
 
 
-def _examples(gains: DataFrame, **more: Column) -> DataFrame:
+def _examples(gains: DataFrame) -> DataFrame:
     """The steps that directly follow another, described only by the video's earlier steps."""
+    return _with_history(gains).where("has_history")
+
+
+def _with_history(gains: DataFrame) -> DataFrame:
     window = by_round()
-    interactions = sum(log_gain(f"{name}_gain") for name in COUNTERS if name != "view")
     features = {
         "previous_gain": F.lag("view_gain").over(window),
         "last_gain": F.lag("log_gain").over(window),
         "recent_gain": F.avg("log_gain").over(window.rowsBetween(-3, -1)),
         "usual_gain": F.avg("log_gain").over(window.rowsBetween(-12, -1)),
         "lowest_gain": F.min("log_gain").over(window.rowsBetween(-3, -1)),
-        "interactions": F.lag(interactions).over(window),
         "reach": F.lag(log_gain("view_count")).over(window),
         "has_history": follows_previous_round(),
     }
     logged = gains.withColumn("log_gain", log_gain("view_gain"))
-    return logged.withColumns({**features, **more}).where("has_history")
+    return logged.withColumns(features)
 
 
 def _contests(snapshots: DataFrame, top_n: int) -> DataFrame:
     """``_examples`` with ``is_top``, and with how the video stood against its rivals before."""
-    gains = materialize(steps(snapshots, COUNTERS, carry=["category"]))
-    contest = ["round_id", "category"]
+    described = _with_history(steps(snapshots, carry=["category"]))
+    last_category = F.lag("category").over(by_round()).alias("last_category")
+    contest, own = ["round_id", "category"], ["bvid", "collect_time", "view_gain", "previous_gain"]
+    gains = materialize(
+        described.select(*contest, *own, *GAIN_FEATURES, "has_history", last_category)
+    )
+
     rank = F.row_number().over(Window.partitionBy(*contest).orderBy(F.desc("view_gain"), "bvid"))
     leaders = gains.withColumn("rank", rank).where(F.col("rank") <= top_n).groupBy(*contest)
     # With places left over, any gain would have been enough.
     bar = F.when(F.count("*") == top_n, F.min(log_gain("view_gain"))).otherwise(0.0)
     outcomes = leaders.agg(F.collect_list("bvid").alias("leaders"), bar.alias("bar"))
     outcomes = materialize(outcomes.join(gains.groupBy(*contest).count(), contest))
-
-    judged = gains.join(outcomes, contest)
-    judged = judged.withColumn("is_top", F.array_contains("leaders", F.col("bvid")))
-    window, won = by_round(), F.col("is_top").cast("double")
-    examples = _examples(
-        judged,
-        was_top=F.lag(won).over(window),
-        top_share=F.avg(won).over(window.rowsBetween(-12, -1)),
-        last_bar=F.lag("bar").over(window),
-        crowd=F.lag(F.log("count")).over(window),
+    last_outcomes = outcomes.selectExpr(
+        "try_add(round_id, 1) AS round_id",
+        "category AS last_category",
+        "struct(leaders, bar, count) AS last",
+    )
+    standing = {
+        "is_top": F.expr("array_contains(leaders, bvid)"),
+        "was_top": F.expr("double(array_contains(last.leaders, bvid))"),
+        "last_lead": F.expr("last_gain - last.bar"),
+        "usual_lead": F.expr("usual_gain - last.bar"),
+        "crowd": F.log("last.count"),
+    }
+    return (
+        gains.where("has_history")
+        .join(outcomes, contest)
+        .join(last_outcomes, ["round_id", "last_category"])
+        .withColumns(standing)
     )
-    leads = {f"{kind}_lead": F.expr(f"{kind}_gain - last_bar") for kind in ("last", "usual")}
-    return examples.withColumns(leads)
 
 
 def _train(learner: Estimator, examples: DataFrame, name: str, output: str | None) -> PipelineModel:

@@ -35,9 +35,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     least_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     most_keys = min(4 * shuffle_partitions(rows), _MAX_HOT_KEYS)
     rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
-    key = F.xxhash64(F.lit(0), *keys)
+    key = f"xxhash64({', '.join(keys) or 0})"
     frequent = (
-        rows.select(key.alias("key"))
+        rows.selectExpr(f"{key} AS key")
         .sample(rate, seed=0)
         .rollup("key")
         .agg((F.count("*") / rate).alias("rows"))
@@ -48,7 +48,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     sizes = dict(frequent.collect())
     total = sizes.pop(None, 0)
     hot = {hashed: size for hashed, size in sizes.items() if size > total / most_keys}
-    return HotKeys(key.isin(list(hot)), sum(hot.values())) if hot else None
+    if not hot:
+        return None
+    return HotKeys(F.expr(f"{key} IN ({', '.join(map(str, hot))})"), sum(hot.values()))
 
 
 def with_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str) -> DataFrame:
@@ -70,14 +72,15 @@ def with_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str)
     sampled = sample.select(F.to_json(F.array("_position"), _EXACT_TIMES)).collect()
     bounds = [row[0][1:-1] for row in sampled[:: max(1, len(sampled) // pieces)]]
     as_array = ArrayType(sample.schema["_position"].dataType)
-    cuts = F.from_json(F.lit(f"[{','.join(bounds)}]"), as_array, _EXACT_TIMES)
 
-    # A binary search with one projection per step, which compiles to straight-line code.
-    placed = placed.withColumns({"_cuts": cuts, name: F.when(hot.is_hot, 0)})
+    # A binary search with one projection per level, which compiles to straight-line code. Each
+    # level holds only the bounds that it can meet, so the plan carries every bound once.
+    placed = placed.withColumn(name, F.when(hot.is_hot, 0))
     for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
-        is_beyond = f"get(_cuts, {name} + {step - 1}) <= _position"
-        placed = placed.withColumn(name, F.expr(f"{name} + if({is_beyond}, {step}, 0)"))
-    return placed.drop("_position", "_cuts")
+        level = F.lit(f"[{','.join(bounds[step - 1 :: 2 * step])}]")
+        is_beyond = F.get(F.from_json(level, as_array, _EXACT_TIMES), name) <= F.col("_position")
+        placed = placed.withColumn(name, F.expr(f"2 * {name}") + F.when(is_beyond, 1).otherwise(0))
+    return placed.drop("_position")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

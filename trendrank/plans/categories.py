@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.times import video_age_hours, wall_time
+from trendrank.functions.times import site_time, video_age_hours
 from trendrank.operators.growth import latest_counters, with_deltas
 from trendrank.operators.ordered import with_row_number
 from trendrank.operators.steps import steps
 from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNTERS, DELTA_COLUMNS
-from trendrank.settings import SITE_OFFSET
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize
 
@@ -30,7 +29,7 @@ DURATION_BANDS = {"short": 1, "medium": 60, "long": 600, "very_long": 3600}
 
 def growth_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum measured growth per counter by local day, hour and category, with all subtotals."""
-    local = wall_time("collect_time", SITE_OFFSET)
+    local = site_time("collect_time")
     sums = [F.try_sum(column).alias(column) for column in DELTA_COLUMNS]
     by_video = (
         with_deltas(usable_snapshots(spark, data_dir))

@@ -12,7 +12,7 @@ from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNT_COLUMNS, COUNTS_DDL, TABLE_SCHEMAS
 from trendrank.settings import Scoring
 from trendrank.sources.inputs import literal_table, read_table
-from trendrank.sources.loads import split_into_loads
+from trendrank.sources.loads import rows_beyond, split_into_loads
 from trendrank.sources.scratch import scratch_folder
 from trendrank.sources.tables import AppendTable, KeyedTable, PartitionedTable
 
@@ -21,6 +21,7 @@ __all__ = ["upsert_saved_counters", "compact_round_snapshots", "expire_old_snaps
 log = logging.getLogger(__name__)
 
 _NO_DAY = "none"
+_RUN = "rows_removed bigint, seq bigint"
 
 
 def upsert_saved_counters(
@@ -95,27 +96,37 @@ def merge_round_snapshots(table: PartitionedTable, snapshots: DataFrame) -> None
 def expire_old_snapshots(
     spark: SparkSession, data_dir: str, *, scoring: Scoring = Scoring(), output: str | None = None
 ) -> DataFrame:
-    """Enforce the retention on the table ``snapshots``, which the first run copies from the input.
+    """Add new snapshots to the table ``snapshots`` and remove those beyond the retention.
 
-    Each run adds its cutoff and the number of rows it removed to ``retention_runs``.
+    The input is left as it is. Each run adds its cutoff, the number of rows it removed and the
+    last ``seq`` it took in to ``retention_runs``.
     """
     output = output or scratch_folder(spark)
     schema = f"{TABLE_SCHEMAS['video_snapshots']}, collect_day string"
     table = PartitionedTable(spark, f"{output}/snapshots", schema, "collect_day")
-    if not table.batches():
-        snapshots = read_table(spark, data_dir, "video_snapshots")
-        table.replace_partitions(snapshots.withColumn("collect_day", _day_of("collect_time")))
+    runs = AppendTable(spark, f"{output}/retention_runs", f"cutoff timestamp, {_RUN}")
+    last_seq = _take_in(table, read_table(spark, data_dir, "video_snapshots"), runs.read())
 
     oldest_kept = shifted(clock(scoring), -scoring.retention)
-    cutoff, day = spark.range(1).select(F.unix_micros(oldest_kept), _day_of(oldest_kept)).first()
+    one_row = spark.range(1, numPartitions=1)
+    cutoff, day = one_row.select(F.unix_micros(oldest_kept), _day_of(oldest_kept)).first()
     removed = _remove_before(table, instant(cutoff), day)
     log.info("retention removed %d rows from %s", removed, table.folder.path)
-    runs = AppendTable(spark, f"{output}/retention_runs", "cutoff timestamp, rows_removed bigint")
-    report = literal_table(spark, [(removed,)], "rows_removed bigint")
+    report = literal_table(spark, [(removed, last_seq)], _RUN)
     runs.append(report.withColumn("cutoff", instant(cutoff)))
     return table.read().select("seq", "bvid", "round_id", "category", "collect_time")
 
 
+def _take_in(table: PartitionedTable, snapshots: DataFrame, runs: DataFrame) -> int | None:
+    """Add the snapshots that follow those of the finished ``runs``; return their last ``seq``."""
+    new = rows_beyond(snapshots, runs, "seq").withColumn("collect_day", _day_of("collect_time"))
+    first, last, days = new.agg(F.min("seq"), F.max("seq"), F.collect_set("collect_day")).first()
+    if days:
+        # What a run that stopped half-way has added is replaced, not doubled.
+        table.replace_partitions(table.read(days).where(F.col("seq") < first).unionByName(new))
+    return last
+
+
 def _remove_before(table: PartitionedTable, cutoff: Column, cutoff_day: str) -> int:
     """Drop whole days before the cutoff and rewrite only the day that it falls in."""
     is_kept = (F.col("collect_time") >= cutoff).eqNullSafe(True)

@@ -25,8 +25,8 @@ ALLOWED_LATENESS = timedelta(hours=25)
 WINDOW_LENGTH = timedelta(hours=24)
 WINDOW_SLIDE = timedelta(minutes=5)
 
-# Stored publication times, local days and local hours are wall time at this offset.
-SITE_OFFSET = "+08:00"
+# Stored publication times, local days and local hours are wall time at this offset from UTC.
+SITE_OFFSET = timedelta(hours=8)
 
 
 @dataclass(frozen=True)

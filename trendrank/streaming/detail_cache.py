@@ -57,10 +57,8 @@ class DetailCacheJob(HoldingJob):
 
     def settle(self, rows: DataFrame, number: int, is_last: bool) -> None:
         fetched, requested = F.unix_micros("fetched_at"), F.unix_micros("requested_at")
-        last_request = F.max_by("request_id", requested)
-        items_at, answers_at, last_request = rows.agg(
-            F.max(fetched), F.max(requested), last_request
-        ).first()
+        progress = rows.agg(F.max(fetched), F.max(requested), F.max_by("request_id", requested))
+        items_at, answers_at, last_request = progress.first()
 
         is_entry = F.isnotnull("entry_id")
         is_ready = F.lit(is_last) | (fetched < F.lit(answers_at)).eqNullSafe(True)
