@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 from tests.comparing import run_sql
 from trendrank.plans import estimates
 from trendrank.plans.common_sql import GROWN, HOUR, USED, period_start
+from trendrank.schemas import COUNT_COLUMNS
+
+
+@pytest.fixture(scope="module", params=["odd", "crowd"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def crowd(spark):
+def crowd(spark, tmp_path_factory):
     """Far more videos than a sketch holds, among them a few frequent ones and an empty id."""
-    return spark.range(150_000).selectExpr(
+    snapshots = spark.range(150_000).selectExpr(
         "id AS seq",
         """CASE WHEN id % 3 = 0 THEN '' WHEN id % 31 = 0 THEN concat('hit', int(sqrt(id % 29)))
             ELSE string(id) END AS bvid""",
         "if(id % 7 = 0, 'small', 'large') AS category",
         "timestamp_seconds(1709424000 + id DIV 15) AS collect_time",
         "1L AS round_id",
+        *(f"id * id % 10007 AS {column}" for column in COUNT_COLUMNS),
     )
+    return stored(snapshots, tmp_path_factory.mktemp("crowd"))
 
 
 def stored(snapshots, folder):
@@ -33,13 +41,12 @@ def exact(statement, data_dir):
     return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
 
 
-def test_rolling_video_counts_are_close_and_ignore_repeats(spark, crowd, tmp_path):
+def test_rolling_video_counts_are_close_and_ignore_repeats(spark, tables, tmp_path):
     def estimate(data_dir):
         windows = estimates.approx_rolling_videos(spark, data_dir)
         rows = windows.withColumn("window_end", F.unix_micros("window_end")).collect()
         return {row[:2]: row[2:] for row in rows}
 
-    tables = stored(crowd, tmp_path / "once")
     truth = exact(
         f"""WITH {USED}, copies AS (
             SELECT *, {period_start("collect_time", HOUR)} + unnest(range(1, 25)) * {HOUR} AS ends
@@ -50,12 +57,12 @@ def test_rolling_video_counts_are_close_and_ignore_repeats(spark, crowd, tmp_pat
     )
     once = estimate(tables)
     assert once == {row[:2]: (row[2], pytest.approx(row[3], rel=0.05)) for row in truth}
-    twice = estimate(stored(crowd.union(crowd).repartition(3), tmp_path / "twice"))
+    snapshots = spark.read.parquet(f"{tables}/video_snapshots.parquet")
+    twice = estimate(stored(snapshots.union(snapshots).repartition(3), tmp_path))
     assert twice == {key: (2 * rows, videos) for key, (rows, videos) in once.items()}
 
 
-def test_most_listed_videos_are_all_found(spark, crowd, tmp_path):
-    tables = stored(crowd, tmp_path)
+def test_most_listed_videos_are_all_found(spark, tables):
     found = {row[:2]: row[2:] for row in estimates.approx_most_listed(spark, tables).collect()}
     truth = exact(
         f"""WITH {USED}
@@ -72,8 +79,16 @@ def test_most_listed_videos_are_all_found(spark, crowd, tmp_path):
             assert rows < 0.005 * total
 
 
-def test_growth_quantiles_are_values_of_nearly_the_right_rank(spark, data_root):
-    tables, growth = str(data_root / "sf0.1"), defaultdict(list)
+def test_growth_quantiles_of_built_rows(spark, tables):
+    assert_quantiles_have_nearly_the_right_rank(spark, tables)
+
+
+def test_growth_quantiles_of_the_largest_sample(spark, data_root):
+    assert_quantiles_have_nearly_the_right_rank(spark, str(data_root / "sf0.1"))
+
+
+def assert_quantiles_have_nearly_the_right_rank(spark, tables):
+    growth = defaultdict(list)
     statement = f"WITH {GROWN} SELECT category, growth::DOUBLE FROM grown WHERE NOT first_sighting"
     for category, value in exact(statement, tables):
         growth[category].append(value)

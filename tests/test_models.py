@@ -7,10 +7,9 @@ import numpy as np
 import pytest
 
 from tests.building import at, rows_of, snapshot, write_tables
-from tests.comparing import run_sql
-from tests.odd_tables import odd_tables
+from tests.comparing import assert_same_table, run_sql
 from trendrank.models import engagement, fitted_settings, forecasts
-from trendrank.plans.common_sql import LATEST, STEPS, each
+from trendrank.plans.common_sql import LATEST, RETAINED, SCORED, STEPS, each, leaderboard_of
 from trendrank.schemas import COUNTERS
 from trendrank.sources.tables import load
 
@@ -30,11 +29,6 @@ def sample(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=3))
-
-
 def beside_truth(result, data_dir, columns, cutoff=forecasts.DEFAULT_TRAIN_BEFORE):
     truth = run_sql(HELD_OUT.format(cutoff=cutoff), data_dir).to_pandas()
     rows = result.orderBy("bvid", "round_id").toArrow().to_pandas()
@@ -127,9 +121,11 @@ def test_a_forecast_does_not_see_its_own_round(spark, tmp_path, job, column):
     assert len(calm) == 6 and forecast("upset", [9000, 8000, 0, 0, 0, 0]) == pytest.approx(calm)
 
 
-def test_clusters_are_tight_and_settled(spark, sample):
-    assigned = engagement.cluster_engagement_mix(spark, sample).toArrow().to_pandas()
-    latest = run_sql(f"WITH {LATEST} SELECT * FROM latest", sample).to_pandas().set_index("bvid")
+@pytest.mark.parametrize("source", ["sample", "odd"])
+def test_clusters_are_tight_and_settled(spark, request, source):
+    tables = request.getfixturevalue(source)
+    assigned = engagement.cluster_engagement_mix(spark, tables).toArrow().to_pandas()
+    latest = run_sql(f"WITH {LATEST} SELECT * FROM latest", tables).to_pandas().set_index("bvid")
     counts = latest[[f"{name}_count" for name in engagement.INTERACTIONS]]
     totals = counts.sum(axis=1)
     assert dict(zip(assigned.bvid, assigned.interactions)) == totals[totals >= 100].to_dict()
@@ -170,3 +166,16 @@ def test_bought_likes_and_views_are_flagged_and_kept_out_of_the_ranking(spark, t
     ]
     board = engagement.screened_leaderboard(spark, tables)
     assert rows_of(board, "round_id", "cnt") == [(n, len(paces) - 2) for n in range(1, 5)]
+
+
+def test_screening_of_odd_rows_leaves_out_exactly_the_flagged_videos(spark, odd):
+    judged = engagement.detect_inflated_engagement(spark, odd, threshold=0.5)
+    gains = "SELECT bvid, count(*) AS steps, greatest(sum(view_gain), 0)::BIGINT AS view_gain"
+    expected = run_sql(f"WITH {STEPS} {gains} FROM steps GROUP BY bvid", odd)
+    assert_same_table(judged.select(*expected.column_names).toArrow(), expected)
+
+    flagged = [row.bvid for row in judged.where("flagged").collect()]
+    assert 0 < len(flagged) < expected.num_rows
+    trusted = f"(SELECT * FROM scored WHERE {RETAINED} AND NOT list_contains({flagged}, bvid))"
+    board = engagement.screened_leaderboard(spark, odd, threshold=0.5)
+    assert_same_table(board.toArrow(), run_sql(f"WITH {SCORED} {leaderboard_of(trusted)}", odd))

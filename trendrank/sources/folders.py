@@ -33,9 +33,10 @@ class Folder:
         """The path of the first ``run=N`` entry after those that exist."""
         return f"{self.path}/run={max(map(int, self.values_of('run')), default=0) + 1}"
 
-    def size(self) -> int:
-        """Bytes stored under the path."""
-        return self._files.getContentSummary(self._location).getLength()
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files are stored under the path, and their total size."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
 
     def create(self) -> None:
         self._files.mkdirs(self._location)

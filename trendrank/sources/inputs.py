@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. ``categories`` defaults to the site's own.
 
     Parsing JSON costs far more than moving it, so a table of raw JSON that is too small to give
-    every core a row group is spread over the cores first. Larger ones are parsed where they lie.
+    every core a file or a row group is spread over the cores first.
     """
     path = f"{data_dir}/{name}.parquet"
     if name == "categories" and not Folder(spark, path).exists():
@@ -50,9 +50,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return literal_table(spark, listed, TABLE_SCHEMAS[name])
     schema = StructType.fromDDL(TABLE_SCHEMAS[name])
     rows = spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and Folder(spark, path).size() < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, rows.columns[0])
+    if name in _JSON_TABLES:
+        files, size = Folder(spark, path).files_and_bytes()
+        cores = spark.sparkContext.defaultParallelism
+        if max(files, size // _ROW_GROUP_BYTES) < cores:
+            return rows.repartition(cores, rows.columns[0])
     return rows
 
 
