@@ -60,18 +60,8 @@ def with_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str)
     however the values bunch up, and a run of ties in the first column is divided too.
     """
     placed = rows.withColumn("_position", F.struct(*order) if len(order) > 1 else F.col(order[0]))
-    pieces = min(16 * shuffle_partitions(rows), _MAX_PIECES)
-    wanted = pieces * _SAMPLES_PER_PIECE
-    sample = (
-        placed.where(hot.is_hot)
-        .select("_position")
-        .sample(min(1.0, wanted / hot.rows), seed=0)
-        .orderBy("_position")
-        .limit(2 * wanted)
-    )
-    sampled = sample.select(F.to_json(F.array("_position"), _EXACT_TIMES)).collect()
-    bounds = [row[0][1:-1] for row in sampled[:: max(1, len(sampled) // pieces)]]
-    as_array = ArrayType(sample.schema["_position"].dataType)
+    bounds = _sampled_bounds(placed.where(hot.is_hot).select("_position"), hot.rows)
+    as_array = ArrayType(placed.schema["_position"].dataType)
 
     # A binary search with one projection per level, which compiles to straight-line code. Each
     # level holds only the bounds that it can meet, so the plan carries every bound once.
@@ -86,3 +76,17 @@ def with_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str)
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks share the work after a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sampled_bounds(positions: DataFrame, about_rows: float) -> list[str]:
+    """Rising positions, as JSON, that cut the rows into about 16 pieces for each task."""
+    pieces = min(16 * shuffle_partitions(positions), _MAX_PIECES)
+    wanted = pieces * _SAMPLES_PER_PIECE
+    sample = (
+        positions.sample(min(1.0, wanted / about_rows), seed=0)
+        .limit(2 * wanted)
+        .sortWithinPartitions("_position")
+        .select(F.to_json(F.array("_position"), _EXACT_TIMES))
+        .collect()
+    )
+    return [in_brackets[1:-1] for (in_brackets,) in sample[:: max(1, len(sample) // pieces)]]

@@ -47,7 +47,9 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def remove(self) -> None:
+        """Delete the folder. Only for folders that this run has made."""
         self._files.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """As ``remove``, when the application ends."""
         self._files.deleteOnExit(self._location)
