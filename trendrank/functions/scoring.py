@@ -29,9 +29,11 @@ def weighted_sum(weights: Mapping[str, float], columns: Sequence[str] = DELTA_CO
 
 
 def weighted_value(weights: Mapping[str, float], columns: Sequence[str] = DELTA_COLUMNS) -> Column:
-    """``weighted_sum`` as a double."""
+    """``weighted_sum`` as the nearest double."""
     units, digits, exact = _weighted_terms(weights, columns)
-    return F.expr(f"coalesce({units} / 1e{digits}D, double({exact}))")
+    # Beyond 53 bits the division would round twice. Ten more bits make those sums overflow too.
+    quick = f"try_multiply({units}, 1024) / 1024e{digits}D"
+    return F.expr(f"coalesce({quick}, double({exact}))")
 
 
 def plain_sum(columns: Sequence[str] = DELTA_COLUMNS) -> Column:

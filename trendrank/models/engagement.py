@@ -23,6 +23,9 @@ INTERACTIONS = tuple(counter for counter in COUNTERS if counter != "view")
 
 Point = list[float]
 
+# About one start of k-means in ten settles on a poor grouping, so the better of two is kept.
+_STARTS = 2
+
 # Honest videos are assumed to differ by at least 10% in interactions per view.
 _LEAST_VARIANCE = 0.1**2
 
@@ -132,8 +135,9 @@ def _centres(videos: DataFrame, clusters: int) -> list[Point]:
     if len(distinct) <= clusters or clusters == 1:
         return sorted(distinct)[:clusters] or [[0.0] * len(INTERACTIONS)]
 
-    means = KMeans(k=clusters, seed=0, maxIter=50, tol=1e-4)
-    model = means.fit(videos.select(array_to_vector("mix").alias("features")))
+    points = videos.select(array_to_vector("mix").alias("features"))
+    fits = (KMeans(k=clusters, seed=seed, maxIter=50).fit(points) for seed in range(_STARTS))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     sized = zip(model.clusterCenters(), model.summary.clusterSizes)
     centres = [centre.tolist() for centre, size in sized if size]
     # Many equal mixes can leave k-means short of centres. The worst-served video founds a new one.
