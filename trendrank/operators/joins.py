@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from trendrank.operators.ordered import with_running
 
-# At most this many 64-bit key hashes are ever broadcast.
+# At most this many keys, each with a few numbers at most, are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` narrow rows for broadcasting, unless they are too many."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_KEYS else rows
+
+
 def narrow_to_keys(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int
 ) -> DataFrame:
