@@ -15,6 +15,7 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from a slice take some tens of times its size.
 SLICE_BYTES = 4 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUM_CHUNK = 16_384
 
 
@@ -24,9 +25,12 @@ def map_batches(
     """``mapInArrow``, for functions that import this library.
 
     A cluster gets the library through ``--py-files`` or its installation. The workers of a local
-    session are pointed at this copy.
+    session are pointed at this copy. Unless the session sets a size for Arrow batches, it gets
+    ``SLICE_BYTES``: with Spark's 64 MB, the JVM's buffers outside the heap grow by gigabytes.
     """
-    context = rows.sparkSession.sparkContext
+    conf, context = rows.sparkSession.conf, rows.sparkSession.sparkContext
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     if context.master.startswith("local"):
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return rows.mapInArrow(task, schema)
