@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 Batches = Iterator[pa.RecordBatch]
 
 # The arrays made from a slice take some tens of times its size.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUM_CHUNK = 16_384

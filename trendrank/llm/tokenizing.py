@@ -4,11 +4,13 @@ import os
 import re
 import zlib
 from array import array
+from collections.abc import Iterator
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -18,9 +20,9 @@ from trendrank.llm.words import is_among
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# About 150 MB in each Python worker.
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_BYTES = 48
+# Per Python worker; enough for about a million words.
+_MAX_REMEMBERED_BYTES = 40 * 1024 * 1024
+_KNOWN = pa.schema({"chunk": pa.binary(), "ids": pa.large_binary()})
 
 
 def default_vocabulary() -> str:
@@ -41,7 +43,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KNOWN.empty_table()
 
         added = self._tokenizer.get_added_tokens_decoder().values()
         splitter = self._tokenizer.pre_tokenizer
@@ -70,26 +72,33 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         chunks = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False))
-        packed, chunk_starts = bytes_of(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        packed, chunk_starts = bytes_of(self._ids_of(chunks.dictionary).take(chunks.indices))
         offsets = chunk_starts[np.searchsorted(cuts, text_starts)] // 4
         ids = np.insert(packed.view(np.int32), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _encode_chunks(self, chunks: np.ndarray) -> list[bytes]:
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks, from memory where they have been seen."""
+        # Frequent chunks are met early, so it is the latest that are forgotten.
+        while self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._known = pa.Table.from_batches(self._known.to_batches()[:-1], _KNOWN)
+
+        places = pc.index_in(self._known["chunk"], chunks)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), found)
+        new = chunks.take(missing)
+        learnt = pa.table([new, pa.array(self._encoded(new), pa.large_binary())], schema=_KNOWN)
+        ids = self._known["ids"].filter(places.is_valid()).chunks + learnt["ids"].chunks
+        self._known = pa.concat_tables([self._known, learnt])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([found, missing])))
+
+    def _encoded(self, chunks: pa.Array) -> Iterator[bytes]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        encoded = list(map(self._known.get, chunks))
-        for places in batched([at for at, ids in enumerate(encoded) if ids is None], 512):
-            texts = [chunks[at].decode(errors="replace") for at in places]
+        for some in batched(chunks.to_numpy(zero_copy_only=False), 512):
+            texts = [chunk.decode(errors="replace") for chunk in some]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                encoded[at] = array("i", encoding.ids).tobytes()
-                if len(chunks[at]) <= _MAX_REMEMBERED_BYTES:
-                    self._known[chunks[at]] = encoded[at]
-        return encoded
+            yield from (array("i", encoding.ids).tobytes() for encoding in encodings)
 
 
 def with_ids_checksum(rows: DataFrame) -> DataFrame:
