@@ -1,5 +1,7 @@
 """Run vectorised Python over Arrow batches of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -33,7 +35,19 @@ def map_batches(
         conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     if context.master.startswith("local"):
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
-    return rows.mapInArrow(task, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would keep its peak size while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
