@@ -18,7 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SUM_CHUNK = 16_384
+_SUM_CHUNK = 2048
 
 
 def map_batches(
@@ -110,8 +110,7 @@ def sum_over_partitions(
                 sums[start] = sums.get(start, 0) + np.frombuffer(chunk.as_buffer(), dtype)
         yield as_batch(sums)
 
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, -(-size // _SUM_CHUNK))
-    chunks = map_batches(rows, cut, schema).repartition(tasks, "start")
+    chunks = map_batches(rows, cut, schema).repartition("start")
     total = np.zeros(size, dtype)
     for start, chunk in map_batches(chunks, add, schema).collect():
         total[start : start + _SUM_CHUNK] = np.frombuffer(chunk, dtype)
