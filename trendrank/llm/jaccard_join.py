@@ -12,6 +12,9 @@ shingles are compared by hashes of 55 bits.
    around a popular token go through this join together, as one *cell*; any other is its own cell.
 4. Surviving pairs are expanded to their members, in *blocks* of bounded size. A task verifies two
    blocks with a matrix product and emits link counts and a spanning forest, never the pairs.
+
+Aggregates are written out before they are joined back, because Spark splits a skewed join only
+between two plain shuffles.
 """
 
 from dataclasses import dataclass
@@ -227,7 +230,7 @@ def _in_blocks(members: DataFrame, pairs: DataFrame, block_shingles: int) -> Dat
     paired = pairs.select(F.explode(F.array("cell", "host")).alias("cell")).distinct()
     weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
     cells = members.groupBy("cell").agg(F.ceil(weight / block_shingles).alias("n_blocks"))
-    return members.join(cells.join(paired, "cell"), "cell").select(
+    return members.join(materialize(cells.join(paired, "cell")), "cell").select(
         F.col("first.hash").alias("row"),
         "member",
         "copies",
@@ -289,5 +292,5 @@ def _classes(members: DataFrame, links: DataFrame) -> DataFrame:
             "copies - 1 + coalesce(n_links, 0) AS n_links",
         )
     ).where("n_links > 0")
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = materialize(labelled.groupBy("component").agg(F.min("first").alias("first")))
     return labelled.drop("first").join(firsts, "component").drop("component")
