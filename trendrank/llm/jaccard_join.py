@@ -258,24 +258,26 @@ def _whole_sets(texts: DataFrame, placed: DataFrame, order: Broadcast) -> DataFr
 def _meetings(sets: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Send each set to its own block, and as a visitor to the blocks that it must be compared with.
 
-    Within a cell only later blocks are visited, so any two members meet once at most.
+    Within a cell only later blocks are visited, so any two members meet once at most. Visitors
+    use the ``lane`` of their own block's number, and a visited block is copied into each lane, so
+    a meeting never holds more than one block of any visiting cell.
     """
     blocks = placed.select("cell", "block").distinct()
     hosts = placed.groupBy(F.col("cell").alias("host")).agg(F.max("block").alias("last"))
-    home = blocks.selectExpr(
-        "*", "cell AS host", "block AS first", "block AS last", "false AS visits"
-    )
     away = (
         blocks.join(pairs.join(hosts, "host"), "cell")
         .selectExpr("*", "if(cell = host, block + 1, 0) AS first", "true AS visits")
         .where("first <= last")
     )
-    at = F.explode(F.sequence("first", "last")).alias("at")
+    lanes = away.groupBy(F.col("host").alias("cell")).agg(F.max("block").alias("lanes"))
+    home = blocks.join(lanes, "cell", "left").selectExpr("*", "cell AS host", "false AS visits")
     return (
-        sets.join(home.unionByName(away), ["cell", "block"])
-        .select("host", at, "visits", "member", "copies", "tokens")
-        .repartition("host", "at")
-        .sortWithinPartitions("host", "at", "visits")
+        sets.join(home.unionByName(away, allowMissingColumns=True), ["cell", "block"])
+        .selectExpr("*", "explode(if(visits, sequence(first, last), array(block))) AS at")
+        .selectExpr("*", "explode(if(visits, array(block), sequence(0, nvl(lanes, 0)))) AS lane")
+        .select("host", "at", "lane", "visits", "member", "copies", "tokens")
+        .repartition("host", "at", "lane")
+        .sortWithinPartitions("host", "at", "lane", "visits")
     )
 
 

@@ -23,19 +23,20 @@ Link = tuple[bytes, bytes, int]
 def verify_blocks(batches: Batches, percent: int, block_shingles: int) -> Batches:
     """Compare each block with itself and with its visitors, a block's worth of them at a time.
 
-    Rows come sorted by block (``host``, ``at``), its own members before those that ``visits``.
+    Rows come sorted by block (``host``, ``at``) and ``lane``, residents before visitors.
     Each comparison gives one row for each ``member`` that has links in it: how many documents it
     links to, and as its ``root`` the least member that those links lead to.
     """
 
     def links() -> Iterator[Link]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for _, meeting in groupby(rows, itemgetter("host", "at")):
+        for (*_, lane), meeting in groupby(rows, itemgetter("host", "at", "lane")):
             residents = []
             for visits, members in groupby(meeting, itemgetter("visits")):
                 if not visits:
                     residents = list(members)
-                    yield from _compare(residents, residents, percent)
+                    if lane == 0:
+                        yield from _compare(residents, residents, percent)
                 elif residents:
                     for visitors in _parties(members, block_shingles):
                         yield from _compare(visitors, residents, percent)
