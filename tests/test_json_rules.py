@@ -66,3 +66,16 @@ def test_random_number_text_is_read_by_the_rules(spark, tmp_path):
     counts = cleaning.normalize_counters(spark, write_tables(tmp_path, listing_entries=entries))
     read = {texts[n]: views for n, views in rows_of(counts, "entry_id", "view_count")}
     assert read == {text: counter_by_hand(text) for text in texts}
+
+
+def test_text_crafted_to_close_the_parsers_wrapper_is_no_json(spark, tmp_path):
+    item = '{"bvid":"A","view":5,"stat":{"view":5}}'
+    tails = ['],"complete":true} junk', '],"x":[1', ',"end of text"] junk', ',{"marker":"end"}]}']
+    texts = [item + tail for tail in tails]
+    messages = [{"seq": seq, "arrived_at": START, "payload": t} for seq, t in enumerate(texts)]
+    exact = {"stat": {"view": "9007199254740993e0"}}
+    entries = [entry(number, text) for number, text in enumerate([*texts, exact])]
+    tables = write_tables(tmp_path, topic_messages=messages, listing_entries=entries)
+    assert rows_of(topic.archive_topic_messages(spark, tables), "malformed") == [(True,)] * 4
+    views = rows_of(cleaning.normalize_counters(spark, tables), "view_count")
+    assert views == [(0,)] * 4 + [(9007199254740993,)]

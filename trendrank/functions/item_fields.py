@@ -112,6 +112,8 @@ def _number_in(text: Column, suffixes: bool) -> Column:
         for suffix, factor in NUMBER_SUFFIXES.items():
             scaled = F.substring_index(text, suffix, 1).try_cast("double") * factor
             number = number.when(text.rlike(rf"^{_UNSIGNED}{suffix}\z"), truncated(scaled))
+    exact = text.try_cast("decimal(38,19)").try_cast("bigint")
+    number = number.when(text.rlike(rf"^[+-]?{_UNSIGNED}[eE][+-]?0*\d\d?\z"), exact)
     scientific = text.rlike(rf"^[+-]?{_UNSIGNED}([eE][+-]?\d+)?\z")
     return number.when(scientific, truncated(text.try_cast("double")))
 

@@ -4,12 +4,14 @@ The cleaning rules tell ``12``, ``12.0``, ``"12"``, ``null`` and a missing key a
 are checked for their JSON type instead of being cast. A missing key is SQL null.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end of text"
+# Marks the end of a text that is being parsed. It is drawn at random, so no input can imitate it.
+END_TOKEN = f"end{secrets.token_hex(8)}"
 
 
 def parse_document(text: Column | str) -> Column:
@@ -18,7 +20,7 @@ def parse_document(text: Column | str) -> Column:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array, where the parser has to read on to the closing element.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_TOKEN}"]')))
 
 
 def read(document: Column | str, path: str = "", kind: str = "variant") -> Column:
@@ -27,7 +29,7 @@ def read(document: Column | str, path: str = "", kind: str = "variant") -> Colum
     It is null if it is missing or has another shape, or if the text was not exactly one JSON
     value. Reading an object as a struct of variants visits it only once.
     """
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END
+    is_whole = F.try_variant_get(document, "$[1]", "string") == END_TOKEN
     return F.when(is_whole, F.try_variant_get(document, f"$[0]{path}", kind))
 
 

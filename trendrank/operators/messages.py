@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.functions.loose_json import parse_document, read
+from trendrank.functions.loose_json import END_TOKEN, parse_document, read
 from trendrank.functions.times import (
     SECOND,
     micros_text,
@@ -17,10 +17,11 @@ from trendrank.functions.times import (
 from trendrank.operators.parsing import evaluate_once
 from trendrank.schemas import COUNT_COLUMNS, MARKER_CATEGORY, MESSAGE_SCHEMA, ROUND_END, column_of
 
-# The parser ignores whatever follows the first value, so a payload is read inside a wrapper that
-# is only complete if the payload was one whole value.
+# The parser ignores whatever follows the first value, so a payload is read as the first of two
+# messages. The second is found in its place only if the payload was one whole value.
 _FIELDS = ", ".join(f"`{name}`: {kind}" for name, kind in MESSAGE_SCHEMA.items())
-_WIRE_TYPE = f"struct<values: array<struct<{_FIELDS}>>, complete: boolean, complaint: string>"
+_WIRE_TYPE = f"struct<{END_TOKEN}: array<struct<{_FIELDS}>>, complaint: string>"
+_OPENING, _CLOSING = f'{{"{END_TOKEN}":[', f',{{"marker":"{END_TOKEN}"}}]}}'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,14 +35,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A missing field, or one that does not fit its type, is null and leaves the others intact. No
     payload makes the job fail.
     """
-    wrapped = F.concat(F.lit('{"values":['), "payload", F.lit('],"complete":true}'))
+    wrapped = F.concat(F.lit(_OPENING), "payload", F.lit(_CLOSING))
     parsed = evaluate_once(messages, "wire", F.from_json(wrapped, _WIRE_TYPE, _STRICT_JSON))
 
     # The fast parser reports a field of the wrong type just as it reports broken text, so the few
     # payloads that it complains of get a second look.
-    is_single = F.col("wire.complete") & (F.size("wire.values") == 1)
+    both = F.col("wire")[END_TOKEN]
+    is_single = F.get(both, 1)["marker"] == END_TOKEN
     is_json = F.isnull("wire.complaint") | read(parse_document("payload")).isNotNull()
-    message = F.when(is_single & is_json, F.get("wire.values", 0))
+    message = F.when(is_single & is_json, F.get(both, 0))
     fields = {column_of(name): F.col(f"wire.{name}") for name in MESSAGE_SCHEMA}
     decoded = evaluate_once(parsed, "wire", message)
     decoded = decoded.withColumns({"malformed": F.isnull("wire"), **fields}).drop("wire")
