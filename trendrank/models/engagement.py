@@ -12,7 +12,7 @@ from trendrank.operators.growth import is_usable, latest_counters, with_deltas
 from trendrank.operators.ranking import leaderboard
 from trendrank.operators.steps import steps
 from trendrank.plans.common import usable_snapshots
-from trendrank.schemas import COUNTERS
+from trendrank.schemas import COUNT_COLUMNS, COUNTERS
 from trendrank.settings import Scoring
 from trendrank.sources.inputs import read_table
 from trendrank.sources.scratch import materialize
@@ -65,8 +65,9 @@ def screened_leaderboard(
     """Rank the categories of every retained round without the videos whose growth is suspect."""
     snapshots = read_table(spark, data_dir, "video_snapshots")
     suspects = materialize(judge_engagement(snapshots, threshold).where("flagged").select("bvid"))
-    trusted = snapshots.where(is_usable()).join(suspects, "bvid", "left_anti")
-    retained = with_deltas(trusted).where(is_retained(scoring))
+    scored_columns = ["seq", "bvid", "round_id", "category", "collect_time", *COUNT_COLUMNS]
+    trusted = snapshots.where(is_usable()).select(scored_columns).join(suspects, "bvid", "anti")
+    retained = with_deltas(trusted, census=snapshots).where(is_retained(scoring))
     return leaderboard(retained.withColumn("score", score(scoring)))
 
 

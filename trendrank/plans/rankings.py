@@ -27,10 +27,10 @@ from trendrank.operators.ranking import (
 )
 from trendrank.operators.sliding import spread_over_windows
 from trendrank.plans.common import usable_snapshots
-from trendrank.schemas import COUNT_COLUMNS, COUNTERS
+from trendrank.schemas import COUNT_COLUMNS, COUNTERS, DELTA_COLUMNS
 from trendrank.settings import WINDOW_LENGTH, WINDOW_SLIDE, Scoring
 from trendrank.sources.inputs import read_table
-from trendrank.sources.scratch import scratch_folder
+from trendrank.sources.scratch import materialize, scratch_folder
 from trendrank.sources.tables import PartitionedTable
 
 __all__ = [
@@ -46,7 +46,6 @@ __all__ = [
     "top_video_streaks",
 ]
 
-MAX_PROFILES = 100_000
 _PROFILES_PER_PASS = 16
 _PROFILE_BOARD = (
     "profile_name string, round_id bigint, category string, place int, avg_score double, "
@@ -198,12 +197,12 @@ def profile_leaderboards(
     profiles = read_table(spark, data_dir, "score_profiles")
     if profile is not None:
         profiles = profiles.where(F.col("profile_name") == profile)
-    settings_rows = profiles.head(MAX_PROFILES + 1)
-    if len(settings_rows) > MAX_PROFILES:
-        raise ValueError(f"score_profiles holds settings, not data: at most {MAX_PROFILES} rows")
 
     deltas = with_deltas(usable_snapshots(spark, data_dir))
-    for group in batched(settings_rows, _PROFILES_PER_PASS):
+    if profiles.count() > _PROFILES_PER_PASS:
+        deltas = materialize(deltas.select("round_id", "category", "collect_time", *DELTA_COLUMNS))
+    # Weights become exact literals of the plan, so the profiles are streamed in, a few at a time.
+    for group in batched(profiles.toLocalIterator(), _PROFILES_PER_PASS):
         means = F.array(*(_mean_under(settings, scoring) for settings in group))
         boards = (
             deltas.groupBy("round_id", "category")
