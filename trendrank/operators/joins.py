@@ -9,6 +9,7 @@ from trendrank.operators.ordered import with_running
 
 # At most this many keys, each with a few numbers at most, are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+_BLOOM_WORDS = MAX_BROADCAST_KEYS
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -21,12 +22,18 @@ def narrow_to_keys(
 ) -> DataFrame:
     """Shed, before a shuffle, rows whose key is not in ``wanted``, a table of ``wanted_rows`` rows.
 
-    This only saves work: other rows may stay, and all do if ``wanted`` is too large to broadcast.
+    This only saves work: other rows may stay. If ``wanted`` is too large to broadcast, its keys
+    are folded into a Bloom filter, a table with a fixed number of 64-bit words.
     """
-    if wanted_rows > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashed = F.xxhash64(*keys)
+    if wanted_rows <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(wanted.select(hashed.alias("_wanted")))
+        return rows.join(hashes, hashed == F.col("_wanted"), "left_semi")
+    word = F.pmod(hashed, _BLOOM_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, {', '.join(keys)}))" for n in range(3)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
 
 
 def as_of_join(

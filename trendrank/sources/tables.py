@@ -22,6 +22,7 @@ from trendrank.sources.folders import Folder
 
 _BATCH = "batch"
 _WHOLE_TABLE = "_whole_table"
+_MERGED_FROM = "_merged_from"
 
 
 class Table(ABC):
@@ -102,8 +103,8 @@ class AppendTable(Table):
         if not any((self._batch(newest) / mark).exists() for newest in self.batches()[-1:]):
             self._commit(rows, None, empty_folders=[mark])
 
-    def read(self) -> DataFrame:
-        return self._scan(map(self._path, self.batches()))
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._scan(map(self._path, self.batches(before)))
 
     def read_batch(self, number: int) -> DataFrame:
         return self._scan([self._path(number)])
@@ -128,26 +129,32 @@ class ReplacedTable(Table):
 class KeyedTable(Table):
     """One row per key. A batch holds only the rows that changed.
 
-    Every ``compact_after`` batches the table is written out whole, which bounds what a reader
-    has to merge.
+    Once there are ``compact_after`` batches, the newest are merged into one, which bounds what a
+    reader has to combine. An older batch joins a merge only if it is at most twice the size of
+    the newer ones together, so what is rewritten follows the changes and not the table.
     """
 
     compact_after = 10
+    always_merged_bytes = 1024 * 1024
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, keep: Column | None = None) -> None:
-        """Insert or replace ``rows``. Rows that fail ``keep`` go when the table is compacted."""
+        """Insert or replace ``rows``. Rows that fail ``keep`` go when all batches are merged."""
         live = self._live_batches(batch)
         if len(live) < self.compact_after:
             self._commit(rows, batch)
             return
         newest = rows.to(self.schema).withColumn(_BATCH, F.lit(max(live) + 1))
-        whole = self._merged(self._versions(live).unionByName(newest))
-        kept = whole if keep is None else whole.where(keep)
-        self._commit(kept, batch, empty_folders=[_WHOLE_TABLE])
+        chosen = self._worth_merging(live)
+        merged = self._merged(self._versions(chosen).unionByName(newest))
+        if chosen != live:
+            self._commit(merged, batch, empty_folders=[f"{_MERGED_FROM}={live[len(chosen)] + 1}"])
+        else:
+            kept = merged if keep is None else merged.where(keep)
+            self._commit(kept, batch, empty_folders=[_WHOLE_TABLE])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows. Spark applies a filter or semi join on the keys before merging."""
@@ -155,6 +162,15 @@ class KeyedTable(Table):
         versions = self._versions(live)
         return self._merged(versions) if len(live) > 1 else versions.drop(_BATCH)
 
+    def _worth_merging(self, live: list[int]) -> list[int]:
+        newer_bytes = 0
+        for count, number in enumerate(live):
+            _, size = self._batch(number).files_and_bytes()
+            if count and size > max(2 * newer_bytes, self.always_merged_bytes):
+                return live[:count]
+            newer_bytes += size
+        return live
+
     def _merged(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, [_BATCH]).select(*self.schema.names)
 
@@ -163,11 +179,14 @@ class KeyedTable(Table):
         return self._scan(map(self._path, batches), with_batch)
 
     def _live_batches(self, before: int | None) -> list[int]:
-        live = []
-        for number in reversed(self.batches(before)):
-            live.append(number)
+        """Newest first."""
+        live, older = [], self.batches(before)
+        while older:
+            live.append(number := older.pop())
             if (self._batch(number) / _WHOLE_TABLE).exists():
                 break
+            for first in self._batch(number).values_of(_MERGED_FROM):
+                older = [other for other in older if other < int(first)]
         return live
 
 
@@ -211,7 +230,7 @@ class PartitionedTable(Table):
             for path in (self._partition(number, value) for value in replaced):
                 if number in self._written:
                     Folder(self.spark, path).remove()
-                else:
+                elif Folder(self.spark, path).names():
                     left.append(path)
         return left
 
