@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import START, rows_of, write_tables
 from tests.comparing import assert_same_table
 from tests.odd_tables import odd_tables
+from trendrank.operators.joins import narrow_to_keys
 from trendrank.operators.messages import decode_messages, encode_messages
 from trendrank.sources import topics
 from trendrank.sources.inputs import read_table
@@ -134,3 +135,31 @@ def test_kafka_addresses(spark):
     }
     with pytest.raises(ValueError):
         topics.open_topic(spark, "kafka://one:9092")
+
+
+def test_several_kafka_partitions_are_refused_where_arrival_order_matters(spark):
+    records = spark.sql(
+        "VALUES (500L, 0, now(), binary('row')), (7L, 1, now(), binary('later marker')) "
+        "AS records(offset, partition, timestamp, value)"
+    )
+    assert len(topics.kafka_messages(records.where("partition = 0"), True).collect()) == 1
+    with pytest.raises(SparkRuntimeException, match="needs one partition"):
+        topics.kafka_messages(records, total_order=True).collect()
+
+
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.compact_after, table.always_merged_bytes = 3, 0
+    table.upsert(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for value, key in zip("abcdef", [0, 1, 0, 2, 1, 3]):
+        table.upsert(pairs(spark, **{value: key}))
+    assert contents(table.read().where("key < 4")) == {"c": 0, "e": 1, "d": 2, "f": 3}
+    assert contents(table.read(before=6).where("key < 3")) == {"c": 0, "e": 1, "d": 2}
+    assert table.read().count() == 5000
+    assert spark.read.parquet(str(tmp_path)).where("batch > 0").count() < 10
+
+
+def test_keys_too_many_to_broadcast_still_narrow_the_state(spark):
+    state, wanted = spark.range(20_000), spark.range(0, 20_000, 10)
+    kept = {row.id for row in narrow_to_keys(state, wanted, ["id"], wanted_rows=10**9).collect()}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 2100

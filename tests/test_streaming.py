@@ -24,6 +24,7 @@ from trendrank.sources.inputs import follow_folder
 from trendrank.sources.tables import KeyedTable
 from trendrank.streaming import (
     collector,
+    consumer,
     dedup,
     detail_cache,
     growth,
@@ -58,6 +59,11 @@ def compact_at_once(monkeypatch):
     monkeypatch.setattr(KeyedTable, "compact_after", 1)
 
 
+def published(job):
+    decoded = job.topic.read().selectExpr("seq", "get_json_object(payload, '$.bvid') AS bvid")
+    return [bvid for _, bvid in rows_of(decoded, "seq", "bvid")]
+
+
 def failing_after_writes(job_class):
     class Failing(job_class):
         def process(self, batch):
@@ -91,22 +97,17 @@ def test_a_failed_collector_publishes_no_video_twice(spark, run):
     with pytest.raises(StreamingQueryException):
         run(failing, listing(1, "A", "B"), categories=categories)
     job = run(collector.NewVideosJob, listing(2, "B", "C"), categories=categories)
-    sent = job.topic.read().selectExpr("seq", "get_json_object(payload, '$.bvid') AS bvid")
-    assert [bvid for _, bvid in rows_of(sent, "seq", "bvid")] == ["A", "B", "C"]
+    assert published(job) == ["A", "B", "C"]
 
 
 def test_a_poll_gets_its_marker_when_the_next_one_begins(spark, run):
-    def sent(job):
-        decoded = job.topic.read().selectExpr("seq", "get_json_object(payload, '$.bvid') AS bvid")
-        return [bvid for _, bvid in rows_of(decoded, "seq", "bvid")]
-
     categories = spark.createDataFrame(arrow_table("categories", CATEGORIES))
     first = [response(1, [{"bvid": "A"}, {"bvid": None}])]
-    assert sent(run(collector.CollectorJob, first, categories=categories)) == ["A"]
+    assert published(run(collector.CollectorJob, first, categories=categories)) == ["A"]
     later = {"round_id": 2, "poll_time": at(minutes=5), "fetched_at": at(minutes=5)}
     rest = [response(2, [{"bvid": "B"}]), response(3, [{"bvid": "A"}], **later)]
     job = run(collector.CollectorJob, rest, categories=categories)
-    assert sent(job) == ["A", "B", "__MARKER__-1", "A"]
+    assert published(job) == ["A", "B", "__MARKER__-1", "A"]
     assert rows_of(job.rejected.read(), "pos", "reasons") == [(1, ["bad_bvid"])]
 
 
@@ -150,13 +151,17 @@ def test_live_consumer_skips_older_rounds_and_resumes(run):
     expired = [snapshot(3, "A", 999, round_id=9, collect_time=at(days=-3))]
     third = [snapshot(4, "A", 140, round_id=3), snapshot(5, "B", 120, round_id=3)]
     for rows in (two_rounds, expired, third):
-        job = run(rankings.LiveConsumerJob, [message(row) for row in rows], **options)
+        job = run(consumer.LiveConsumerJob, [message(row) for row in rows], **options)
     assert rows_of(job.result(), "round_id", "rn", "bvid", "score") == [
         (2, 1, "A", 5.0),
         (3, 1, "B", 6.0),
         (3, 2, "A", 2.0),
     ]
-    assert [report.partition(" ")[0] for report in reports] == ["[轮次2]", "[轮次3]"]
+    assert [report.splitlines()[2:4] for report in reports] == [
+        ["[批次0] 处理 round_id=2 数据量=1", "[轮次2] 分类分数对比:"],
+        ["[批次1] 仅有 marker或无24小时内有效数据，跳过"],
+        ["[批次2] 处理 round_id=3 数据量=2", "[轮次3] 分类分数对比:"],
+    ]
 
 
 def test_a_round_is_published_once_when_its_marker_arrives(run):
@@ -240,3 +245,49 @@ def test_a_late_sighting_joins_two_sessions(run):
     assert rows_of(job.result(), "snapshots", "view_range") == [(3, 30)]
     job.finish()
     assert rows_of(job.result(), "snapshots", "view_range") == [(1, 0), (3, 30)]
+
+
+def test_a_poll_is_tallied_and_closed_at_its_last_category_even_if_nothing_is_new(spark, run):
+    reports = []
+    categories = spark.createDataFrame(arrow_table("categories", CATEGORIES))
+    options = {"categories": categories, "show": reports.append}
+    items = [{"bvid": "A", "play": 1}, {"bvid": "zero"}, {"play": 1}, "no object"]
+    job = run(collector.NewVideosJob, [response(1, items), response(2, items, rid=2)], **options)
+    assert published(job) == ["A", "__MARKER__-1"]
+    second = response(4, items, rid=2, round_id=2, poll_time=at(minutes=5))
+    job = run(collector.NewVideosJob, [response(3, items), second], **options)
+    assert published(job) == ["A", "__MARKER__-1", "__MARKER__-2"]
+    tallies = job.polls.read().drop("poll_time")
+    assert rows_of(tallies, *tallies.columns) == [
+        (1, "games", 2, 1, 1, 0, 2, 1, 2),
+        (1, "music", 4, 2, 2, 1, 4, 2, 2),
+        (2, "games", 2, 1, 1, 0, 4, 2, 4),
+    ]
+    assert reports == [
+        "round 1 closed: total_raw=2 sent=1\n  music: nonzero=2 zero=1\n  games: nonzero=2 zero=1",
+        "round 2 closed: total_raw=1 sent=0\n  games: nonzero=4 zero=2",
+    ]
+
+
+def test_a_marker_waits_with_the_items_of_its_poll(spark, run):
+    options = {"categories": spark.createDataFrame(arrow_table("categories", CATEGORIES))}
+    later = {"round_id": 2, "poll_time": at(minutes=5), "fetched_at": at(minutes=5)}
+    listings = [response(1, [{"bvid": "A"}], rid=2), response(2, [{"bvid": "A"}], **later)]
+    job = run(collector.EnrichingCollectorJob, listings, [], **options)
+    assert published(job) == []
+    answers = [
+        detail(1, "stat", "A", {"view": 7}),
+        detail(2, "view", "A", {"view": 9}, requested_at=at(minutes=5)),
+    ]
+    job = run(collector.EnrichingCollectorJob, [], answers, **options)
+    assert published(job) == ["A", "__MARKER__-1"]
+    job.finish()
+    assert published(job) == ["A", "__MARKER__-1", "A", "__MARKER__-2"]
+    assert rows_of(job.result(), "view_count", "repaired_by") == [(7, "stat"), (9, "view")]
+
+
+def test_waiting_items_are_written_once_while_their_stream_runs_ahead(run, tmp_path):
+    for second in range(3):
+        run(detail_cache.DetailCacheJob, [entry(second, {"bvid": "A"})], [])
+    files = (tmp_path / "out/_checkpoint/tables/waiting").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in files) == 3

@@ -59,6 +59,11 @@ def test_retention_removes_rows_once_and_reports_them(spark, tmp_path):
     grown = write_tables(tmp_path / "grown", video_snapshots=rows + more)
     kept = upkeep.expire_old_snapshots(spark, grown, scoring=scoring, output=str(output))
     assert rows_of(kept, "seq") == [(3,), (4,), (5,)]
+    newest = spark.read.parquet(str(output / "retention_runs/batch=2")).first()
+    assert newest.unneeded_folders == [f"{output}/snapshots/batch=1/collect_day=2024-03-03"]
+    stored = (output / "snapshots").rglob("*.parquet")
+    needed = (path for path in stored if str(path.parent) not in newest.unneeded_folders)
+    assert sum(pq.read_metadata(path).num_rows for path in needed) == 3
 
 
 def test_archive_adds_each_offset_once_and_keeps_malformed_payloads(spark, tmp_path):
@@ -83,3 +88,11 @@ def test_rerunning_one_profile_replaces_only_its_rows(spark, tmp_path):
         tables = write_tables(tmp_path / str(views), score_profiles=profiles, video_snapshots=rows)
         boards = rankings.profile_leaderboards(spark, tables, profile=chosen, output=str(tmp_path))
     assert rows_of(boards, "profile_name", "avg_score") == [("a/b", 99.0), ("a_b", 10.0)]
+
+
+def test_any_number_of_profiles_is_ranked(spark, tmp_path):
+    plain = {"decay_lambda": 0.0} | {f"{counter}_weight": 1.0 for counter in COUNTERS}
+    profiles = [plain | {"profile_name": f"p{n}", "view_weight": float(n)} for n in range(20)]
+    tables = write_tables(tmp_path, score_profiles=profiles, video_snapshots=[snapshot(1, "A", 10)])
+    boards = rankings.profile_leaderboards(spark, tables)
+    assert rows_of(boards, "avg_score") == [(10.0 * n,) for n in range(20)]

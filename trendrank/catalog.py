@@ -20,7 +20,7 @@ from trendrank.plans import (
     videos,
 )
 from trendrank.streaming import collector as live_collector
-from trendrank.streaming import dedup, detail_cache, growth, history, late_data, sessions
+from trendrank.streaming import consumer, dedup, detail_cache, growth, history, late_data, sessions
 from trendrank.streaming import rankings as live_rankings
 from trendrank.streaming.job import StreamJob
 
@@ -41,6 +41,7 @@ _MODULES = (
     estimates,
     live_collector,
     history,
+    consumer,
     live_rankings,
     growth,
     dedup,
@@ -62,8 +63,11 @@ JOBS: dict[str, Job] = {name: job for name, job in _EXPORTED.items() if not isin
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "stream_collect_snapshots": live_collector.CollectorJob,
     "stream_collect_new_videos": live_collector.NewVideosJob,
+    "stream_collector_tallies": live_collector.NewVideosJob,
+    "stream_collect_enriched_snapshots": live_collector.EnrichingCollectorJob,
     "stream_snapshot_history": history.HistoryJob,
-    "live_trending_consumer": live_rankings.LiveConsumerJob,
+    "live_trending_consumer": consumer.LiveConsumerJob,
+    "stream_trigger_notices": consumer.LiveConsumerJob,
     "stream_category_leaderboard": live_rankings.LeaderboardJob,
     "stream_top_videos": live_rankings.TopVideosJob,
     "resume_from_saved_counters": live_rankings.ResumedLeaderboardJob,

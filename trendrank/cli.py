@@ -23,7 +23,7 @@ _COMMON_OPTIONS = {
     "output": "folder of the tables that the job keeps; without it they are temporary.",
     "checkpoint": "folder of offsets and state; without it, _checkpoint in the output.",
     "topic": "folder or kafka://host:port/name to publish to.",
-    "loads": "number of consecutive parts in which the input is taken.",
+    "loads": "least number of consecutive parts in which the input is taken.",
 }
 
 
@@ -123,7 +123,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace, keywords: dict[str
     static = {name: read_table(spark, options.data, name) for name in names}
     job = options.target(spark, **keywords, **static)
     streams = [
-        open_topic(spark, address).follow()
+        open_topic(spark, address).follow(feed.needs_total_order)
         if feed.table == "topic_messages"
         else follow_folder(spark, address, TABLE_SCHEMAS[feed.table])
         for feed, address in zip(job.feeds, options.source)

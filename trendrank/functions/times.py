@@ -89,6 +89,12 @@ def parse_iso_time(text: Column) -> Column:
     return complete.try_cast("timestamp_ltz")
 
 
+def parse_site_time(text: Column) -> Column:
+    """Read an ISO date and time as the site's wall time, converting it if it names an offset."""
+    time = parse_iso_time(text)
+    return F.when(text.rlike(rf"{_ISO_ZONE}\z"), site_time(time)).otherwise(wall_time(time))
+
+
 def seconds_text(printed: Column) -> Column:
     """A time as Spark prints it, cut to whole seconds, like ``2024-03-02 08:00:00``."""
     return F.substring_index(printed, ".", 1)

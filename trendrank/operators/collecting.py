@@ -1,12 +1,13 @@
 """The collector's work, from landed responses to snapshots ready to publish."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.functions.item_fields import count_columns, sums_to_zero
-from trendrank.operators.details import repair_from_details
+from trendrank.operators.details import repair_from_details, successful_answers
 from trendrank.operators.items import apply_aliases, clean_items, is_valid, validate
 from trendrank.operators.listings import listed_items
 from trendrank.operators.messages import encode_messages, round_markers, with_offsets
@@ -40,7 +41,11 @@ def collect(
     details: DataFrame | None = None,
 ) -> Collected:
     """Run the collector over stored responses. Each body is parsed once for all four results."""
-    judged = materialize(judge_items(responses, categories, settings, details))
+    items = cleaned_items(responses, categories, settings)
+    if details is None:
+        judged = materialize(judge_items(items))
+    else:
+        judged = _judged_after_repairs(items, successful_answers(details, settings), settings)
     snapshots = as_snapshots(judged.where(is_publishable(settings)), "repaired_by")
     if settings.dedup:
         snapshots = materialize(first_per_key(snapshots, ["bvid"], ["response_id", "pos"]))
@@ -48,22 +53,27 @@ def collect(
     return Collected(snapshots, round_markers(responses), rejected_items(judged), tallies)
 
 
-def judge_items(
-    responses: DataFrame,
-    categories: DataFrame,
+def cleaned_items(responses: DataFrame, categories: DataFrame, settings: Collecting) -> DataFrame:
+    """Flatten and clean listings, stored or streamed."""
+    items = clean_items(listed_items(responses, categories, settings.item_limit), settings)
+    items = items.withColumns({"item": F.col("element"), "repaired_by": F.lit("none")})
+    return items.drop("element", "parsed")
+
+
+def repair_zero_items(
+    items: DataFrame,
+    answers: DataFrame,
     settings: Collecting,
-    details: DataFrame | None = None,
+    stat_scope: Sequence[str] = ("round_id", "bvid"),
 ) -> DataFrame:
-    """Flatten, clean, repair and validate listings. Invalid items keep their JSON as ``item``.
+    """Repair cleaned items whose counters sum to zero, each response having its own budget."""
+    tried = repair_from_details(items, answers, "response_id", ["pos"], settings, stat_scope)
+    source = F.when(sums_to_zero("counts"), "none").when(F.col("used_view"), "view")
+    return tried.withColumn("repaired_by", source.otherwise("stat")).select(*items.columns)
 
-    Zero items are repaired from the ``details`` responses if those are given. Without them, this
-    works on a stream too.
-    """
-    items = clean_items(listed_items(responses, categories, settings.item_limit), settings)
-    items = items.withColumns({"item": F.col("element"), "repaired_by": F.lit("none")})
-    items = items.drop("element", "parsed")
-    if details is not None:
-        items = _repaired(items, details, settings)
+
+def judge_items(items: DataFrame) -> DataFrame:
+    """Apply aliases to cleaned items and validate them. Invalid ones keep their JSON ``item``."""
     verdict = {
         "item": F.when(~is_valid(), F.to_json("item")),
         "repaired_by": F.when(F.col("used_alias"), "alias").otherwise(F.col("repaired_by")),
@@ -110,15 +120,15 @@ def outgoing_messages(snapshots: DataFrame, markers: DataFrame) -> DataFrame:
     return encode_messages(with_offsets(rows, order))
 
 
-def _repaired(items: DataFrame, details: DataFrame, settings: Collecting) -> DataFrame:
-    """Only zero items are shuffled, and only items that may yet be rejected keep their JSON."""
-    is_zero = sums_to_zero("counts")
-    at_risk = is_zero | (F.size("faults") > 0) | (F.array_min("counts") < 0)
-    stored = materialize(items.withColumn("item", F.when(at_risk, F.col("item"))))
-    tried = repair_from_details(stored.where(is_zero), details, "response_id", ["pos"], settings)
-    source = F.when(is_zero, "none").when(F.col("used_view"), "view").otherwise("stat")
-    repaired = tried.withColumn("repaired_by", source).select(*stored.columns)
-    return repaired.unionByName(stored.where(~is_zero))
+def _judged_after_repairs(items: DataFrame, answers: DataFrame, settings: Collecting) -> DataFrame:
+    """All items are judged and stored once. Only zero items are shuffled, and judged again."""
+    changed = ("counts", "alias_counts", "faults", "item", "repaired_by")
+    as_cleaned = F.when(sums_to_zero("counts"), F.struct(*changed))
+    stored = materialize(judge_items(items.withColumn("cleaned", as_cleaned)))
+    restored = {name: F.col("cleaned")[name] for name in changed}
+    zero_items = stored.where("cleaned IS NOT NULL").withColumns(restored).select(*items.columns)
+    repaired = materialize(judge_items(repair_zero_items(zero_items, answers, settings)))
+    return repaired.unionByName(stored.where("cleaned IS NULL").drop("cleaned"))
 
 
 def _tallies(judged: DataFrame, snapshots: DataFrame, settings: Collecting) -> DataFrame:

@@ -56,24 +56,38 @@ def with_cached_answer(
     return served.withColumn("answer", F.when(is_fresh, F.col("answer")))
 
 
+def is_looked_up(settings: Collecting) -> Column:
+    """Whether a detail response is of a kind that is switched on."""
+    switches = {"stat": settings.stat_lookup, "view": settings.view_lookup}
+    return F.col("kind").isin([kind for kind, on in switches.items() if on])
+
+
+def successful_answers(responses: DataFrame, settings: Collecting) -> DataFrame:
+    """The successful responses of the kinds that are switched on, parsed once."""
+    return materialize(parse_details(responses.where(is_looked_up(settings))).where("succeeded"))
+
+
 def repair_from_details(
     items: DataFrame,
-    responses: DataFrame,
+    answers: DataFrame,
     listing: str,
     order: Sequence[str],
     settings: Collecting,
+    stat_scope: Sequence[str] = ("round_id", "bvid"),
 ) -> DataFrame:
     """Overlay the ``counts`` of zero items with detail answers, within each listing's budget.
 
     An item tries its round's ``stat`` answer and then, if still zero, the cached ``view`` answer.
     Each answer used costs 1, even if it repairs nothing. Adds ``used_stat``, ``used_view`` and
-    ``budget_left``. ``items`` is read several times and should be a stored table.
+    ``budget_left``. ``items`` is read several times and should be a stored table. A ``stat``
+    answer serves the items that agree with it in ``stat_scope``, which may include ``fetched_at``.
 
     Spending looks sequential but is a running sum: until the budget runs out, every item spends
     what it would spend without one, and afterwards nothing.
     """
     needs_repair = sums_to_zero("counts") & F.isnotnull("bvid")
-    offered = _with_offers(items.where(needs_repair), responses, [listing, *order], settings)
+    zero_items, item_id = items.where(needs_repair), [listing, *order]
+    offered = _with_offers(zero_items, answers, item_id, stat_scope, settings.cache_lifetime)
     wants = {
         "wants_stat": F.isnotnull("stat_offer"),
         "wants_view": F.isnotnull("view_offer") & sums_to_zero(_overlaid("stat_offer")),
@@ -99,31 +113,24 @@ def repair_from_details(
 
 
 def _with_offers(
-    items: DataFrame, responses: DataFrame, item_id: Sequence[str], settings: Collecting
+    items: DataFrame,
+    answers: DataFrame,
+    item_id: Sequence[str],
+    stat_scope: Sequence[str],
+    lifetime: timedelta,
 ) -> DataFrame:
     """Add the counters of the two answers that each item could use, null where there is none."""
-    switches = {"stat": settings.stat_lookup, "view": settings.view_lookup}
-    wanted = responses.where(F.col("kind").isin([kind for kind, on in switches.items() if on]))
-    answers = materialize(parse_details(wanted).where("succeeded"))
-
-    # Within a round the highest request id wins, whenever it was made, so times play no part.
-    of_round = answers.where("kind = 'stat' AND has_counters")
-    with_stat = as_of_join(
-        items,
-        of_round.withColumn("stat", F.struct("request_id", "counts")),
-        ["round_id", "bvid"],
-        row_time=F.lit(0),
-        fact_time=F.lit(0),
-        row_id=item_id,
-        fact="stat",
+    # Written out, so that Spark can broadcast it if it is small and else split the busiest video.
+    stat_offers = materialize(
+        answers.where("kind = 'stat' AND has_counters")
+        .withColumn("fetched_at", F.col("requested_at"))
+        .groupBy(*stat_scope)
+        .agg(F.max_by("counts", "request_id").alias("stat_offer"))
     )
-    cached = answers.where("kind = 'view'")
-    with_both = with_cached_answer(materialize(with_stat), cached, item_id, settings.cache_lifetime)
-    offers = {
-        "stat_offer": F.col("stat.counts"),
-        "view_offer": F.when(F.col("answer.has_counters"), F.col("answer.counts")),
-    }
-    return with_both.withColumns(offers).drop("stat", "answer")
+    served = with_cached_answer(items, answers.where("kind = 'view'"), item_id, lifetime)
+    view_offer = F.when(F.col("answer.has_counters"), F.col("answer.counts"))
+    offered = served.withColumn("view_offer", view_offer).drop("answer")
+    return offered.join(stat_offers, list(stat_scope), "left")
 
 
 def _overlaid(offer: str, only_if: str | None = None) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendrank.functions.times import micros_text, site_time
+
 # The report's line formats. The headings read "[round N] category scores" and
 # "[round N] top videos of each category".
 LEADERBOARD_HEADING = "[轮次%d] 分类分数对比:"
@@ -12,9 +14,42 @@ CATEGORY_HEADING = "  分类: %s"
 VIDEO_LINE = "    #%d bvid=%s title=%s score=%.4f"
 TITLE_WIDTH = 40
 
+# The notices of a trigger. They read "[batch N]", "range", "only markers or no valid data within
+# 24 hours, skipped", "no round_id, skipped" and "processing round_id=R, rows=N".
+NOTICE = "[批次%d] %s"
+SIZE_NOTICE = "batch_df.count=%d"
+RANGE_NOTICE = "collect_time_ts范围: min=%s max=%s"
+NO_DATA_NOTICE = "仅有 marker或无24小时内有效数据，跳过"
+NO_ROUND_NOTICE = "无 round_id，跳过"
+ROUND_NOTICE = "处理 round_id=%d 数据量=%d"
+NO_TIME = "None"
+
+
+def trigger_notices(profiles: DataFrame) -> DataFrame:
+    """Three lines for each row of ``profile_triggers`` that has been given a ``batch_no``."""
+
+    def printed(time: str) -> Column:
+        return F.coalesce(micros_text(site_time(time).cast("string")), F.lit(NO_TIME))
+
+    lines = F.array(
+        F.format_string(SIZE_NOTICE, "messages"),
+        F.format_string(RANGE_NOTICE, printed("min_collect_time"), printed("max_collect_time")),
+        F.when(F.col("usable") == 0, NO_DATA_NOTICE)
+        .when(F.isnull("max_round"), NO_ROUND_NOTICE)
+        .otherwise(F.format_string(ROUND_NOTICE, "max_round", "round_messages")),
+    )
+    return profiles.select("trigger_time", "batch_no", F.posexplode(lines)).select(
+        "trigger_time",
+        (F.col("pos") + 1).alias("line_no"),
+        "batch_no",
+        F.format_string(NOTICE, "batch_no", "col").alias("notice"),
+    )
+
 
-def report_lines(board: DataFrame, videos: DataFrame, top_n: int) -> DataFrame:
-    """Each round's ``report_line`` rows, numbered by ``line_no``: categories, then top videos."""
+def report_lines(
+    board: DataFrame, videos: DataFrame, top_n: int, scope: str = "round_id"
+) -> DataFrame:
+    """Each scope's ``report_line`` rows, numbered by ``line_no``: categories, then top videos."""
     category, nothing = F.col("category"), F.lit("")
     place, rn = F.col("place"), F.col("rn")
     standing = (place, category, F.round("avg_score", 4), "sum_delta", "cnt")
@@ -28,11 +63,11 @@ def report_lines(board: DataFrame, videos: DataFrame, top_n: int) -> DataFrame:
         F.when(rn == 1, _line(3, category, F.lit(0), CATEGORY_HEADING, category)),
         _line(3, category, rn, VIDEO_LINE, rn, "bvid", title, F.round("score", 4)),
     )
-    lines = board.select("round_id", F.inline(F.array_compact(board_lines))).unionByName(
-        videos.select("round_id", F.inline(F.array_compact(video_lines)))
+    lines = board.select(scope, F.inline(F.array_compact(board_lines))).unionByName(
+        videos.select(scope, F.inline(F.array_compact(video_lines)))
     )
-    in_order = Window.partitionBy("round_id").orderBy("section", "group", "position")
-    return lines.select("round_id", F.row_number().over(in_order).alias("line_no"), "report_line")
+    in_order = Window.partitionBy(scope).orderBy("section", "group", "position")
+    return lines.select(scope, F.row_number().over(in_order).alias("line_no"), "report_line")
 
 
 def _line(

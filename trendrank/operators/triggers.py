@@ -1,5 +1,7 @@
 """The live consumer's view of time: triggers, each of which scores only its newest round."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,30 @@ from trendrank.functions.times import period_end
 from trendrank.settings import TRIGGER_INTERVAL
 
 
-def trigger_time() -> Column:
+def trigger_time(interval: timedelta = TRIGGER_INTERVAL) -> Column:
     """When the trigger that picks up a message fires: the end of its ``arrived_at`` interval."""
-    return period_end("arrived_at", TRIGGER_INTERVAL)
+    return period_end("arrived_at", interval)
 
 
 def newest_rounds(rows: DataFrame) -> DataFrame:
     """One row per ``trigger_time`` with its ``newest_round``."""
     return rows.groupBy("trigger_time").agg(F.max("round_id").alias("newest_round"))
+
+
+def profile_triggers(messages: DataFrame, usable: Column) -> DataFrame:
+    """Each trigger's size and time range, and the newest round among its ``usable`` messages."""
+    usable_round = F.when(usable, F.col("round_id")).alias("usable_round")
+    by_round = messages.groupBy("trigger_time", usable_round).agg(
+        F.count("*").alias("messages"),
+        F.min("collect_time").alias("earliest"),
+        F.max("collect_time").alias("latest"),
+        F.count_if(usable).alias("usable"),
+    )
+    return by_round.groupBy("trigger_time").agg(
+        F.sum("messages").alias("messages"),
+        F.min("earliest").alias("min_collect_time"),
+        F.max("latest").alias("max_collect_time"),
+        F.sum("usable").alias("usable"),
+        F.max("usable_round").alias("max_round"),
+        F.coalesce(F.max_by("usable", "usable_round"), F.lit(0)).alias("round_messages"),
+    )

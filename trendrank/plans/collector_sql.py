@@ -42,8 +42,8 @@ SELECT response_id, pos, round_id, fetched_at, category, bvid,
 FROM items"""
 
 
-def published(marker_per: str) -> str:
-    """The valid items, and one marker for each group of responses."""
+def published(closings: str) -> str:
+    """The valid items, and a marker for each ``round_id`` and ``closed_at`` of ``closings``."""
     return f"""
     WITH {VALID_ITEMS}
     SELECT round_id, response_id, pos, bvid, title, pubdate, category, duration, {COUNTS},
@@ -53,21 +53,26 @@ def published(marker_per: str) -> str:
     SELECT round_id, NULL, NULL, '__MARKER__-' || round_id, 'ROUND_END ' || round_id,
         make_timestamp(closed), '__MARKER__', 0, {each("0")}, 0, make_timestamptz(closed),
         'ROUND_END'
-    FROM (
-        SELECT round_id, {period_start("max(fetched_at)", "1000000")} AS closed
-        FROM listing_responses GROUP BY {marker_per})"""
+    FROM (SELECT round_id, {period_start("closed_at", "1000000")} AS closed FROM ({closings}))"""
+
 
+def repaired_snapshots(stat_scope: str) -> str:
+    """The items that are valid and non-zero after all repairs."""
+    return f"""
+    WITH RECURSIVE {_COUNTED}, {ANSWERS}, {enriched("response_id", "pos", stat_scope)},
+    aliased AS MATERIALIZED ({aliased("enriched")})
+    SELECT response_id, pos, round_id, bvid, title, pubdate, category, duration, {COUNTS},
+        fetched_at AS collect_time,
+        CASE WHEN repaired THEN 'alias' WHEN used_view THEN 'view' WHEN used_stat THEN 'stat'
+            ELSE 'none' END AS repaired_by
+    FROM ({validated("aliased")}) WHERE reasons = [] AND NOT {IS_ZERO}"""
 
-COLLECT_SNAPSHOTS = published(marker_per="round_id")
 
-COLLECT_ENRICHED_SNAPSHOTS = f"""
-WITH RECURSIVE {_COUNTED}, {ANSWERS}, {enriched("response_id", "pos")},
-aliased AS MATERIALIZED ({aliased("enriched")})
-SELECT response_id, pos, round_id, bvid, title, pubdate, category, duration, {COUNTS},
-    fetched_at AS collect_time,
-    CASE WHEN repaired THEN 'alias' WHEN used_view THEN 'view' WHEN used_stat THEN 'stat'
-        ELSE 'none' END AS repaired_by
-FROM ({validated("aliased")}) WHERE reasons = [] AND NOT {IS_ZERO}"""
+COLLECT_SNAPSHOTS = published(
+    "SELECT round_id, max(fetched_at) AS closed_at FROM listing_responses GROUP BY round_id"
+)
+
+COLLECT_ENRICHED_SNAPSHOTS = repaired_snapshots("round_id, bvid")
 
 RESPONSES_TO_LEADERBOARD = f"""
 WITH {VALID_ITEMS},

@@ -7,7 +7,12 @@ from trendrank.functions.item_fields import count_columns
 from trendrank.functions.loose_json import as_string
 from trendrank.functions.times import micros, micros_between
 from trendrank.operators.cache_replay import stored_answers
-from trendrank.operators.details import parse_details, repair_from_details, with_cached_answer
+from trendrank.operators.details import (
+    parse_details,
+    repair_from_details,
+    successful_answers,
+    with_cached_answer,
+)
 from trendrank.operators.items import identified_entries, with_counts
 from trendrank.operators.ordered import with_running
 from trendrank.plans.common import parsed_entries
@@ -50,9 +55,9 @@ def enrichment_budget(
     entries = with_counts(parsed_entries(spark, data_dir), collecting).select(
         "entry_id", "listing_id", "pos", "round_id", "fetched_at", bvid, "counts"
     )
-    details = read_table(spark, data_dir, "detail_responses")
+    answers = successful_answers(read_table(spark, data_dir, "detail_responses"), collecting)
     repaired = repair_from_details(
-        materialize(entries), details, "listing_id", ["pos", "entry_id"], collecting
+        materialize(entries), answers, "listing_id", ["pos", "entry_id"], collecting
     )
     spending = ["used_stat", "used_view", "budget_left"]
     return repaired.select("entry_id", "listing_id", *spending, *count_columns("counts"))

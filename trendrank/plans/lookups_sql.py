@@ -33,17 +33,18 @@ def served(source: str, item_id: str) -> str:
         PARTITION BY {item_id} ORDER BY a.requested_at DESC, a.request_id DESC) = 1"""
 
 
-def enriched(listing: str, order: str) -> str:
+def enriched(listing: str, order: str, stat_scope: str = "round_id, bvid") -> str:
     """Common table expressions that end in ``enriched``: ``counted`` after the detail repairs."""
     return f"""
     stat_answers AS (
-        SELECT round_id, bvid, arg_max(offer, request_id) AS stat_offer FROM answers
+        SELECT {stat_scope}, arg_max(offer, request_id) AS stat_offer
+        FROM (SELECT *, requested_at AS fetched_at FROM answers)
         WHERE succeeded AND has_counters AND kind = 'stat' GROUP BY ALL),
     queue AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY {listing} ORDER BY {order}) AS turn,
             [{COUNTS}] AS listed
         FROM ({served("counted", f"{listing}, {order}")})
-        LEFT JOIN stat_answers USING (round_id, bvid)),
+        LEFT JOIN stat_answers USING ({stat_scope})),
     spending AS (
         SELECT DISTINCT {listing}, 0::BIGINT AS turn, false AS used_stat, false AS used_view,
             20 AS budget_left, NULL::BIGINT[] AS counts

@@ -7,7 +7,7 @@ from trendrank.functions.scoring import is_retained, score
 from trendrank.operators.growth import is_data, is_usable, with_deltas
 from trendrank.operators.messages import decode_messages, encode_messages
 from trendrank.operators.ranking import leaderboard, top_videos
-from trendrank.operators.triggers import newest_rounds, trigger_time
+from trendrank.operators.triggers import newest_rounds, profile_triggers, trigger_time
 from trendrank.schemas import COUNT_COLUMNS
 from trendrank.settings import Scoring
 from trendrank.sources.inputs import read_table
@@ -79,7 +79,7 @@ def replay_consumer_triggers(
     candidates = materialize(current.select("trigger_time", *_RANKED_COLUMNS))
     newest = materialize(newest_rounds(candidates))
     kept = candidates.join(newest, "trigger_time").where("round_id = newest_round")
-    deltas = with_deltas(kept, order=["trigger_time", "seq"])
+    deltas = with_deltas(kept, order=["trigger_time", "seq"], census=candidates)
     scored = deltas.withColumn("score", score(scoring, "trigger_time"))
     scope = ["trigger_time", "round_id"]
     board = _save_rankings(scored, scope, scoring, output or scratch_folder(spark))
@@ -92,24 +92,7 @@ def trigger_profile(
 ) -> DataFrame:
     """Describe each trigger: its size, its time range, its newest round and that round's size."""
     usable = is_data() & is_retained(scoring, "trigger_time")
-    by_round = (
-        _with_triggers(spark, data_dir)
-        .groupBy("trigger_time", F.when(usable, F.col("round_id")).alias("usable_round"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("collect_time").alias("earliest"),
-            F.max("collect_time").alias("latest"),
-            F.count_if(usable).alias("usable"),
-        )
-    )
-    return by_round.groupBy("trigger_time").agg(
-        F.sum("messages").alias("messages"),
-        F.min("earliest").alias("min_collect_time"),
-        F.max("latest").alias("max_collect_time"),
-        F.sum("usable").alias("usable"),
-        F.max("usable_round").alias("max_round"),
-        F.coalesce(F.max_by("usable", "usable_round"), F.lit(0)).alias("round_messages"),
-    )
+    return profile_triggers(_with_triggers(spark, data_dir), usable)
 
 
 def rank_messages(messages: DataFrame, scoring: Scoring, output: str) -> DataFrame:

@@ -16,8 +16,8 @@ from trendrank.plans.common_sql import (
 )
 from trendrank.schemas import MESSAGE_SCHEMA, column_of
 
-_ISO_TIME = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:[0-5]\d([.]\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+ISO_TIME = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:[0-5]\d([.]\d+)?"
+ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
 def _field(name: str, kind: str) -> str:
@@ -26,8 +26,8 @@ def _field(name: str, kind: str) -> str:
         return f"CASE WHEN json_type(j, '$.{name}') LIKE '%INT' THEN TRY_CAST({text} AS BIGINT) END"
     if name == "collect_time":
         return f"""TRY_CAST(CASE
-            WHEN regexp_full_match({text}, '{_ISO_TIME}') THEN {text} || 'Z'
-            WHEN regexp_full_match({text}, '{_ISO_TIME}{_ISO_ZONE}') THEN {text}
+            WHEN regexp_full_match({text}, '{ISO_TIME}') THEN {text} || 'Z'
+            WHEN regexp_full_match({text}, '{ISO_TIME}{ISO_ZONE}') THEN {text}
             END AS TIMESTAMPTZ)"""
     return text
 

@@ -12,7 +12,7 @@ from trendrank.plans.common import usable_snapshots
 from trendrank.schemas import COUNT_COLUMNS, COUNTS_DDL, TABLE_SCHEMAS
 from trendrank.settings import Scoring
 from trendrank.sources.inputs import literal_table, read_table
-from trendrank.sources.loads import rows_beyond, split_into_loads
+from trendrank.sources.loads import is_beyond, split_into_loads
 from trendrank.sources.scratch import scratch_folder
 from trendrank.sources.tables import AppendTable, KeyedTable, PartitionedTable
 
@@ -21,7 +21,7 @@ __all__ = ["upsert_saved_counters", "compact_round_snapshots", "expire_old_snaps
 log = logging.getLogger(__name__)
 
 _NO_DAY = "none"
-_RUN = "rows_removed bigint, seq bigint"
+_RUN = "rows_removed bigint, seq bigint, unneeded_folders array<string>"
 
 
 def upsert_saved_counters(
@@ -99,7 +99,8 @@ def expire_old_snapshots(
     """Add new snapshots to the table ``snapshots`` and remove those beyond the retention.
 
     The input is left as it is. Each run adds its cutoff, the number of rows it removed and the
-    last ``seq`` it took in to ``retention_runs``.
+    last ``seq`` it took in to ``retention_runs``. A run deletes only files that it wrote itself.
+    It lists the ``unneeded_folders`` of earlier runs there too, for the storage's owner to delete.
     """
     output = output or scratch_folder(spark)
     schema = f"{TABLE_SCHEMAS['video_snapshots']}, collect_day string"
@@ -112,14 +113,14 @@ def expire_old_snapshots(
     cutoff, day = one_row.select(F.unix_micros(oldest_kept), _day_of(oldest_kept)).first()
     removed = _remove_before(table, instant(cutoff), day)
     log.info("retention removed %d rows from %s", removed, table.folder.path)
-    report = literal_table(spark, [(removed, last_seq)], _RUN)
+    report = literal_table(spark, [(removed, last_seq, table.purge())], _RUN)
     runs.append(report.withColumn("cutoff", instant(cutoff)))
     return table.read().select("seq", "bvid", "round_id", "category", "collect_time")
 
 
 def _take_in(table: PartitionedTable, snapshots: DataFrame, runs: DataFrame) -> int | None:
     """Add the snapshots that follow those of the finished ``runs``; return their last ``seq``."""
-    new = rows_beyond(snapshots, runs, "seq").withColumn("collect_day", _day_of("collect_time"))
+    new = snapshots.where(is_beyond(runs, "seq")).withColumn("collect_day", _day_of("collect_time"))
     first, last, days = new.agg(F.min("seq"), F.max("seq"), F.collect_set("collect_day")).first()
     if days:
         # What a run that stopped half-way has added is replaced, not doubled.
@@ -134,8 +135,6 @@ def _remove_before(table: PartitionedTable, cutoff: Column, cutoff_day: str) ->
     losses = dict(table.read(due).where(~is_kept).groupBy("collect_day").count().collect())
     if losses:
         table.replace_partitions(table.read(losses).where(is_kept), emptied=losses)
-    for folder in table.purge():
-        log.info("%s is no longer part of the table and can be deleted", folder)
     return sum(losses.values())
 
 

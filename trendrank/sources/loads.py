@@ -24,10 +24,16 @@ def split_into_loads(rows: DataFrame, column: str, loads: int) -> list[DataFrame
     return [part for nth, part in enumerate(parts) if nth in ends or not part.isEmpty()]
 
 
-def rows_beyond(rows: DataFrame, taken: DataFrame, column: str) -> DataFrame:
-    """The rows that come after all of ``taken`` in the order of ``column``."""
+def is_beyond(taken: DataFrame, column: str) -> Column:
+    """Whether a row comes after all of ``taken`` in the order of ``column``."""
     _, last = _range_of(taken, column)
-    return rows if last is None else rows.where(F.col(column) > _bound(rows, column, last))
+    return F.lit(True) if last is None else F.col(column) > _bound(taken, column, last)
+
+
+def is_before_last(taken: DataFrame, column: str) -> Column:
+    """Whether a row comes before any of ``taken`` in the order of ``column``."""
+    _, last = _range_of(taken, column)
+    return F.lit(False) if last is None else F.col(column) < _bound(taken, column, last)
 
 
 def _range_of(rows: DataFrame, column: str) -> tuple[int | None, int | None]:

@@ -1,6 +1,8 @@
 """The topic between collector and consumer: a Kafka topic or a folder.
 
-Both give messages as ``seq`` (arrival order), ``arrived_at`` and the UTF-8 JSON ``payload``.
+Both give messages as ``seq``, ``arrived_at`` and the UTF-8 JSON ``payload``. ``seq`` is arrival
+order, but on a Kafka topic with several partitions only among the messages of one video. A reader
+that compares it across videos asks for ``total_order``.
 """
 
 import uuid
@@ -39,8 +41,8 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._table.read().drop("message_key")
 
-    def follow(self) -> DataFrame:
-        """Stream the messages, from the earliest."""
+    def follow(self, total_order: bool = False) -> DataFrame:
+        """Stream the messages, from the earliest. Their order is always total."""
         return follow_folder(self.spark, self.path, TABLE_SCHEMAS["topic_messages"])
 
     def _next_offset(self) -> int:
@@ -75,9 +77,10 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return kafka_messages(self.spark.read.load(format="kafka", **self.read_options))
 
-    def follow(self) -> DataFrame:
+    def follow(self, total_order: bool = False) -> DataFrame:
         """Stream the messages, from the earliest offset."""
-        return kafka_messages(self.spark.readStream.load(format="kafka", **self.read_options))
+        records = self.spark.readStream.load(format="kafka", **self.read_options)
+        return kafka_messages(records, total_order)
 
 
 Topic = FolderTopic | KafkaTopic
@@ -105,10 +108,17 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     return in_order.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka's records as messages. ``seq`` is unique and rises within each partition."""
+def kafka_messages(records: DataFrame, total_order: bool = False) -> DataFrame:
+    """Kafka's records as messages. ``seq`` is unique and rises within each partition.
+
+    With ``total_order``, a record of a second partition fails the query before it is written.
+    """
+    partition = F.col("partition")
+    if total_order:
+        refusal = F.raise_error("this job needs arrival order, so the topic needs one partition")
+        partition = F.when(partition == 0, partition).otherwise(refusal)
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.col("offset") * MAX_KAFKA_PARTITIONS + partition).alias("seq"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )

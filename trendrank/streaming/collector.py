@@ -1,41 +1,61 @@
 """The collector running continuously on responses as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendrank.functions.item_fields import sums_to_zero
 from trendrank.operators.collecting import (
     as_snapshots,
+    cleaned_items,
     is_publishable,
     judge_items,
-    outgoing_messages,
     rejected_items,
+    repair_zero_items,
 )
-from trendrank.operators.items import is_valid
+from trendrank.operators.details import is_looked_up, parse_details
 from trendrank.operators.messages import encode_messages, round_markers, with_offsets
 from trendrank.schemas import COUNTS_DDL
-from trendrank.settings import NON_ZERO_ONLY, Collecting
+from trendrank.settings import NON_ZERO_ONLY, WITH_LOOKUPS, Collecting
 from trendrank.sources.inputs import read_table
-from trendrank.sources.tables import AppendTable, ReplacedTable
+from trendrank.sources.tables import AppendTable
 from trendrank.sources.topics import open_topic
 from trendrank.streaming.dedup import first_sightings
-from trendrank.streaming.job import DEFAULT_LOADS, Batch, Feed, HoldingJob, StreamJob
+from trendrank.streaming.job import DEFAULT_LOADS, Batch, Feed, StreamJob, cached
+from trendrank.streaming.polls import POLL, TURN_TYPE, Polls
+from trendrank.streaming.waiting import ANSWER_DDL, TwoStreamJob, WaitingRows
 
-__all__ = ["CollectorJob", "NewVideosJob", "stream_collect_snapshots", "stream_collect_new_videos"]
+__all__ = [
+    "CollectorJob",
+    "NewVideosJob",
+    "EnrichingCollectorJob",
+    "stream_collect_snapshots",
+    "stream_collect_new_videos",
+    "stream_collector_tallies",
+    "stream_collect_enriched_snapshots",
+]
 
 _VIDEO = (
     "bvid string, title string, pubdate timestamp_ntz, category string, duration bigint, "
     f"{COUNTS_DDL}, collect_time timestamp"
 )
 _ORIGIN = "round_id bigint, response_id bigint, pos int"
+_RESPONSE = ("response_id", *POLL, "fetched_at", "rid")
+_VERDICT = ("item", "reasons", "readable", "is_zero")
 
 
-class CollectorJob(HoldingJob):
-    """Publish every valid item at once, and a marker for each poll when a later poll has begun.
+class CollectorJob(StreamJob):
+    """Publish every valid item at once, and a marker as soon as a poll has reached its end.
 
-    What is published is also appended to ``snapshots``, and invalid items to ``rejected_items``.
+    A poll ends with its last category, or when a later poll follows it; its tallies are then
+    printed. What is published is also appended to ``snapshots``, and invalid items to
+    ``rejected_items``. With ``dedup``, the seen ids live in Spark's state store.
     """
 
-    feeds = (Feed("listing_responses", "poll_time"),)
+    feeds = (Feed("listing_responses", "response_id"),)
+    output_mode = "update"
 
     def __init__(
         self,
@@ -46,54 +66,78 @@ class CollectorJob(HoldingJob):
         categories: DataFrame,
         collecting: Collecting = Collecting(),
         topic: str | None = None,
+        show: Callable[[str], None] = print,
     ) -> None:
         super().__init__(spark, output, checkpoint)
-        _refuse_lookups(collecting)
-        if collecting.dedup:
-            raise ValueError("stream_collect_new_videos is the collector that de-duplicates")
-        self.categories, self.collecting = categories, collecting
+        self.categories, self.collecting, self.show = categories, collecting, show
         self.topic = open_topic(spark, topic or f"{self.output}/topic")
-        schema = f"{_VIDEO}, {_ORIGIN}, marker string"
+        schema = f"{_VIDEO}, {_ORIGIN}, marker string, repaired_by string"
         self.snapshots = AppendTable(spark, f"{self.output}/snapshots", schema)
         schema = f"{_ORIGIN}, category string, item string, reasons array<string>"
         self.rejected = AppendTable(spark, f"{self.output}/rejected_items", schema)
-        schema = (
-            f"{_VIDEO}, {_ORIGIN}, engagement bigint, marker string, item string, "
-            "reasons array<string>, poll_time timestamp, fetched_at timestamp"
-        )
-        self.held = ReplacedTable(spark, f"{self.state}/open_poll", schema)
+        self.polls = Polls(spark, self.output, self.state, categories)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        """One row per item to publish or reject, and one with the ``poll_time`` per response."""
-        judged = judge_items(responses, self.categories, self.collecting)
-        items = judged.where(is_publishable(self.collecting) | ~is_valid())
-        polls = responses.select("round_id", "poll_time", "fetched_at")
-        return as_snapshots(items, "item", "reasons").unionByName(polls, allowMissingColumns=True)
-
-    def settle(self, rows: DataFrame, number: int, is_last: bool) -> None:
-        polls, polled = rows.where("poll_time IS NOT NULL"), F.unix_micros("poll_time")
-        is_open = F.lit(not is_last) & (polled == polls.agg(F.max(polled)).first()[0])
-        markers = round_markers(polls.where(~is_open), "poll_time")
-        items = rows.where("poll_time IS NULL")
-        snapshots = items.where(is_valid())
-        self.snapshots.append(snapshots.unionByName(markers, allowMissingColumns=True), number)
-        self.rejected.append(rejected_items(items), number)
-        self.topic.publish(outgoing_messages(snapshots, markers), self.token(number))
-        self.held.replace(polls.where(is_open), number)
+        """The judged items, and one row with the ``poll_time`` for each response."""
+        if self.collecting.stat_lookup or self.collecting.view_lookup:
+            raise ValueError("only stream_collect_enriched_snapshots looks up details")
+        judged = judge_items(cleaned_items(responses, self.categories, self.collecting))
+        items = self._outcomes(judged)
+        if self.collecting.dedup:
+            new = first_sightings(items.where("sent").drop(*_VERDICT), ["response_id", "pos"])
+            counted = items.select("round_id", "response_id", "pos", "category", *_VERDICT)
+            items = new.unionByName(counted, allowMissingColumns=True)
+        return items.unionByName(responses.select(*_RESPONSE), allowMissingColumns=True)
+
+    def process(self, batch: Batch) -> None:
+        is_item = F.isnull("poll_time")
+        self._publish(batch.rows.where(~is_item), batch.rows.where(is_item), batch.number)
 
     def result(self) -> DataFrame:
-        return self.snapshots.read()
+        return self.snapshots.read().drop("repaired_by")
 
+    def _turn(self, fetched_at: str) -> Column:
+        """A number that rises in the order in which responses are read."""
+        return F.col("response_id").cast(TURN_TYPE)
 
-class NewVideosJob(StreamJob):
+    def _outcomes(self, judged: DataFrame) -> DataFrame:
+        snapshots = as_snapshots(judged, "repaired_by", *_VERDICT)
+        return snapshots.withColumn("sent", is_publishable(self.collecting))
+
+    def _publish(
+        self, responses: DataFrame, items: DataFrame, number: int, input_ends: bool = False
+    ) -> None:
+        responses = responses.select(*_RESPONSE, self._turn("fetched_at").alias("turn"))
+        flags = {
+            "nonzero_items": F.expr("readable AND NOT is_zero"),
+            "zero_items": F.expr("readable AND is_zero"),
+            "total_raw": is_publishable(self.collecting),
+        }
+        self.polls.count(responses, items.withColumns(flags), number)
+        closed = self.polls.close(responses, number, input_ends)
+
+        # A marker follows the items of its poll's own last response, and precedes a later poll's.
+        step = F.when(F.col("is_own"), 1).when(~F.col("is_own"), -1).otherwise(0)
+        markers = round_markers(closed, "poll_time", "turn", "is_own")
+        outgoing = (
+            items.where("sent")
+            .withColumn("turn", self._turn("collect_time"))
+            .unionByName(markers, allowMissingColumns=True)
+            .withColumns({"step": step, "arrived_at": F.coalesce("closed_at", "collect_time")})
+        )
+        self.snapshots.append(outgoing, number)
+        self.rejected.append(rejected_items(items.where("reasons IS NOT NULL")), number)
+        messages = encode_messages(with_offsets(outgoing, ["turn", "step", "pos", *POLL]))
+        self.topic.publish(messages, self.token(number))
+        self.polls.report(closed, self.show)
+
+
+class NewVideosJob(CollectorJob):
     """Collect continuously, publishing a video only the first time it is validly listed.
 
-    The published snapshots are also appended to ``new_videos``.
+    Polls are tallied and get their markers even if they bring nothing new.
     """
 
-    feeds = (Feed("listing_responses", "response_id"),)
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -103,26 +147,71 @@ class NewVideosJob(StreamJob):
         categories: DataFrame,
         collecting: Collecting = NON_ZERO_ONLY,
         topic: str | None = None,
+        show: Callable[[str], None] = print,
     ) -> None:
-        super().__init__(spark, output, checkpoint)
-        _refuse_lookups(collecting)
-        self.categories, self.collecting = categories, collecting
-        self.topic = open_topic(spark, topic or f"{self.output}/topic")
-        self.videos = AppendTable(spark, f"{self.output}/new_videos", f"{_VIDEO}, {_ORIGIN}")
+        options = {"collecting": replace(collecting, dedup=True), "topic": topic, "show": show}
+        super().__init__(spark, output, checkpoint, categories=categories, **options)
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        judged = judge_items(responses, self.categories, self.collecting)
-        snapshots = as_snapshots(judged.where(is_publishable(self.collecting)))
-        return first_sightings(snapshots, ["response_id", "pos"])
+    def result(self) -> DataFrame:
+        return super().result().where("marker IS NULL").drop("marker")
 
-    def process(self, batch: Batch) -> None:
-        numbered = with_offsets(batch.rows, ["response_id", "pos"])
-        messages = encode_messages(numbered.withColumn("arrived_at", F.col("collect_time")))
-        self.topic.publish(messages, self.token(batch.number))
-        self.videos.append(batch.rows, batch.number)
+
+class EnrichingCollectorJob(TwoStreamJob, CollectorJob):
+    """Collect continuously, repairing zero items from a second stream of detail answers.
+
+    A whole response waits until the answers have passed its time, so a marker is never ahead of
+    its poll's items. A ``stat`` answer serves only the listing that it was requested for.
+    """
+
+    feeds = (Feed("listing_responses", "fetched_at"), Feed("detail_responses", "requested_at"))
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        checkpoint: str | None = None,
+        *,
+        categories: DataFrame,
+        collecting: Collecting = WITH_LOOKUPS,
+        topic: str | None = None,
+        show: Callable[[str], None] = print,
+    ) -> None:
+        if collecting.dedup:
+            raise ValueError("stream_collect_new_videos is the collector that de-duplicates")
+        options = {"collecting": collecting, "topic": topic, "show": show}
+        super().__init__(spark, output, checkpoint, categories=categories, **options)
+        schema = (
+            f"{ANSWER_DDL}, kind string, {_ORIGIN}, poll_time timestamp, fetched_at timestamp, "
+            "rid bigint, category string, title string, pubdate timestamp_ntz, duration bigint, "
+            "alias_counts array<bigint>, readable boolean, faults array<string>, item variant, "
+            "repaired_by string"
+        )
+        self.held = WaitingRows(spark, f"{self.state}/waiting", schema, collecting.cache_lifetime)
+
+    def prepare(self, responses: DataFrame, details: DataFrame) -> DataFrame:
+        is_answer = is_looked_up(self.collecting) & F.col("succeeded") & F.isnotnull("bvid")
+        answers = parse_details(details).withColumn("is_answer", is_answer).drop("succeeded")
+        return (
+            cleaned_items(responses, self.categories, self.collecting)
+            .unionByName(responses.select(*_RESPONSE), allowMissingColumns=True)
+            .unionByName(answers, allowMissingColumns=True)
+        )
+
+    def serve(self, items: DataFrame, answers: DataFrame, number: int) -> None:
+        responses, listed = items.where("poll_time IS NOT NULL"), items.where("poll_time IS NULL")
+        is_zero, stat_scope = sums_to_zero("counts"), ["round_id", "bvid", "fetched_at"]
+        repaired = repair_zero_items(listed.where(is_zero), answers, self.collecting, stat_scope)
+        judged = judge_items(repaired.unionByName(listed.where(~is_zero)))
+        with cached(self._outcomes(judged)) as outcomes:
+            self._publish(responses, outcomes, number, input_ends=number % 2 == 1)
 
     def result(self) -> DataFrame:
-        return self.videos.read()
+        snapshots = self.snapshots.read().where("marker IS NULL").drop("marker")
+        front = ["response_id", "pos", "round_id"]
+        return snapshots.select(*front, *snapshots.drop(*front).columns)
+
+    def _turn(self, fetched_at: str) -> Column:
+        return F.expr(f"unix_micros({fetched_at}) * {2**64}BD + response_id").cast(TURN_TYPE)
 
 
 def stream_collect_snapshots(
@@ -155,6 +244,39 @@ def stream_collect_new_videos(
     return job.replay(data_dir, loads)
 
 
-def _refuse_lookups(collecting: Collecting) -> None:
-    if collecting.stat_lookup or collecting.view_lookup:
-        raise ValueError("only the batch collector looks up details")
+def stream_collector_tallies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    collecting: Collecting = NON_ZERO_ONLY,
+    loads: int = DEFAULT_LOADS,
+    output: str | None = None,
+    topic: str | None = None,
+) -> DataFrame:
+    """Publish new videos and tally each poll's zero, non-zero, valid and sent items by category."""
+    categories = read_table(spark, data_dir, "categories")
+    job = NewVideosJob(spark, output, categories=categories, collecting=collecting, topic=topic)
+    job.replay(data_dir, loads)
+    return job.polls.read()
+
+
+def stream_collect_enriched_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    collecting: Collecting = WITH_LOOKUPS,
+    input_ends: bool = True,
+    loads: int = DEFAULT_LOADS,
+    output: str | None = None,
+    topic: str | None = None,
+) -> DataFrame:
+    """Publish snapshots as their listings land, repairing zero ones from streamed detail answers.
+
+    If the tables will still grow, turn ``input_ends`` off: the newest items then keep waiting.
+    """
+    options = {"categories": read_table(spark, data_dir, "categories"), "collecting": collecting}
+    job = EnrichingCollectorJob(spark, output, topic=topic, **options)
+    job.replay(data_dir, loads)
+    if input_ends:
+        job.finish()
+    return job.result()

@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.functions.item_fields import count_columns
-from trendrank.functions.times import micros
 from trendrank.operators.details import parse_details, with_cached_answer
 from trendrank.operators.items import identified_entries
 from trendrank.schemas import COUNTS_DDL
 from trendrank.settings import Collecting
 from trendrank.sources.tables import AppendTable, ReplacedTable
-from trendrank.streaming.job import DEFAULT_LOADS, Feed, HoldingJob
+from trendrank.streaming.job import DEFAULT_LOADS, Feed
+from trendrank.streaming.waiting import ANSWER_DDL, TwoStreamJob, WaitingRows
 
 __all__ = ["DetailCacheJob", "stream_detail_cache"]
 
 
-class DetailCacheJob(HoldingJob):
+class DetailCacheJob(TwoStreamJob):
     """Append each listed item to ``served_entries`` once, with the cached answer that serves it.
 
     Either stream may run ahead. An item waits until the answers have passed its time, and an
     answer is released once the items have passed its expiry. A stream-stream join would instead
-    pair every item of a busy video with every one of its recent answers.
+    pair every item of a busy video with every one of its recent answers. ``pause`` shows the
+    waiting items, with their answers so far, in ``open_entries``.
     """
 
     feeds = (
@@ -40,41 +41,32 @@ class DetailCacheJob(HoldingJob):
         self.lifetime = collecting.cache_lifetime
         schema = f"entry_id bigint, bvid string, request_id bigint, {COUNTS_DDL}"
         self.served = AppendTable(spark, f"{self.output}/served_entries", schema)
-        self.held = ReplacedTable(
-            spark,
-            f"{self.state}/waiting",
-            "entry_id bigint, fetched_at timestamp, bvid string, request_id bigint, "
-            "requested_at timestamp, is_answer boolean, has_counters boolean, counts array<bigint>",
-        )
+        self.open = ReplacedTable(spark, f"{self.output}/open_entries", schema)
+        schema = f"entry_id bigint, fetched_at timestamp, {ANSWER_DDL}"
+        self.held = WaitingRows(spark, f"{self.state}/waiting", schema, self.lifetime)
 
     def prepare(self, entries: DataFrame, responses: DataFrame) -> DataFrame:
-        # Responses that answer nothing stay in, because they show how far their stream has come.
         is_answer = F.expr("kind = 'view' AND succeeded AND bvid IS NOT NULL").alias("is_answer")
         requests = parse_details(responses).select(
             "bvid", "request_id", "requested_at", is_answer, "has_counters", "counts"
         )
         return identified_entries(entries).unionByName(requests, allowMissingColumns=True)
 
-    def settle(self, rows: DataFrame, number: int, is_last: bool) -> None:
-        fetched, requested = F.unix_micros("fetched_at"), F.unix_micros("requested_at")
-        progress = rows.agg(F.max(fetched), F.max(requested), F.max_by("request_id", requested))
-        items_at, answers_at, last_request = progress.first()
-
-        is_entry = F.isnotnull("entry_id")
-        is_ready = F.lit(is_last) | (fetched < F.lit(answers_at)).eqNullSafe(True)
-        ready = rows.where(is_entry & is_ready).select("entry_id", "bvid", "fetched_at")
-        matched = with_cached_answer(ready, rows.where("is_answer"), ["entry_id"], self.lifetime)
-        counts = count_columns("answer.counts")
-        self.served.append(matched.select("entry_id", "bvid", "answer.request_id", *counts), number)
+    def serve(self, items: DataFrame, answers: DataFrame, number: int) -> None:
+        self.served.append(self._matched(items, answers), number)
 
-        can_serve = F.col("is_answer")
-        if items_at is not None and answers_at is not None:
-            can_serve &= requested + micros(self.lifetime) > min(items_at, answers_at)
-        shows_progress = F.col("request_id") == F.lit(last_request)
-        self.held.replace(rows.where((is_entry & ~is_ready) | can_serve | shows_progress), number)
+    def provisional(self) -> DataFrame:
+        rows = self.held.read()
+        return self._matched(rows.where("is_answer IS NULL"), rows.where("is_answer"))
 
     def result(self) -> DataFrame:
-        return self.served.read()
+        return self.served.read().unionByName(self.open.read())
+
+    def _matched(self, items: DataFrame, answers: DataFrame) -> DataFrame:
+        entries = items.select("entry_id", "bvid", "fetched_at")
+        matched = with_cached_answer(entries, answers, ["entry_id"], self.lifetime)
+        counts = count_columns("answer.counts")
+        return matched.select("entry_id", "bvid", "answer.request_id", *counts)
 
 
 def stream_detail_cache(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendrank.functions.times import parse_site_time
 from trendrank.operators.messages import decode_messages
 from trendrank.schemas import TABLE_SCHEMAS
 from trendrank.sources.tables import AppendTable
@@ -15,10 +16,11 @@ class HistoryJob(StreamJob):
     """Append every message that names a video to ``video_snapshots.parquet``.
 
     The output folder can serve other jobs as their folder of input tables. Messages that name no
-    video, malformed ones among them, are kept as they came in ``unreadable``.
+    video, malformed ones among them, are kept as they came in ``unreadable``. Those jobs compare
+    ``seq`` across videos, so a Kafka topic with several partitions is refused.
     """
 
-    feeds = (Feed("topic_messages", "seq"),)
+    feeds = (Feed("topic_messages", "seq", needs_total_order=True),)
 
     def __init__(
         self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None
@@ -30,7 +32,7 @@ class HistoryJob(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         typed = {
-            "pubdate": F.col("pubdate").try_cast("timestamp_ntz"),
+            "pubdate": parse_site_time(F.col("pubdate")),
             "payload": F.when(F.isnull("bvid"), F.col("payload")),
         }
         return decode_messages(messages).withColumns(typed)

@@ -1,8 +1,13 @@
 """The result of ``history`` in plain SQL, over the whole input at once."""
 
-from trendrank.plans.topic_sql import DECODED
+from trendrank.plans.common_sql import HOUR
+from trendrank.plans.topic_sql import DECODED, ISO_TIME, ISO_ZONE
 
 STREAM_SNAPSHOT_HISTORY = f"""
 WITH {DECODED}
-SELECT * EXCLUDE (malformed) REPLACE (TRY_CAST(pubdate AS TIMESTAMP) AS pubdate)
+SELECT * EXCLUDE (malformed) REPLACE (CASE
+    WHEN regexp_full_match(pubdate, '{ISO_TIME}') THEN TRY_CAST(pubdate AS TIMESTAMP)
+    WHEN regexp_full_match(pubdate, '{ISO_TIME}{ISO_ZONE}')
+        THEN make_timestamp(epoch_us(TRY_CAST(pubdate AS TIMESTAMPTZ)) + 8 * {HOUR})
+    END AS pubdate)
 FROM decoded WHERE bvid IS NOT NULL"""

@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendrank.functions.times import instant, micros
+from trendrank.schemas import TABLE_SCHEMAS
 from trendrank.sources.folders import Folder
+from trendrank.sources.inbox import Inbox
 from trendrank.sources.inputs import follow_folder, read_table
-from trendrank.sources.loads import rows_beyond, split_into_loads
+from trendrank.sources.loads import split_into_loads
 from trendrank.sources.scratch import scratch_folder
 from trendrank.sources.tables import ReplacedTable, Table
 
 DEFAULT_LOADS = 2
 
+# A load is cached while it is processed, so a replay adds one for each such amount of Parquet.
+LOAD_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,6 +34,12 @@ class Feed:
     table: str
     order: str
     columns: tuple[str, ...] = ("*",)
+    needs_total_order: bool = False
+
+    @property
+    def key(self) -> str:
+        """The column that identifies a row, which every input table has first."""
+        return TABLE_SCHEMAS[self.table].split()[0]
 
 
 @dataclass(frozen=True)
@@ -63,6 +74,7 @@ class StreamJob(ABC):
 
     feeds: tuple[Feed, ...]
     output_mode = "append"
+    open: ReplacedTable | None = None
 
     def __init__(
         self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None
@@ -84,29 +96,39 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
+    def provisional(self) -> DataFrame | None:
+        """The rows for the table ``open``: what the job would add if the input ended now."""
+        return None
+
+    def pause(self) -> None:
+        """Write the provisional rows. They are withdrawn when the job starts again."""
+        if (rows := self.provisional()) is not None:
+            self.open.replace(rows)
+
     def finish(self) -> None:
         """Declare the input complete, so that rows held back for more input are written."""
+        self.pause()
 
     def start(self, *streams: DataFrame, trigger_seconds: float | None = None) -> StreamingQuery:
         """Start or resume. Without a trigger interval, process what is available and stop."""
         return self._launch(self._plan(streams), trigger_seconds)
 
     def replay(self, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
-        """Stream the stored input tables through the job, finish it and return its result.
+        """Stream the stored input tables through the job, pause it and return its result.
 
         The files of a stored table are in no order, so its rows are landed in consecutive loads,
-        and the query resumes from its checkpoint once for each load. A later replay with the same
-        checkpoint takes up the rows beyond those landed before.
+        more than ``loads`` if it is large, and the query resumes from its checkpoint once for each.
+        A later replay with the same checkpoint takes up the rows that were not landed before.
         """
         inboxes, waiting = [], []
+        load_bytes = LOAD_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         for feed in self.feeds:
             rows = read_table(self.spark, data_dir, feed.table).select(*feed.columns)
-            inbox = ReplacedTable(self.spark, f"{self.checkpoint}/inbox/{feed.table}", rows.schema)
-            inbox.folder.create()
-            if inbox.batches():
-                rows = rows_beyond(rows, inbox.read(), feed.order)
+            inbox = Inbox(f"{self.checkpoint}/inbox/{feed.table}", rows, feed.key, feed.order)
+            _, size = Folder(self.spark, f"{data_dir}/{feed.table}.parquet").files_and_bytes()
+            parts = loads + size // load_bytes
             inboxes.append(inbox)
-            waiting.append(split_into_loads(rows, feed.order, loads))
+            waiting.append(split_into_loads(inbox.not_landed(), feed.order, parts))
 
         streams = [follow_folder(self.spark, inbox.folder.path, inbox.schema) for inbox in inboxes]
         plan = self._plan(streams)
@@ -114,9 +136,9 @@ class StreamJob(ABC):
         for next_loads in list(zip_longest(*waiting)) or [()]:
             for inbox, load in zip(inboxes, next_loads):
                 if load is not None:
-                    inbox.replace(load)
+                    inbox.land(load)
             self._launch(plan, trigger_seconds=None).awaitTermination()
-        self.finish()
+        self.pause()
         return self.result()
 
     def token(self, number: int) -> str:
@@ -133,6 +155,7 @@ class StreamJob(ABC):
         tables = [table for table in vars(self).values() if isinstance(table, Table)]
         if not offsets.exists() and any(n >= 0 for table in tables for n in table.batches()):
             raise ValueError(f"{self.output} holds results that {self.checkpoint} does not know")
+        self._withdraw()
         writer = (
             plan.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", offsets.path)
@@ -142,6 +165,10 @@ class StreamJob(ABC):
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
+    def _withdraw(self) -> None:
+        if self.open and self.open.batches() and not self.open.read().isEmpty():
+            self.open.replace(self.open.read().limit(0))
+
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         # Counting also drives Spark's own stateful operators to commit, even if no write follows.
         with cached(rows):
@@ -152,7 +179,8 @@ class StreamJob(ABC):
 class HoldingJob(StreamJob):
     """A job that holds back the rows whose outcome later input can still change.
 
-    Micro-batches commit under even numbers, which leaves the odd ones for ``finish``.
+    Micro-batches commit under even numbers, which leaves the odd ones for ``finish``. That settles
+    the held rows for good, while ``pause`` leaves them held.
     """
 
     held: ReplacedTable
@@ -163,9 +191,11 @@ class HoldingJob(StreamJob):
 
     def process(self, batch: Batch) -> None:
         number = 2 * batch.number
-        self.settle(self.held.read(before=number).unionByName(batch.rows), number, is_last=False)
+        rows = self.held.read(before=number).unionByName(batch.rows, allowMissingColumns=True)
+        self.settle(rows, number, is_last=False)
 
     def finish(self) -> None:
         latest = max(self.held.batches(), default=-1)
         if latest % 2 == 0:
+            self._withdraw()
             self.settle(self.held.read(), latest + 1, is_last=True)

@@ -18,7 +18,8 @@ class LateDataJob(HoldingJob):
 
     A snapshot is discarded if it has no time, has expired, has no category, has no round, or
     belongs to an older round than another one in its trigger. Triggers follow from arrival times,
-    not from micro-batches, so the newest trigger's survivors wait until a later one begins.
+    not from micro-batches, so the newest trigger's survivors wait in ``open_trigger``, accepted
+    for the time being, until a later one begins.
     """
 
     feeds = (Feed("video_snapshots", "arrived_at"),)
@@ -36,7 +37,7 @@ class LateDataJob(HoldingJob):
         schema = f"{TABLE_SCHEMAS['video_snapshots']}, trigger_time timestamp"
         self.accepted = AppendTable(spark, f"{self.output}/accepted", schema)
         self.discarded = AppendTable(spark, f"{self.output}/discarded", f"{schema}, reason string")
-        self.held = ReplacedTable(spark, f"{self.state}/open_trigger", f"{schema}, reason string")
+        self.held = ReplacedTable(spark, f"{self.output}/open_trigger", f"{schema}, reason string")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         reason = (

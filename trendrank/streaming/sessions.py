@@ -32,14 +32,14 @@ class SessionsJob(StreamJob):
 
     A session is appended to ``closed_sessions`` once no snapshot within the allowed ``lateness``
     can extend it or join it to another, so none there is ever superseded. Until then it lives in
-    Spark's state store, and ``finish`` writes those to ``open_sessions`` in place of the last set.
+    Spark's state store, and ``pause`` writes those to ``open_sessions`` in place of the last set.
     """
 
     feeds = (
         Feed(
             "video_snapshots",
             "arrived_at",
-            ("arrived_at", "bvid", "category", "collect_time", "view_count"),
+            ("seq", "arrived_at", "bvid", "category", "collect_time", "view_count"),
         ),
     )
 
@@ -76,20 +76,18 @@ class SessionsJob(StreamJob):
     def process(self, batch: Batch) -> None:
         self.closed.append(_with_view_range(batch.rows), batch.number)
 
-    def finish(self) -> None:
+    def provisional(self) -> DataFrame | None:
         query = Folder(self.spark, f"{self.checkpoint}/query")
-        if (query / "state").exists():
-            stored = self.spark.read.format("statestore").load(query.path)
-            named = stored.select(F.col("value").cast(_STATE).alias("session")).select("session.*")
-            self.open.replace(_with_view_range(named))
+        if not (query / "state").exists():
+            return None
+        stored = self.spark.read.format("statestore").load(query.path)
+        named = stored.select(F.col("value").cast(_STATE).alias("session")).select("session.*")
+        return _with_view_range(named)
 
     def result(self) -> DataFrame:
         return self.closed.read().unionByName(self.open.read())
 
     def _launch(self, plan: DataFrame, trigger_seconds: float | None) -> StreamingQuery:
-        # More input may supersede the sessions that an earlier ``finish`` wrote.
-        if self.open.batches():
-            self.open.replace(self.open.read().limit(0))
         # The query copies the session's settings as it starts.
         before = self.spark.conf.get(_MERGE_LOCALLY)
         self.spark.conf.set(_MERGE_LOCALLY, "true")
