@@ -1,6 +1,7 @@
 """Every job that SQL can state gives that statement's result on the sample tables."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import STATED_JOBS, assert_matches_statement
 from trendrank.catalog import JOBS
@@ -8,22 +9,33 @@ from trendrank.catalog import JOBS
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+
 @pytest.fixture(scope="module")
 def checks(spark, data_root, run_side_by_side):
+    """Besides a job's result, the plan of every table that it writes on the way is examined."""
+    write = DataFrameWriter.parquet
+
+    def examine_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
     def check(name):
         result = JOBS[name](spark, str(data_root / "sf0.01"))
         assert_matches_statement(result, name, data_root / "sf0.01")
-        return result
+        assert_scalable(result)
 
-    return run_side_by_side(test_job_matches_its_statement, check)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", examine_and_write)
+        return run_side_by_side(test_job_matches_its_statement, check)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(checks, capsys, name):
-    result = checks[name].result()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+def test_job_matches_its_statement(checks, name):
+    checks[name].result()
 
 
 def test_leaderboard_reads_only_what_it_needs(spark, data_root, capsys):
