@@ -58,7 +58,8 @@ def scan_licenses(
 
     has_notice = F.coalesce("notice", F.lit("")) != ""
     noticed, silent = described.where(has_notice), described.where(~has_notice)
-    matches = _best_matches(noticed, templates, min_cosine)
+    # Both aggregates are written out, so that Spark can split a very common notice or directory.
+    matches = materialize(_best_matches(noticed, templates, min_cosine))
     unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
     own = (
         materialize(noticed.drop("notice").join(matches, "notice_id", "left"))
@@ -71,7 +72,7 @@ def scan_licenses(
         .when(F.isnotnull("license"), "header")
         .when(F.isnotnull("nearest"), "directory")
     )
-    return own.join(_nearest_licenses(own), ["repo", "directory"], "left").select(
+    return own.join(materialize(_nearest_licenses(own)), ["repo", "directory"], "left").select(
         "file_id",
         "repo",
         "path",

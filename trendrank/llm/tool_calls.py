@@ -146,12 +146,12 @@ def _linked(items: DataFrame) -> DataFrame:
     """Move each result to its call's place, and count the calls and results that share each id.
 
     The hashed side has one small row per id, so even an id that is reused throughout a
-    conversation forms no pairs.
+    conversation forms no pairs. It is written out, which lets Spark split such an id.
     """
     moved = ("turn", "message", "rank", "name")
     keyed = items.withColumn("key", F.struct("conv_id", "call_id"))
     is_result = F.col("is_result")
-    ledger = (
+    ledger = materialize(
         keyed.where(F.isnotnull("call_id"))
         .groupBy("key")
         .agg(
