@@ -80,6 +80,15 @@ def test_a_crowded_family_is_split_and_loses_no_link(spark):
     assert unordered(linked.collect()) == unordered(brute_force(docs, Similarity(3, 90)))
 
 
+def test_different_texts_with_one_prefix_and_size_are_compared(spark):
+    # Each pair differs in its last shingle, which short texts make too frequent for a prefix.
+    texts = [f"{prose(150, nth)} {last}" for nth in range(40) for last in ("one", "two")]
+    texts += [" ".join(text.split()[-3:]) for text in texts for _ in range(3)]
+    docs = list(enumerate(texts))
+    linked = link_near_duplicates(frame(spark, docs), Similarity(3, 90))
+    assert unordered(linked.collect()) == unordered(brute_force(docs, Similarity(3, 90)))
+
+
 def test_similarity_exactly_at_the_threshold_links(spark):
     own = words(22, 1)
     docs = [(1, " ".join(own)), (2, " ".join(own[:20])), (3, " ".join(own[3:]))]

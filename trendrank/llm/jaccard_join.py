@@ -131,7 +131,10 @@ def _linked(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
 
     postings = materialize(_shared_postings(signed, order.value.first_crowded, similarity))
     cells = materialize(_popular_cells(postings))
-    pairs = materialize(_candidate_pairs(_with_cell(postings, cells), similarity))
+    # A group of several members meets itself, even if it shares no token with another group.
+    mixed = _with_cell(members.groupBy("group").count().where("count > 1"), cells)
+    pairs = _candidate_pairs(_with_cell(postings, cells), similarity)
+    pairs = materialize(pairs.union(mixed.select("cell", "cell")).distinct())
     placed = materialize(_in_blocks(_with_cell(members, cells), pairs, block_shingles))
     meetings = _meetings(_whole_sets(texts, placed, order), placed, pairs)
     verify = partial(verify_blocks, percent=similarity.percent, block_shingles=block_shingles)
