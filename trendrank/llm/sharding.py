@@ -111,7 +111,7 @@ class _Outline:
 def plan_shards(rows: DataFrame, shards: int) -> ShardPlan:
     """Cut rows with a hex ``digest`` and a positive ``size``. They are scanned a few times.
 
-    A step fetches at most 1,536 sums for each shard, whatever the number of rows.
+    The first scan fetches 4,096 sums at most, and each later one 1,536 per shard.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
