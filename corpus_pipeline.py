@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given. Null, empty an
 repeated rows, extra columns and empty tables are treated as each operator's docstring says.
 """
 
+import argparse
 import uuid
 from collections.abc import Callable
 
@@ -17,6 +18,7 @@ from trendrank.llm.jaccard_join import drop_near_duplicates
 from trendrank.llm.packing import pack_documents
 from trendrank.llm.pii import redact_personal_data
 from trendrank.llm.quality_rules import keep_good_documents
+from trendrank.session import build_session
 from trendrank.sources.folders import Folder
 from trendrank.sources.scratch import scratch_folder
 
@@ -82,3 +84,11 @@ def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFram
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(length)
     return edited.withColumn("n_chars", n_chars).drop(before)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
