@@ -3,9 +3,10 @@
 import inspect
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.building import message, rows_of, snapshot, write_tables
+from tests.building import arrow_table, message, rows_of, snapshot, write_tables
 from trendrank import cli
 from trendrank.catalog import JOBS, STREAM_JOBS
 from trendrank.session import TUNING
@@ -50,6 +51,14 @@ def test_follow_scores_on_the_wall_clock(main, tmp_path, capsys):
     assert "  TOP1 music avg_score=1.0000 sum_delta=20 cnt=1" in capsys.readouterr().out
 
 
+def test_follow_takes_a_backlog_in_limited_batches(main, tmp_path):
+    for seq in (1, 2):
+        pq.write_table(arrow_table("video_snapshots", [snapshot(seq)]), tmp_path / f"{seq}.parquet")
+    source, output = tmp_path / "*.parquet", tmp_path / "out"
+    main(f"follow stream_deltas --source {source} --output {output} --batch-bytes 1 --once")
+    assert len(list(output.glob("deltas/batch=*"))) == 2
+
+
 def test_unusable_settings_stop_before_any_work(main, capsys):
     with pytest.raises(SystemExit):
         main("run latest_round_leaderboard --data nowhere --weights clicks=1")

@@ -102,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
         if static := _static_tables(job_class):
             job.add_argument("--data", required=True, help=f"folder with {', '.join(static)}")
         job.add_argument("--trigger", type=span, default=TRIGGER_INTERVAL, help="batch interval")
+        job.add_argument("--batch-bytes", type=int, help="limit per batch, for files in row order")
         job.add_argument("--once", action="store_true", help="process what is there, then stop")
         job.add_argument("--finish", action="store_true", help="as --once, and the input has ended")
         job.set_defaults(as_of=None)
@@ -124,8 +125,8 @@ def _follow(spark: SparkSession, options: argparse.Namespace, keywords: dict[str
     job = options.target(spark, **keywords, **static)
     streams = [
         open_topic(spark, address).follow(feed.needs_total_order)
-        if feed.table == "topic_messages"
-        else follow_folder(spark, address, TABLE_SCHEMAS[feed.table])
+        if address.startswith("kafka://")
+        else follow_folder(spark, address, TABLE_SCHEMAS[feed.table], options.batch_bytes)
         for feed, address in zip(job.feeds, options.source)
     ]
     seconds = None if options.once or options.finish else options.trigger.total_seconds()

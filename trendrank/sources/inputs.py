@@ -66,6 +66,15 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return one_row.select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
 
 
-def follow_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Stream the Parquet files that are in a folder or land in it later, at any depth."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def follow_folder(
+    spark: SparkSession, path: str, schema: str | StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that are in a folder or land in it later, at any depth.
+
+    ``batch_bytes`` takes a backlog in parts, oldest files first. Rows must then be in order from
+    each file to the next, not only from one delivery of files to the next.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)
