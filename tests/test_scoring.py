@@ -10,7 +10,7 @@ from trendrank import Scoring
 from trendrank.plans import rankings, topic, trending
 from trendrank.schemas import COUNT_COLUMNS, COUNTERS
 from trendrank.sources.tables import load
-from trendrank.streaming.rankings import live_trending_consumer
+from trendrank.streaming.consumer import live_trending_consumer
 
 TWO_HOURS_LATER = Scoring(as_of=at(hours=2, minutes=10))
 DECAY = 0.9048374789
@@ -97,7 +97,8 @@ def test_live_consumer_prints_the_newest_round_of_each_batch(spark, tables, caps
         (2, 2, 2735, "C"),
     ]
     printed = capsys.readouterr().out.splitlines()
-    assert printed[0] == "[轮次2] 分类分数对比:" and len(printed) == 11
+    assert printed[:3:2] == ["[批次0] batch_df.count=14", "[批次0] 处理 round_id=2 数据量=6"]
+    assert printed[3] == "[轮次2] 分类分数对比:" and len(printed[3:]) == 11
 
 
 def test_growth_beyond_64_bits_is_still_exact_and_stops_nothing(spark, tmp_path):
