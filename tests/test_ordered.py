@@ -79,7 +79,11 @@ def test_evenly_spread_keys_are_not_hot(spark):
 def test_too_many_wanted_keys_are_not_broadcast(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert joins.narrow_to_keys(rows, wanted, ["id"], 3).count() == 3
-    assert joins.narrow_to_keys(rows, wanted, ["id"], joins.MAX_BROADCAST_KEYS + 1) is rows
+    narrowed = joins.narrow_to_keys(rows, wanted, ["id"], joins.MAX_BROADCAST_KEYS + 1)
+    plan = narrowed._jdf.queryExecution().executedPlan().toString()
+    (broadcast,) = plan.split("BroadcastExchange")[1:]
+    # What is sent is the Bloom filter's words, whose number is fixed.
+    assert "bit_or" in broadcast and f", {joins.MAX_BROADCAST_KEYS})" in broadcast
 
 
 def test_cache_chains_of_busy_and_quiet_videos_match_a_walk(spark):
