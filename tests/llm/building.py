@@ -13,7 +13,7 @@ from trendrank.llm.corpus import CORPUS_SCHEMAS
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa ré si to vu ña".split()
 
 # Names that the operators use for their own columns.
-CLASHING = ("overlap", "spans", "key", "stays", "shard", "size", "ids", "result", "hash_before")
+CLASHING = "overlap spans key stays shard size ids result hash_before digest earlier".split()
 
 
 def words(count, seed):
@@ -52,6 +52,18 @@ def with_clashing_columns(docs):
     return docs.withColumns({name: F.lit(f"my {name}") for name in CLASHING})
 
 
+def with_awkward_columns(docs):
+    """Add names that need quoting and types that Arrow cannot carry or Spark cannot compare."""
+    return docs.selectExpr(
+        "*",
+        "'page' AS `meta.url`",
+        "1 AS `a ``quoted`` name`",
+        "map('a', 1) AS tags",
+        "parse_json('[1]') AS extra",
+        "INTERVAL 1 YEAR AS age",
+    )
+
+
 def write_corpus(folder, **tables):
     for name, schema in CORPUS_SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")

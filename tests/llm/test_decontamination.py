@@ -93,6 +93,33 @@ def test_spans_are_cut_below_the_coverage_limit_and_documents_dropped_at_it(spar
     assert unordered(kept.collect()) == unordered(row + extra for row in expected)
 
 
+@pytest.mark.parametrize("block_bytes", [1_000_000, 1])
+def test_no_text_that_stays_has_a_hit_even_where_a_cut_joins_two_halves(spark, block_bytes):
+    first, second, filler = words(13, "first"), words(14, "second"), words(600, "filler")
+    texts = {
+        1: [*filler, *first[:7], *second, *first[7:]],
+        2: [*filler, *second[:7], *first, *second[7:]],
+        3: [*first, *filler, *second],
+        4: [*filler, *first[:7], *second, *first[7:12]],
+    }
+    docs = [(doc_id, " ".join(own)) for doc_id, own in texts.items()] * 2 + ODD_DOCUMENTS
+    items = frame(spark, enumerate(map(" ".join, [first, second])), ITEMS)
+    given_docs = with_clashing_columns(frame(spark, docs))
+    kept = decontaminate(given_docs, items, block_bytes=block_bytes)
+    assert kept.columns == given_docs.columns
+
+    rests = {3: ["", *filler, ""], 4: [*filler, *first[:7], "", *first[7:12]]}
+    expected = [(doc_id, " ".join(own)) for doc_id, own in rests.items()] * 2 + ODD_DOCUMENTS
+    assert unordered(kept.select("doc_id", "text").collect()) == unordered(expected)
+    assert find_overlaps(kept, items).where("n_hit > 0").collect() == []
+
+
+def test_a_benchmark_of_one_block_takes_one_pass_and_no_shuffle(spark):
+    kept = decontaminate(frame(spark, ODD_DOCUMENTS), frame(spark, [(1, "one")], ITEMS))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     items = frame(spark, [(1, "one")], ITEMS)
     assert find_overlaps(frame(spark, []), items).collect() == []

@@ -7,6 +7,7 @@ from tests.llm.building import (
     frame,
     prose,
     unordered,
+    with_awkward_columns,
     with_clashing_columns,
     write_corpus,
 )
@@ -64,5 +65,19 @@ def test_stages_keep_their_columns_on_odd_rows(spark, tmp_path):
     assert unordered(docs.collect()) == unordered(with_clashing_columns(expected).collect())
 
 
+def test_stages_carry_columns_of_any_name_and_type(spark, tmp_path):
+    data = write_corpus(tmp_path, documents=as_rows(TEXTS) * 2, benchmark=[(1, ITEM)])
+    docs = with_awkward_columns(read_corpus(spark, data))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, data))
+    expected = frame(spark, as_rows(SURVIVORS), read_corpus(spark, data).schema.toDDL())
+
+    def printed(rows):
+        return unordered(rows.selectExpr("CAST(struct(*) AS string)").collect())
+
+    assert printed(docs) == printed(with_awkward_columns(expected))
+    assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, data).collect()} == {*SURVIVORS}
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []

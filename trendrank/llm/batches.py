@@ -9,9 +9,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from trendrank.operators.parsing import evaluate_once
+
 Batches = Iterator[pa.RecordBatch]
 
 # The arrays made from a slice take some tens of times its size.
@@ -24,24 +28,50 @@ _SUM_CHUNK = 2048
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow``, for functions that import this library.
+    """``mapInArrow``, for functions that import this library."""
+    _prepare_workers(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def with_text_column(
+    rows: DataFrame,
+    name: str,
+    compute: Callable[[pa.RecordBatch], pa.Array],
+    kind: pa.DataType,
+    *inputs: Column,
+) -> DataFrame:
+    """Set a column to what ``compute`` makes of each slice of ``text`` and further ``inputs``.
+
+    The other columns never leave the JVM, so they may have any name and any type.
+    """
+    _prepare_workers(rows.sparkSession)
+
+    def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(compute, text_slices(map(pa.RecordBatch.from_struct_array, structs)))
+        _return_free_memory()
+
+    computed = F.arrow_udf(run, from_arrow_type(kind))(F.struct(F.expr("text AS text"), *inputs))
+    return evaluate_once(rows, name, computed)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this library, and bound the batches that they are sent.
 
     A cluster gets the library through ``--py-files`` or its installation. The workers of a local
     session are pointed at this copy. Unless the session sets a size for Arrow batches, it gets
     ``SLICE_BYTES``: with Spark's 64 MB, the JVM's buffers outside the heap grow by gigabytes.
     """
-    conf, context = rows.sparkSession.conf, rows.sparkSession.sparkContext
+    conf, context = spark.conf, spark.sparkContext
     if conf.get(_BATCH_BYTES_SETTING, None) is None:
         conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     if context.master.startswith("local"):
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
-    def run(batches: Batches) -> Batches:
-        yield from task(batches)
-        _return_free_memory()
-
-    return rows.mapInArrow(run, schema)
-
 
 def _return_free_memory() -> None:
     """A worker outlives its task, and would keep its peak size while the JVM needs the room."""

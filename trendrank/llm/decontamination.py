@@ -2,21 +2,25 @@
 
 Words are the runs of digits, letters and non-ASCII characters, with A-Z in lower case. A document
 word is *hit* if it lies in an occurrence of ``width`` consecutive words of an item, or of the
-whole of a shorter item. Documents stream past a broadcast suffix automaton of the items and are
-never shuffled. A benchmark over ``block_bytes`` is taken in blocks, one pass for each.
+whole of a shorter item. Documents stream past a broadcast suffix automaton of the items, in one
+pass and without a shuffle.
+
+A benchmark over ``block_bytes`` is taken in blocks. Each further block reads the texts once more
+and stores only where it hit them. Those hits are joined to the documents before the last pass.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
 
-from trendrank.llm.batches import Batches, map_batches, text_slices
+from trendrank.llm.batches import with_text_column
 from trendrank.llm.corpus import ids_and_texts, read_corpus, unused_name
 from trendrank.llm.suffix_automaton import SuffixAutomaton
 from trendrank.llm.words import ALPHANUMERIC, Words, runs_of, split_words
@@ -39,6 +43,7 @@ _OVERLAP = pa.struct(
         ("item_ids", pa.list_(pa.int64())),
     ]
 )
+_CUT = pa.struct([("overlap", _OVERLAP), ("rest", pa.string()), ("is_still_hit", pa.bool_())])
 
 Span = tuple[int, int]
 
@@ -61,7 +66,9 @@ def find_overlaps(
     and an item without an id causes hits but is not listed. Other columns are ignored. An empty
     benchmark hits nothing, and no documents give no rows.
     """
-    found = _with_overlap(ids_and_texts(docs), "overlap", benchmark, width, block_bytes)
+    *others, last = _automata(benchmark, width, block_bytes)
+    rows = _with_earlier_hits(ids_and_texts(docs), "earlier", others)
+    found = with_text_column(rows, "overlap", partial(_scan, last), _OVERLAP, F.col("earlier"))
     overlap = F.col("overlap")
     return found.select(
         "doc_id",
@@ -81,23 +88,26 @@ def decontaminate(
 ) -> DataFrame:
     """Drop contaminated documents, and cut the hit spans out of the texts of the others.
 
-    All columns are kept, and a text without hits, null too, is unchanged. Odd rows are judged as
-    in ``find_overlaps``.
+    A cut brings the words around a span together. If they complete another window, the document
+    is dropped too, so no text that stays has a hit. All columns are kept, whatever their names and
+    types, and a text without hits, null too, is unchanged. Odd rows are judged as in
+    ``find_overlaps``.
     """
+    *others, last = _automata(benchmark, width, block_bytes)
     name = unused_name(docs, "overlap")
-    overlap = F.col(name)
-    found = _with_overlap(docs, name, benchmark, width, block_bytes)
-
-    data = F.col("text").cast("binary")
-    starts = F.array_prepend(overlap.spans.end_byte, 0)
-    ends = F.array_append(overlap.spans.start_byte, F.octet_length("text"))
-    rest = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
-    cut = F.array_join(rest.cast("array<string>"), "")
-    return (
-        found.where(~_is_contaminated(overlap, max_coverage_percent))
-        .withColumn("text", F.when(F.size(overlap.spans) > 0, cut).otherwise(F.col("text")))
-        .drop(name)
+    cut = F.col(name)
+    rows = _with_earlier_hits(docs, name, others)
+    kept = (
+        with_text_column(rows, name, partial(_cut, last), _CUT, F.col(name).alias("earlier"))
+        .where(~_is_contaminated(cut.overlap, max_coverage_percent) & ~cut.is_still_hit)
+        .withColumn("text", F.coalesce(cut.rest, "text"))
     )
+    if others:
+        shortened = materialize(kept.where(cut.rest.isNotNull()).select("text"))
+        digest = unused_name(docs, "digest")
+        still_hit = _hits(shortened, others).select(F.col("digest").alias(digest))
+        kept = kept.join(still_hit, _digest() == F.col(digest), "left_anti")
+    return kept.drop(name)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +135,13 @@ def _is_contaminated(overlap: Column, max_coverage_percent: float) -> Column:
     return (n_hit > 0) & (100 * n_hit >= max_coverage_percent * overlap.n_words)
 
 
-def _with_overlap(
-    docs: DataFrame, name: str, benchmark: DataFrame, width: int, block_bytes: int
-) -> DataFrame:
-    for nth, items in enumerate(_blocks(benchmark, block_bytes)):
+def _automata(benchmark: DataFrame, width: int, block_bytes: int) -> Iterator[Broadcast]:
+    """One automaton for each block. A broadcast waits on disk until a task asks for it."""
+    for items in _blocks(benchmark, block_bytes):
         words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
         texts = np.split(words.vocabulary[words.codes], words.offsets[1:-1])
-        automaton = SuffixAutomaton(list(zip(items["item_id"].to_pylist(), texts)), width)
-        docs = _scan(materialize(docs) if nth else docs, name, automaton)
-    return docs
+        listed = list(zip(items["item_id"].to_pylist(), texts))
+        yield benchmark.sparkSession.sparkContext.broadcast(SuffixAutomaton(listed, width))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -151,20 +159,54 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield numbered.where(F.col("block") == number).toArrow()
 
 
-def _scan(docs: DataFrame, name: str, automaton: SuffixAutomaton) -> DataFrame:
-    """Add what the automaton finds as the column ``name``, or to it if an earlier block made it."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _hits(texts: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
+    """The ``digest`` of each distinct text that is hit, with the ``hits`` of all automata."""
+
+    def found_by(automaton: Broadcast) -> DataFrame:
+        found = with_text_column(texts, "overlap", partial(_scan, automaton), _OVERLAP)
+        hit = found.where("overlap.longest_match > 0")
+        return materialize(hit.select(_digest().alias("digest"), "overlap.*").distinct())
+
+    together = F.struct(
+        F.max("n_words").alias("n_words"),
+        F.max("longest_match").alias("longest_match"),
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids")),
+    )
+    by_block = reduce(DataFrame.union, map(found_by, automata))
+    return materialize(by_block.groupBy("digest").agg(together.alias("hits")))
+
+
+def _with_earlier_hits(docs: DataFrame, name: str, automata: Sequence[Broadcast]) -> DataFrame:
+    """Add what the automata find, or null. Spark knows the hits' true size when it joins them."""
+    if not automata:
+        return docs.withColumn(name, F.lit(None).cast(from_arrow_type(_OVERLAP)))
+    digest = unused_name(docs, "digest")
+    hits = _hits(docs.select("text"), automata).toDF(digest, name)
+    return docs.join(hits, _digest() == F.col(digest), "left").drop(digest)
+
+
+def _scan(automaton: Broadcast, rows: pa.RecordBatch) -> pa.Array:
+    """The overlap of each ``text``, together with its ``earlier`` hits if the rows have any."""
+    earlier = rows["earlier"] if "earlier" in rows.schema.names else None
+    return _overlaps(split_words(rows["text"], ALPHANUMERIC), automaton.value, earlier)
 
-    def scan(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
-            earlier = None
-            if name in rows.schema.names:
-                earlier, rows = rows[name], rows.drop_columns(name)
-            words = split_words(rows["text"], ALPHANUMERIC)
-            yield rows.append_column(name, _overlaps(words, shared.value, earlier))
 
-    added = StructField(name, from_arrow_type(_OVERLAP))
-    return map_batches(docs, scan, StructType([*docs.drop(name).schema, added]))
+def _cut(automaton: Broadcast, rows: pa.RecordBatch) -> pa.Array:
+    """Each overlap, the ``rest`` of a text that has spans, and whether that rest is hit again."""
+    overlaps = _scan(automaton, rows)
+    rests: list[bytes | None] = [None] * rows.num_rows
+    for at in pc.indices_nonzero(overlaps.field("longest_match")).to_pylist():
+        data, spans = rows["text"][at].as_buffer().to_pybytes(), overlaps[at]["spans"].as_py()
+        starts = [0, *(span["end_byte"] for span in spans)]
+        ends = [*(span["start_byte"] for span in spans), len(data)]
+        rests[at] = b"".join(data[start:end] for start, end in zip(starts, ends))
+    rest = pa.array(rests, pa.binary()).view(pa.string())
+    again = _scan(automaton, pa.record_batch({"text": rest})).field("longest_match")
+    return pa.StructArray.from_arrays([overlaps, rest, pc.greater(again, 0)], type=_CUT)
 
 
 def _overlaps(words: Words, automaton: SuffixAutomaton, earlier: pa.Array | None) -> pa.Array:
@@ -173,7 +215,7 @@ def _overlaps(words: Words, automaton: SuffixAutomaton, earlier: pa.Array | None
     spans: list[list[Span]] = [[] for _ in counts]
     items: list[set[int | None]] = [set() for _ in counts]
     if earlier is not None:
-        for text in pc.indices_nonzero(earlier.field("longest_match")).to_pylist():
+        for text in pc.indices_nonzero(earlier.is_valid()).to_pylist():
             known = earlier[text].as_py()
             longest[text], items[text] = known["longest_match"], set(known["item_ids"])
             spans[text] = [(span["start"], span["end"]) for span in known["spans"]]
