@@ -40,23 +40,27 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     on their turn are ordered by a hash of their content, and repeated rows all stay. Texts are
     kept whole, other columns are ignored, and no messages give no rows. A tool that is listed
     twice has the schema that sorts first.
-    """
-    items = materialize(_items(messages))
-    is_message = F.col("type") == "message"
-    linked = _linked(items.where(~is_message))
-    checked = _checked(linked, tools).unionByName(items.where(is_message), allowMissingColumns=True)
 
-    serialised = checked.select(
+    Only calls and results are stored on the way. The other texts are read from ``messages``
+    again, so it should be a table or otherwise give the same rows each time.
+    """
+    rows = _identified(messages)
+    checked = _checked(_linked(_calls_and_results(rows)), tools)
+    used = checked.select("conv_id", *_ORDER, "type", "call_id", "problems", _tool_json())
+    said = (
+        rows.where(~F.col("role").eqNullSafe("tool"))
+        .withColumns({"rank": F.lit(0), "type": F.lit("message"), "content": F.col("text")})
+        .select("conv_id", "turn", "message", "rank", "type", _json("content", "role"))
+    )
+    items = materialize(used).unionByName(said, allowMissingColumns=True)
+    return with_row_number(items, ["conv_id"], _ORDER, "position").select(
         "conv_id",
-        *_ORDER,
+        (F.col("position") - 1).alias("position"),
         "type",
         "call_id",
         F.coalesce("problems", F.array()).alias("problems"),
-        _canonical_json().alias("json"),
+        "json",
     )
-    numbered = with_row_number(serialised, ["conv_id"], _ORDER, "position", census=items)
-    position = (F.col("position") - 1).alias("position")
-    return numbered.select("conv_id", position, "type", "call_id", "problems", "json")
 
 
 def chat_records(items: DataFrame, max_items: int = MAX_RECORD_ITEMS) -> DataFrame:
@@ -104,38 +108,35 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, state(F.slice(calls, 1, 0), calls), release)
 
 
-def _items(messages: DataFrame) -> DataFrame:
-    """Each message, followed by its calls. ``rank`` is 0 for the message itself."""
+def _identified(messages: DataFrame) -> DataFrame:
+    """The columns of a message, null where the table lacks them, and a hash of its content."""
     optional = {"tool_calls": TOOL_CALLS_TYPE, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(kind) for name, kind in optional.items()}
     rows = messages.withColumns({name: absent[name] for name in absent.keys() - messages.columns})
-    rows = rows.select(
-        "conv_id",
-        "turn",
-        "role",
-        "text",
-        "tool_call_id",
-        F.xxhash64("role", "text", "tool_calls", "tool_call_id").alias("message"),
-        _in_dependency_order(F.coalesce("tool_calls", F.array())).alias("calls"),
-    )
+    content = ("role", "text", *optional)
+    return rows.select("conv_id", "turn", *content, F.xxhash64(*content).alias("message"))
+
+
+def _calls_and_results(messages: DataFrame) -> DataFrame:
+    """Each result, with ``rank`` 0, and each call with its ``rank`` in its message, from 1."""
+    is_answer = F.col("role").eqNullSafe("tool")
+    rows = messages.where(is_answer | F.isnotnull("tool_calls"))
+    rows = rows.withColumn("calls", _in_dependency_order(F.coalesce("tool_calls", F.array())))
     in_order = F.concat(F.array(F.lit(None)), "calls.ordered", "calls.waiting")
     rows = rows.select("*", F.size("calls.ordered").alias("n_ordered"))
     rows = rows.select("*", F.posexplode(in_order).alias("rank", "call"))
 
     is_call = F.col("rank") > 0
-    is_result = ~is_call & F.col("role").eqNullSafe("tool")
-    kind = F.when(is_call, "tool_call").when(is_result, "tool_result").otherwise("message")
-    return rows.select(
+    return rows.where(is_call | is_answer).select(
         "conv_id",
         "turn",
         "message",
         "rank",
-        is_result.alias("is_result"),
-        F.col("message").alias("content_hash"),
-        kind.alias("type"),
-        "role",
+        (~is_call).alias("is_result"),
+        F.when(~is_call, F.col("message")).alias("content_hash"),
+        F.when(is_call, "tool_call").otherwise("tool_result").alias("type"),
         F.when(~is_call, F.col("text")).alias("content"),
-        F.when(is_call, F.col("call.id")).when(is_result, F.col("tool_call_id")).alias("call_id"),
+        F.when(is_call, F.col("call.id")).otherwise(F.col("tool_call_id")).alias("call_id"),
         "call.name",
         "call.arguments",
         (F.col("rank") > F.col("n_ordered")).alias("is_cyclic"),
@@ -188,16 +189,17 @@ def _checked(linked: DataFrame, tools: DataFrame) -> DataFrame:
     return linked.join(schemas, "name", "left").withColumn("problems", problems)
 
 
-def _canonical_json() -> Column:
-    """A variant keeps its keys sorted. Arguments that are no JSON are written as a string."""
+def _json(*fields: Column | str) -> Column:
+    """An object of the fields, which are given in the order of their names, and ``type``."""
+    return F.to_json(F.struct(*fields, "type"), {"ignoreNullFields": "false"}).alias("json")
 
-    def written(*fields: Column | str) -> Column:
-        return F.to_json(F.struct(*fields, "type"), {"ignoreNullFields": "false"})
 
+def _tool_json() -> Column:
+    """A variant keeps its keys sorted. Arguments that are no JSON are written as a string."""
     arguments = read(parse_document("arguments"))
     return (
-        F.when(F.col("type") == "message", written("content", "role"))
-        .when(F.col("is_result"), written("call_id", "content", "name"))
-        .when(arguments.isNull(), written("arguments", "call_id", "name"))
-        .otherwise(written(arguments.alias("arguments"), "call_id", "name"))
+        F.when(F.col("is_result"), _json("call_id", "content", "name"))
+        .when(arguments.isNull(), _json("arguments", "call_id", "name"))
+        .otherwise(_json(arguments.alias("arguments"), "call_id", "name"))
+        .alias("json")
     )
