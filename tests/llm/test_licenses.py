@@ -37,6 +37,24 @@ def test_headers_are_recognised_anywhere_in_a_text(spark):
     assert [row.license for row in rows] == list(cases.values())
 
 
+def test_long_licence_files_are_known_by_their_titles_and_other_versions_are_not(spark):
+    cases = {
+        "\n   GNU GENERAL PUBLIC LICENSE\r\n    Version 3, 29 June 2007": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "GPL-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "LGPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": "LGPL-2.1",
+        "Mozilla Public License Version 2.0\n==========": "MPL-2.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+        "Attribution-NonCommercial 4.0 International\n\n=====": "CC-BY-NC-4.0",
+        "Attribution-NonCommercial-ShareAlike 4.0 International\n\n=====": UNRECOGNISED,
+        "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989": UNRECOGNISED,
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "LGPL-2.0",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": UNRECOGNISED,
+    }
+    rows = scan(spark, [("r", "COPYING", f"{title}\n\n{prose(3000, 1)}") for title in cases])
+    assert [row.license for row in rows] == list(cases.values())
+
+
 def test_files_inherit_from_the_nearest_licensed_directory(spark):
     cases = [
         (("r", "LICENSE", "Copyright 2019 Ann\n" + PASSAGES["MIT"]), "MIT", "license_file", None),

@@ -2,8 +2,9 @@
 
 A file's *notice* is its whole text if it is a licence file, and otherwise its header: all lines,
 wherever they stand, that speak of licensing. Distinct notices are compared with templates by the
-cosine of sparse TF-IDF vectors of words and word pairs. A file without a recognised notice
-inherits from the nearest directory above it that holds a licence file.
+cosine of sparse TF-IDF vectors of words and word pairs. A licence file's *title*, its first two
+lines with text, is compared as well, since a long licence is far from any short template. A file
+without a recognised notice inherits from the nearest directory above it that holds a licence file.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,11 @@ UNRECOGNISED = "NOASSERTION"
 
 MIN_COSINE = 0.5
 
+# The titles of two versions of a licence differ in a few words, so a title must match closely.
+MIN_TITLE_COSINE = 0.9
+
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.[0-9]+)?)?(\.(txt|md|rst))?$"
+_TITLE = r"\A(?:\s*+[^\n]++){1,2}"
 _SPEAKS_OF_LICENSING = "(?i)licen[cs]|rights reserved|permission|warrant|redistribut|under cc"
 _HOLDER = r"(?m)copyright *(\(c\)|©|[0-9]{4}).*?(?=all rights|licen[cs]|released|$)"
 
@@ -32,8 +37,8 @@ def scan_licenses(
 
     ``origin`` is ``license_file``, ``header``, ``directory`` or, like the licence, null. ``cosine``
     is that of the file's own match, and ``inherited_from`` the directory, empty for the root.
-    ``templates`` (``license``, ``text``) replaces the built-in wordings; pass full licence texts
-    to recognise long licence files.
+    ``templates`` (``license``, ``text``) replaces the built-in wordings, such as by the full
+    texts of further licences.
 
     Equal cosines go to the licence that sorts first, and any licence beats a bare reservation of
     rights. Several licence files in a directory give "A AND B". Texts are read whole, and a null
@@ -45,6 +50,7 @@ def scan_licenses(
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     notice = F.when(is_license_file, F.col("text")).otherwise(_header(F.col("text")))
+    title = F.when(is_license_file, F.regexp_extract("text", _TITLE, 0))
     described = materialize(
         files.select(
             "file_id",
@@ -53,7 +59,8 @@ def scan_licenses(
             F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
             is_license_file.alias("is_license_file"),
             _normalised(notice).alias("notice"),
-        ).withColumn("notice_id", F.md5("notice"))
+            _normalised(title).alias("title"),
+        ).withColumn("notice_id", F.md5(F.concat_ws("\n", "title", "notice")))
     )
 
     has_notice = F.coalesce("notice", F.lit("")) != ""
@@ -62,8 +69,8 @@ def scan_licenses(
     matches = materialize(_best_matches(noticed, templates, min_cosine))
     unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
     own = (
-        materialize(noticed.drop("notice").join(matches, "notice_id", "left"))
-        .unionByName(silent.drop("notice"), allowMissingColumns=True)
+        materialize(noticed.drop("notice", "title").join(matches, "notice_id", "left"))
+        .unionByName(silent.drop("notice", "title"), allowMissingColumns=True)
         .withColumn("license", F.coalesce("license", unrecognised))
     )
 
@@ -129,19 +136,22 @@ def _template_index(templates: DataFrame) -> DataFrame:
 
 def _best_matches(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each distinct notice that is close enough to a template."""
+    forms = F.expr("stack(2, false, notice, true, nullif(title, '')) AS (is_title, notice)")
+    keys = ["notice_id", "is_title"]
     weights = (
-        _term_frequencies(notices, "notice_id")
+        _term_frequencies(notices.select("notice_id", forms).dropna(), *keys)
         .join(_template_index(templates), "term", "left")
         .withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     )
-    norms = weights.groupBy("notice_id").agg(F.expr("sqrt(sum(own * own)) AS norm"))
+    norms = weights.groupBy(*keys).agg(F.expr("sqrt(sum(own * own)) AS norm"))
+    least = F.when(F.col("is_title"), max(min_cosine, MIN_TITLE_COSINE)).otherwise(min_cosine)
     cosines = (
-        weights.select("notice_id", "own", F.inline("postings"))
-        .groupBy("notice_id", "license", "template")
+        weights.select(*keys, "own", F.inline("postings"))
+        .groupBy(*keys, "license", "template")
         .agg(F.expr("sum(own * weight) AS product"))
-        .join(norms, "notice_id")
+        .join(norms, keys)
         .withColumn("cosine", F.expr("round(product / norm, 6)"))
-        .where(F.col("cosine") >= min_cosine)
+        .where(F.col("cosine") >= least)
     )
     best = F.min(F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license", "cosine"))
     chosen = cosines.groupBy("notice_id").agg(best.alias("best"))
