@@ -141,5 +141,12 @@ def test_long_and_odd_conversations_without_tool_columns_stay_whole(spark, split
     assert written == [message[2:] for message in odd + long]
 
 
+def test_conversation_ids_may_be_text(spark):
+    ids = ["", '[a "quoted" id]', "chat-7"]
+    messages = [(conv_id, 0, "user", "Hello") for conv_id in ids]
+    items = link(spark, messages, PLAIN.replace("conv_id bigint", "conv_id string"))
+    assert sorted(json.loads(row.json)["conv_id"] for row in chat_records(items).collect()) == ids
+
+
 def test_no_messages(spark):
     assert chat_records(link(spark, [])).collect() == []

@@ -75,13 +75,14 @@ def chat_records(items: DataFrame, max_items: int = MAX_RECORD_ITEMS) -> DataFra
         F.sort_array(F.collect_list(F.struct("position", "problems", "json"))).alias("items"),
     )
     layout = '{"conv_id":%s,"items":[%s],"part":%s}'
+    conv_id = F.regexp_replace(F.to_json(F.array("conv_id")), r"\A\[|\]\z", "")
     return gathered.select(
         "conv_id",
         "part",
         "n_items",
         "n_calls",
         F.array_join(F.array_distinct(F.flatten("items.problems")), ",").alias("problems"),
-        F.format_string(layout, "conv_id", F.array_join("items.json", ","), "part").alias("json"),
+        F.format_string(layout, conv_id, F.array_join("items.json", ","), "part").alias("json"),
     )
 
 
