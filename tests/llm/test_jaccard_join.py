@@ -11,6 +11,7 @@ from tests.llm.building import (
     with_clashing_columns,
     words,
 )
+from trendrank.llm import jaccard_join
 from trendrank.llm.components import connected_components
 from trendrank.llm.jaccard_join import Similarity, drop_near_duplicates, link_near_duplicates
 
@@ -73,6 +74,36 @@ def test_classes_and_link_counts_equal_brute_force(spark, similarity, block_shin
     assert unordered(linked.collect()) == unordered(brute_force(docs, similarity))
 
 
+@pytest.fixture
+def sets_sent(monkeypatch):
+    """How many sets each verification was sent."""
+    counts, verified = [], jaccard_join._verified
+
+    def counting(meetings, **options):
+        counts.append(meetings.count())
+        return verified(meetings, **options)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+@pytest.mark.parametrize("similarity", [Similarity(5, 80), Similarity(3, 90)])
+def test_skipping_comparisons_within_cores_changes_no_class(spark, sets_sent, similarity):
+    docs = families(similarity.percent)
+    kept = drop_near_duplicates(frame(spark, docs), similarity, block_shingles=1500)
+    firsts = {component for _, _, component, _ in brute_force(docs, similarity)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+    assert len(sets_sent) == 2
+
+
+def test_dropping_a_family_of_close_copies_costs_in_proportion_to_its_size(spark, sets_sent):
+    docs = [(nth, f"{prose(200, 1)} copy{nth}") for nth in range(2000)]
+    kept = drop_near_duplicates(frame(spark, docs), block_shingles=10_000)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    # Comparing all of its hundred blocks with each other would send each set a hundred times.
+    assert sum(sets_sent) <= 4 * len(docs)
+
+
 def test_a_crowded_family_is_split_and_loses_no_link(spark):
     rng = random.Random(0)
     docs = [(nth, " ".join(edited(words(60, 1), rng.randint(0, 2), rng))) for nth in range(1300)]

@@ -13,12 +13,15 @@ shingles are compared by hashes of 55 bits.
 4. Surviving pairs are expanded to their members, in *blocks* of bounded size. A task verifies two
    blocks with a matrix product and emits link counts and a spanning forest, never the pairs.
 
+Where only the classes are wanted, a large cell first compares each block with a few others. The
+largest class found is the cell's *core*, whose members then need not meet each other any more.
+
 Aggregates are written out before they are joined back, because Spark splits a skewed join only
 between two plain shuffles.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,9 @@ POPULAR_GROUPS = 16
 # A block holds about this many shingles.
 BLOCK_SHINGLES = 131_072
 
+# In a cell of more blocks than this, finding the core takes fewer comparisons than it can save.
+LARGE_CELL_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -81,19 +87,24 @@ def link_near_duplicates(
     Exact copies cost next to nothing. A family of n different texts that all resemble each other
     takes (n / block)² matrix products, spread over the cluster, since every link is counted.
     """
-    return _linked(docs, similarity, block_shingles).select(
+    return _linked(docs, similarity, block_shingles, count_links=True).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Keep, with all its columns, the one row of each component that has the smallest id.
 
     Among rows with that id the choice depends only on their texts, and a repeated row stays once.
     Rows without words all stay, since they link with nothing.
+
+    Texts that are known to be in one class are not compared further, so a family of close copies
+    costs in proportion to its size. Only its stragglers are compared with all of it.
     """
     key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
-    linked = _linked(docs, similarity, BLOCK_SHINGLES).where("n_links > 0")
+    linked = _linked(docs, similarity, block_shingles, count_links=False).where("n_links > 0")
     rows = linked.groupBy(F.col("key").alias(key), F.expr("key = first").alias(stays)).count()
     surplus = materialize(rows.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
     n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if(stays)).first()
@@ -118,8 +129,13 @@ def _row_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("hash"))
 
 
-def _linked(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Each row's ``key``, set size and links, and the ``first`` key of its component."""
+def _linked(
+    docs: DataFrame, similarity: Similarity, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """Each row's ``key``, set size and links, and the ``first`` key of its component.
+
+    Without ``count_links``, ``n_links`` says only whether a row has any.
+    """
     texts = ids_and_texts(docs).select(_row_key().alias("key"), "text")
     order = docs.sparkSession.sparkContext.broadcast(count_shingles(texts, similarity.width))
     signed = materialize(_signatures(texts, order, similarity))
@@ -135,10 +151,18 @@ def _linked(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     mixed = _with_cell(members.groupBy("group").count().where("count > 1"), cells)
     pairs = _candidate_pairs(_with_cell(postings, cells), similarity)
     pairs = materialize(pairs.union(mixed.select("cell", "cell")).distinct())
-    placed = materialize(_in_blocks(_with_cell(members, cells), pairs, block_shingles))
-    meetings = _meetings(_whole_sets(texts, placed, order), placed, pairs)
-    verify = partial(verify_blocks, percent=similarity.percent, block_shingles=block_shingles)
-    links = materialize(map_batches(meetings, verify, LINK_SCHEMA))
+    verified = partial(_verified, similarity=similarity, block_shingles=block_shingles)
+    in_cells = _with_cell(members, cells).withColumn("core", F.lit(None).cast("binary"))
+    placed = materialize(_in_blocks(in_cells, pairs, block_shingles))
+
+    large, found = placed.where(F.col("n_blocks") > LARGE_CELL_BLOCKS), []
+    if not count_links and not large.isEmpty():
+        known = materialize(_components(verified(_tree_meetings(_whole_sets(texts, large, order)))))
+        found.append(known.selectExpr("member", "component AS root", "1L AS n_links"))
+        in_cells = in_cells.drop("core").join(_cores(large, known), "member", "left")
+        placed = materialize(_in_blocks(in_cells, pairs, block_shingles))
+    found.append(verified(_meetings(_whole_sets(texts, placed, order), placed, pairs)))
+    links = reduce(DataFrame.unionByName, found)
 
     return signed.join(_classes(members, links), "member", "left").select(
         "key",
@@ -229,19 +253,41 @@ def _candidate_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, pairs: DataFrame, block_shingles: int) -> DataFrame:
-    """The members of the cells that are in some pair, dealt into their cells' blocks."""
+    """The members of the cells that are in some pair, dealt into their cells' blocks.
+
+    A cell's first ``n_blocks`` hold the members outside its ``core``, and the later ones the rest.
+    """
     paired = pairs.select(F.explode(F.array("cell", "host")).alias("cell")).distinct()
-    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
-    cells = members.groupBy("cell").agg(F.ceil(weight / block_shingles).alias("n_blocks"))
+    in_core, draw = F.isnotnull("core"), F.xxhash64("member")
+
+    def blocks_for(chosen: Column) -> Column:
+        weight = F.when(chosen, F.greatest("size", F.lit(LEAST_WEIGHT))).otherwise(0)
+        return F.ceil(F.sum(weight) / block_shingles)
+
+    cells = members.groupBy("cell").agg(
+        blocks_for(~in_core).alias("n_blocks"), blocks_for(in_core).alias("n_core_blocks")
+    )
+    core_block = F.col("n_blocks") + F.pmod(draw, "n_core_blocks")
     return members.join(materialize(cells.join(paired, "cell")), "cell").select(
         F.col("first.hash").alias("row"),
         "member",
         "copies",
         "cell",
-        F.pmod(F.xxhash64("member"), "n_blocks").alias("block"),
+        "core",
+        "n_blocks",
+        F.when(in_core, core_block).otherwise(F.pmod(draw, "n_blocks")).alias("block"),
     )
 
 
+def _cores(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of each cell's largest component, with that component as their ``core``."""
+    labelled = materialize(placed.select("member", "cell").join(components, "member"))
+    sizes = labelled.groupBy("cell", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("component")
+    cores = labelled.join(materialize(sizes.groupBy("cell").agg(largest)), ["cell", "component"])
+    return cores.selectExpr("member", "component AS core")
+
+
 def _whole_sets(texts: DataFrame, placed: DataFrame, order: Broadcast) -> DataFrame:
     """Add each placed member's ``tokens``. Reading few texts again is cheaper than storing all."""
 
@@ -263,31 +309,63 @@ def _meetings(sets: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame
 
     Within a cell only later blocks are visited, so any two members meet once at most. Visitors
     use the ``lane`` of their own block's number, and a visited block is copied into each lane, so
-    a meeting never holds more than one block of any visiting cell.
+    a meeting never holds more than one block of any visiting cell. Blocks of one core never meet.
     """
-    blocks = placed.select("cell", "block").distinct()
-    hosts = placed.groupBy(F.col("cell").alias("host")).agg(F.max("block").alias("last"))
+    blocks = placed.select("cell", "block", "core").distinct()
+    hosts = blocks.groupBy(F.col("cell").alias("host")).agg(
+        F.expr("max(core) AS host_core"),
+        F.expr("max(block) AS last_block"),
+        F.expr("max(if(core IS NULL, block, -1)) AS last_outside"),
+    )
     away = (
         blocks.join(pairs.join(hosts, "host"), "cell")
         .selectExpr("*", "if(cell = host, block + 1, 0) AS first", "true AS visits")
+        .selectExpr("*", "if(core = host_core, last_outside, last_block) AS last")
         .where("first <= last")
     )
-    lanes = away.groupBy(F.col("host").alias("cell")).agg(F.max("block").alias("lanes"))
-    home = blocks.join(lanes, "cell", "left").selectExpr("*", "cell AS host", "false AS visits")
+    lanes = away.groupBy(F.col("host").alias("cell")).agg(
+        F.expr("max(block) AS outside_lanes"),
+        F.expr("max(if(core = host_core, 0, block)) AS core_lanes"),
+    )
+    home = blocks.join(lanes, "cell", "left").selectExpr(
+        "cell",
+        "block",
+        "cell AS host",
+        "false AS visits",
+        "if(core IS NULL, outside_lanes, core_lanes) AS lanes",
+    )
     return (
         sets.join(home.unionByName(away, allowMissingColumns=True), ["cell", "block"])
         .selectExpr("*", "explode(if(visits, sequence(first, last), array(block))) AS at")
         .selectExpr("*", "explode(if(visits, array(block), sequence(0, nvl(lanes, 0)))) AS lane")
-        .select("host", "at", "lane", "visits", "member", "copies", "tokens")
-        .repartition("host", "at", "lane")
-        .sortWithinPartitions("host", "at", "lane", "visits")
     )
 
 
+def _tree_meetings(sets: DataFrame) -> DataFrame:
+    """Send each set to its own block and to that block's parent in a tree over the cell."""
+    places = "explode(array_distinct(array(block, block div 4))) AS at"
+    sent = sets.selectExpr("*", "cell AS host", "0 AS lane", places)
+    return sent.withColumn("visits", F.col("at") != F.col("block"))
+
+
+def _verified(meetings: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Bring the sets of each meeting together and write out the links found there."""
+    place = ("host", "at", "lane")
+    rows = meetings.select(*place, "visits", "member", "copies", "tokens")
+    gathered = rows.repartition(*place).sortWithinPartitions(*place, "visits")
+    verify = partial(verify_blocks, percent=similarity.percent, block_shingles=block_shingles)
+    return materialize(map_batches(gathered, verify, LINK_SCHEMA))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """The ``component`` of each ``member`` that has links."""
+    edges = links.where("member != root").selectExpr("member AS a", "root AS b")
+    return connected_components(edges).withColumnRenamed("node", "member")
+
+
 def _classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """For each member, the ``first`` row of its component and the ``n_links`` of each copy."""
-    edges = links.where("member != root").selectExpr("member AS a", "root AS b")
-    components = connected_components(edges).withColumnRenamed("node", "member")
+    components = _components(links)
     counts = links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
     labelled = materialize(
         members.join(components.join(counts, "member"), "member", "left").selectExpr(
