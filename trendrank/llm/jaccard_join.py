@@ -13,8 +13,9 @@ shingles are compared by hashes of 55 bits.
 4. Surviving pairs are expanded to their members, in *blocks* of bounded size. A task verifies two
    blocks with a matrix product and emits link counts and a spanning forest, never the pairs.
 
-Where only the classes are wanted, a large cell first compares each block with a few others. The
-largest class found is the cell's *core*, whose members then need not meet each other any more.
+A large cell first looks for a *core*, whose members need not meet each other. Where links are
+counted, that is a clique of sets so close to one centre that they must all link. Where only the
+classes are wanted, it is the largest class found by comparing each block with a few others.
 
 Aggregates are written out before they are joined back, because Spark splits a skewed join only
 between two plain shuffles.
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendrank.llm.batches import Batches, list_array, map_batches, offsets_of, text_slices
+from trendrank.llm.cliques import close_to_centre, find_centres
 from trendrank.llm.components import connected_components
 from trendrank.llm.corpus import ids_and_texts, read_corpus, unused_name
 from trendrank.llm.shingles import count_shingles
@@ -84,8 +86,9 @@ def link_near_duplicates(
     never names a component that has another. Other columns are ignored, and an empty table gives
     no rows.
 
-    Exact copies cost next to nothing. A family of n different texts that all resemble each other
-    takes (n / block)² matrix products, spread over the cluster, since every link is counted.
+    Exact copies cost next to nothing, and a family of close copies in proportion to its size,
+    although every link is counted. Only texts that differ from the family's common wording by
+    over half of what the threshold allows are compared with all of it, block by block.
     """
     return _linked(docs, similarity, block_shingles, count_links=True).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
@@ -156,10 +159,16 @@ def _linked(
     placed = materialize(_in_blocks(in_cells, pairs, block_shingles))
 
     large, found = placed.where(F.col("n_blocks") > LARGE_CELL_BLOCKS), []
-    if not count_links and not large.isEmpty():
-        known = materialize(_components(verified(_tree_meetings(_whole_sets(texts, large, order)))))
-        found.append(known.selectExpr("member", "component AS root", "1L AS n_links"))
-        in_cells = in_cells.drop("core").join(_cores(large, known), "member", "left")
+    if not large.isEmpty():
+        if count_links:
+            cores = materialize(_cores(placed, _cliques(texts, placed, pairs, order, similarity)))
+            found.append(_links_within(cores, members))
+        else:
+            meetings = _tree_meetings(_whole_sets(texts, large, order))
+            known = materialize(_components(verified(meetings)))
+            found.append(known.selectExpr("member", "component AS root", "1L AS n_links"))
+            cores = _cores(large, known)
+        in_cells = in_cells.drop("core").join(cores, "member", "left")
         placed = materialize(_in_blocks(in_cells, pairs, block_shingles))
     found.append(verified(_meetings(_whole_sets(texts, placed, order), placed, pairs)))
     links = reduce(DataFrame.unionByName, found)
@@ -288,6 +297,37 @@ def _cores(placed: DataFrame, components: DataFrame) -> DataFrame:
     return cores.selectExpr("member", "component AS core")
 
 
+def _cliques(
+    texts: DataFrame, placed: DataFrame, pairs: DataFrame, order: Broadcast, similarity: Similarity
+) -> DataFrame:
+    """Each ``member`` with the ``component`` of every large cell's centre that it is close to.
+
+    A family may lie in several cells, so a cell tries its most popular large host as well as
+    itself. The centre is taken from a cell's first block, which is a random draw of its members.
+    """
+    is_large = F.col("n_blocks") > LARGE_CELL_BLOCKS
+    hosts = materialize(placed.where(is_large).selectExpr("cell AS host").distinct())
+    itself = F.max(F.when(F.col("host") == F.col("cell"), F.col("host")))
+    choice = F.array_compact(F.array_distinct(F.array(F.max("host"), itself)))
+    tried = materialize(pairs.join(hosts, "host").groupBy("cell").agg(choice.alias("hosts")))
+    sets = materialize(_whole_sets(texts, placed.join(tried, "cell"), order))
+
+    drawn = sets.where(is_large & (F.col("block") == 0)).withColumnRenamed("cell", "host")
+    blocks = sets.select("cell", "block", F.explode("hosts").alias("host")).distinct()
+    centres = blocks.join(materialize(find_centres(drawn)), "host")
+    # Near copies compress so well that their stored size would invite too large a broadcast.
+    beside = sets.join(centres.hint("merge"), ["cell", "block"])
+    return materialize(close_to_centre(beside, similarity.percent))
+
+
+def _links_within(cliques: DataFrame, members: DataFrame) -> DataFrame:
+    """Link each ``member`` to the copies of all the others that have the same ``core``."""
+    sized = materialize(cliques.join(members.select("member", "copies"), "member"))
+    totals = materialize(sized.groupBy("core").agg(F.sum("copies").alias("total")))
+    linked = sized.join(totals, "core")
+    return linked.selectExpr("member", "core AS root", "total - copies AS n_links")
+
+
 def _whole_sets(texts: DataFrame, placed: DataFrame, order: Broadcast) -> DataFrame:
     """Add each placed member's ``tokens``. Reading few texts again is cheaper than storing all."""
 
@@ -335,7 +375,7 @@ def _meetings(sets: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame
         "if(core IS NULL, outside_lanes, core_lanes) AS lanes",
     )
     return (
-        sets.join(home.unionByName(away, allowMissingColumns=True), ["cell", "block"])
+        sets.join(home.unionByName(away.drop("core"), allowMissingColumns=True), ["cell", "block"])
         .selectExpr("*", "explode(if(visits, sequence(first, last), array(block))) AS at")
         .selectExpr("*", "explode(if(visits, array(block), sequence(0, nvl(lanes, 0)))) AS lane")
     )
@@ -351,7 +391,8 @@ def _tree_meetings(sets: DataFrame) -> DataFrame:
 def _verified(meetings: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Bring the sets of each meeting together and write out the links found there."""
     place = ("host", "at", "lane")
-    rows = meetings.select(*place, "visits", "member", "copies", "tokens")
+    in_core = F.isnotnull("core").alias("in_core")
+    rows = meetings.select(*place, "visits", in_core, "member", "copies", "tokens")
     gathered = rows.repartition(*place).sortWithinPartitions(*place, "visits")
     verify = partial(verify_blocks, percent=similarity.percent, block_shingles=block_shingles)
     return materialize(map_batches(gathered, verify, LINK_SCHEMA))

@@ -23,7 +23,9 @@ Link = tuple[bytes, bytes, int]
 def verify_blocks(batches: Batches, percent: int, block_shingles: int) -> Batches:
     """Compare each block with itself and with its visitors, a block's worth of them at a time.
 
-    Rows come sorted by block (``host``, ``at``) and ``lane``, residents before visitors.
+    Rows come sorted by block (``host``, ``at``) and ``lane``, residents before visitors. The links
+    within a block that is ``in_core`` are known already and are left out.
+
     Each comparison gives one row for each ``member`` that has links in it: how many documents it
     links to, and as its ``root`` the least member that those links lead to.
     """
@@ -35,7 +37,7 @@ def verify_blocks(batches: Batches, percent: int, block_shingles: int) -> Batche
             for visits, members in groupby(meeting, itemgetter("visits")):
                 if not visits:
                     residents = list(members)
-                    if lane == 0:
+                    if lane == 0 and not residents[0]["in_core"]:
                         yield from _compare(residents, residents, percent)
                 elif residents:
                     for visitors in _parties(members, block_shingles):
