@@ -104,6 +104,23 @@ def test_dropping_a_family_of_close_copies_costs_in_proportion_to_its_size(spark
     assert sum(sets_sent) <= 4 * len(docs)
 
 
+def test_counting_links_of_close_copies_costs_in_proportion_to_their_number(spark, sets_sent):
+    docs = [(nth, f"{prose(200, 1)} copy{nth % 2000}") for nth in range(2100)]
+    linked = link_near_duplicates(frame(spark, docs), block_shingles=10_000)
+    assert unordered(linked.collect()) == unordered((nth, 197, 0, 2099) for nth in range(2100))
+    assert sum(sets_sent) <= len(docs)
+
+
+def test_cells_that_share_a_centre_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LARGE_CELL_BLOCKS", 0)
+    monkeypatch.setattr(jaccard_join, "POPULAR_GROUPS", 2)
+    rng = random.Random(4)
+    texts = [edited(words(150, nth % 2), rng.randint(0, 3), rng) for nth in range(700)]
+    docs = [(nth, " ".join(own)) for nth, own in enumerate(texts)] + ODD_DOCUMENTS
+    linked = link_near_duplicates(frame(spark, docs), Similarity(3, 90), block_shingles=20_000)
+    assert unordered(linked.collect()) == unordered(brute_force(docs, Similarity(3, 90)))
+
+
 def test_a_crowded_family_is_split_and_loses_no_link(spark):
     rng = random.Random(0)
     docs = [(nth, " ".join(edited(words(60, 1), rng.randint(0, 2), rng))) for nth in range(1300)]

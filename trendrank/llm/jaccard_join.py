@@ -317,7 +317,8 @@ def _cliques(
     centres = blocks.join(materialize(find_centres(drawn)), "host")
     # Near copies compress so well that their stored size would invite too large a broadcast.
     beside = sets.join(centres.hint("merge"), ["cell", "block"])
-    return materialize(close_to_centre(beside, similarity.percent))
+    # Two cells of one family can have the same centre.
+    return materialize(close_to_centre(beside, similarity.percent).distinct())
 
 
 def _links_within(cliques: DataFrame, members: DataFrame) -> DataFrame:
