@@ -48,6 +48,12 @@ def test_measures_equal_brute_force(spark):
     assert unordered(judged.select("doc_id", *REPORTED).collect()) == unordered(expected)
 
 
+def test_windows_whose_hashes_tie_by_chance_are_no_repeats(spark):
+    # Among 400,000 different windows, about eighteen pairs agree in 32 bits of their hashes.
+    text = " ".join(f"w{nth}" for nth in range(400_000)) + " w7 w8 w9"
+    assert judge_documents(frame(spark, [(1, text)])).first().n_repeat_words == 6
+
+
 def test_each_rule_rejects_its_own_case_and_limits_pass(spark):
     at_limits = [prose(50, 7), " ".join(words(15, 8) + words(30, 9) + words(15, 8))]
     rows = judge_documents(frame(spark, enumerate([*SPOILT.values(), *at_limits]))).collect()

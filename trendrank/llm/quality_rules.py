@@ -26,28 +26,43 @@ def _n_dup_lines(text: Column, words: Column) -> Column:
 
 
 def _n_repeat_words(text: Column, words: Column) -> Column:
-    """Sorting "word word word position" brings equal windows together, exactly and in n log n."""
+    """Sorting brings equal three-word windows together, exactly and in n log n.
 
-    def window(entry: Column) -> Column:
-        return F.substring_index(entry, " ", 3)
-
-    def covered(entries: Column) -> Column:
-        def words_under(at: Column) -> Column:
-            start = F.substring_index(entries[at], " ", -1).cast("int")
-            return F.sequence(start, start + 2)
+    All windows are sorted as numbers, a hash above the position. Only the few whose hashes tie
+    are sorted again as "word word word position", which rules out ties by chance.
+    """
 
-        repeats = F.filter(
-            F.sequence(F.lit(1), F.size(entries) - 1),
-            lambda at: window(entries[at]) == window(entries[at - 1]),
-        )
-        places = F.transform(repeats, lambda at: F.concat(words_under(at - 1), words_under(at)))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    entries = F.transform(
-        F.slice(words, 1, F.size(words) - 2),
-        lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at),
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    suspects = _tied(
+        F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start),
+        key=lambda entry: F.shiftright(entry, 32),
+        position=lambda entry: entry.bitwiseAND(2**32 - 1),
+    )
+    repeats = _tied(
+        F.transform(suspects, lambda start: F.concat_ws(" ", *window(start), start)),
+        key=lambda entry: F.substring_index(entry, " ", 3),
+        position=lambda entry: F.substring_index(entry, " ", -1),
     )
-    return F.when(F.size(words) < 4, 0).otherwise(let(F.sort_array(entries), covered))
+    covered = F.flatten(F.transform(repeats, lambda start: F.sequence(start, start + 2)))
+    return F.when(F.size(words) < 4, 0).otherwise(F.size(F.array_distinct(covered)))
+
+
+def _tied(
+    entries: Column, key: Callable[[Column], Column], position: Callable[[Column], Column]
+) -> Column:
+    """The positions of the entries that share their key with another. Entries sort by their key."""
+
+    def of_sorted(ordered: Column) -> Column:
+        later = F.sequence(F.lit(1), F.size(ordered) - 1)
+        ties = F.filter(later, lambda at: key(ordered[at - 1]) == key(ordered[at]))
+        both = F.transform(ties, lambda at: F.array(ordered[at - 1], ordered[at]))
+        positions = F.transform(F.flatten(both), lambda entry: position(entry).cast("int"))
+        return F.when(F.size(ordered) < 2, F.array()).otherwise(F.array_distinct(positions))
+
+    return let(F.sort_array(entries), of_sorted)
 
 
 # What rules can ask about a document, as functions of its text and its array of words.
