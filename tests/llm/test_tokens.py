@@ -1,7 +1,9 @@
 import os
 import zlib
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.building import (
     ODD_DOCUMENTS,
@@ -54,6 +58,43 @@ def test_cutting_texts_into_chunks_changes_no_id(encoder, ids_of, texts):
     assert split == [[*ids_of(text), 2] for text in texts]
 
 
+def test_unseen_words_reach_the_tokenizer_together_and_once(ids_of):
+    words = ["".join(letters) for letters in product("aeknrsté", repeat=4)]
+    text = " ".join(words)
+    encoder = Encoder(default_vocabulary())
+    encoder._tokenizer = tokenizer = Mock(wraps=encoder._tokenizer)
+    for own in (text, " ".join([words[0], *words[:0:-1]])):
+        ids, _ = encoder.encode(pa.array([own]), end_id=0)
+        assert list(ids) == [*ids_of(own), 0]
+    sent = [run for call in tokenizer.encode_batch_fast.call_args_list for run in call.args[0]]
+    assert "".join(sent) == text
+    assert len(sent) < len(words) / 20
+
+
+def test_broken_utf8_does_not_shift_the_ids_of_other_words(ids_of):
+    # Corrupted text, made up for the test.
+    texts = [b"one \xff two thr\xc3", b" four \xf0\x9f five", b"six two five four"]
+    ids, offsets = Encoder(default_vocabulary()).encode(pa.array(texts).view(pa.string()), end_id=0)
+    split = [list(ids[start:end]) for start, end in zip(offsets, offsets[1:])]
+    assert split == [[*ids_of(text.decode(errors="replace")), 0] for text in texts]
+
+
+@pytest.mark.parametrize(
+    ("lacking", "options", "added"),
+    [("e", {}, []), ("", {"end_of_word_suffix": "</w>"}, []), ("", {}, ["é"])],
+)
+def test_vocabularies_whose_tokens_do_not_spell_out_the_text(tmp_path, lacking, options, added):
+    letters = sorted(set(ByteLevel.alphabet()) - set(lacking))
+    tokenizer = Tokenizer(BPE({letter: nth for nth, letter in enumerate(letters)}, [], **options))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(added)
+    path = str(tmp_path / "vocabulary.json")
+    tokenizer.save(path)
+    text = "the café near the green tree near a café"
+    ids, _ = Encoder(path).encode(pa.array([text]), end_id=0)
+    assert list(ids[:-1]) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
     text = "It's  ÉTÉ, isn't it? 12.5"

@@ -4,7 +4,6 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -13,9 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from trendrank.llm.batches import Batches, binary_array, bytes_of, map_batches
+from trendrank.llm.batches import Batches, binary_array, bytes_of, map_batches, offsets_of
 from trendrank.llm.words import is_among
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -23,6 +23,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Per Python worker; enough for about a million words.
 _MAX_REMEMBERED_BYTES = 40 * 1024 * 1024
 _KNOWN = pa.schema({"chunk": pa.binary(), "ids": pa.large_binary()})
+_CHUNKS_PER_RUN = 64
 
 
 def default_vocabulary() -> str:
@@ -59,13 +60,14 @@ class Encoder:
         # White space outside ASCII begins with one of the bytes C2, E1, E2 and E3.
         self._begins_word = rb"[^\x00-\x20\xC2\xE1-\xE3%s]" % initials
         self._follows_word = rb"[^0-9A-Za-z\x80-\xFF%s]" % re.escape(b"".join(spellings))
+        self._token_sizes = _token_sizes(self._tokenizer) if self._can_cut else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by ``end_id``, and their offsets."""
         data, text_starts = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, np.bool_)
         if self._can_cut:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & is_among(data, self._begins_word)[1:]
+            is_cut[:-2] = self._is_space_before_word(data)
             word_ends = is_among(data, rb"[0-9A-Za-z]")[:-1]
             is_cut[1:-1] |= word_ends & is_among(data, self._follows_word)[1:]
         is_cut[text_starts] = True
@@ -77,6 +79,10 @@ class Encoder:
         ids = np.insert(packed.view(np.int32), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
+    def _is_space_before_word(self, data: np.ndarray) -> np.ndarray:
+        """For all bytes but the last. Such a space is a boundary whatever precedes it."""
+        return (data[:-1] == ord(" ")) & is_among(data, self._begins_word)[1:]
+
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of distinct chunks, from memory where they have been seen."""
         # Frequent chunks are met early, so it is the latest that are forgotten.
@@ -87,18 +93,68 @@ class Encoder:
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(chunks)), found)
         new = chunks.take(missing)
-        learnt = pa.table([new, pa.array(self._encoded(new), pa.large_binary())], schema=_KNOWN)
+        learnt = pa.table([new, self._encoded(new)], schema=_KNOWN)
         ids = self._known["ids"].filter(places.is_valid()).chunks + learnt["ids"].chunks
         self._known = pa.concat_tables([self._known, learnt])
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate([found, missing])))
 
-    def _encoded(self, chunks: pa.Array) -> Iterator[bytes]:
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk, from the tokenizer.
+
+        Setting up a text costs the tokenizer about as much as encoding a word. So a chunk that
+        begins with a space and a word is joined to the one before it, and the ids of such a run
+        are dealt back to its chunks by the number of bytes that each id stands for.
+        """
+        data, starts = bytes_of(_decoded(chunks))
+        if self._token_sizes is None:
+            ids, offsets = self._tokenize(data, starts)
+        else:
+            can_join = np.zeros(len(data) + 1, np.bool_)
+            can_join[:-2] = self._is_space_before_word(data)
+            is_joined = can_join[starts]
+            # What follows a lone space here is another chunk, not its word.
+            is_joined[:-1] &= np.diff(starts) > 1
+            is_joined[::_CHUNKS_PER_RUN] = False
+            ids, _ = self._tokenize(data, starts[~is_joined])
+            offsets = np.searchsorted(offsets_of(self._token_sizes[ids]), starts)
+        buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(chunks), buffers)
+
+    def _tokenize(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts ``data[starts[i]:starts[i + 1]]`` in a row, and their offsets."""
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for some in batched(chunks.to_numpy(zero_copy_only=False), 512):
-            texts = [chunk.decode(errors="replace") for chunk in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            yield from (array("i", encoding.ids).tobytes() for encoding in encodings)
+        texts = binary_array(data, starts).cast(pa.string()).to_numpy(zero_copy_only=False)
+        ids, offsets = array("i"), [0]
+        for some in batched(texts, 64):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return np.array(ids, np.int32), np.array(offsets, np.int64)
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id of a byte-level tokenizer stands for, or None if that can vary."""
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab()
+    spells_out_bytes = (
+        isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(letter) is not None for letter in ByteLevel.alphabet())
+        and all(token.content.isascii() for token in tokenizer.get_added_tokens_decoder().values())
+    )
+    if not spells_out_bytes:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return sizes
+
+
+def _decoded(chunks: pa.Array) -> pa.Array:
+    """Byte strings as texts, with U+FFFD for whatever is not UTF-8."""
+    try:
+        return chunks.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([chunk.decode(errors="replace") for chunk in chunks.to_pylist()])
 
 
 def with_ids_checksum(rows: DataFrame) -> DataFrame:
