@@ -1,4 +1,5 @@
 import os
+import time
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -71,6 +72,68 @@ def test_unseen_words_reach_the_tokenizer_together_and_once(ids_of):
     assert len(sent) < len(words) / 20
 
 
+def test_a_lookup_does_not_slow_down_as_words_are_remembered():
+    encoder = Encoder(default_vocabulary())
+
+    def seconds():
+        start = time.thread_time()
+        encoder.encode(pa.array(["a few known words"]), end_id=0)
+        return time.thread_time() - start
+
+    nearly_empty = min(seconds() for _ in range(30))
+    words = map("".join, product("aeinorstl", repeat=6))
+    encoder.encode(pa.array([" ".join(words)]), end_id=0)
+    assert min(seconds() for _ in range(30)) < 4 * nearly_empty
+
+
+def test_plain_words_are_spared_the_regular_expression(ids_of):
+    encoder = Encoder(default_vocabulary())
+    tokenizer, sent = encoder._tokenizer, defaultdict(str)
+
+    def encode(runs, **options):
+        sent[tokenizer.pre_tokenizer.use_regex] += "".join(runs)
+        return tokenizer.encode_batch_fast(runs, **options)
+
+    encoder._tokenizer = Mock(pre_tokenizer=tokenizer.pre_tokenizer, encode_batch_fast=encode)
+    text = "The café owner's 3rd λόγος слово a×b"
+    ids, _ = encoder.encode(pa.array([text]), end_id=0)
+    assert list(ids) == [*ids_of(text), 0]
+    assert sent == {False: "The café owner λόγος слово", True: "'s 3rd a×b"}
+
+
+def test_every_two_byte_character_keeps_its_ids_in_and_between_words(encoder, ids_of):
+    text = "".join(" _ __ the_ _the th_e _.\n\n_ \n_'s".replace("_", chr(n)) for n in range(2048))
+    ids, _ = encoder.encode(pa.array([text]), end_id=0)
+    assert list(ids) == [*ids_of(text), 0]
+
+
+@pytest.mark.parametrize(
+    ("merges", "options"),
+    [([("a", "Ġ")], {}), ([("ł", "Ġ")], {}), ([], {"ignore_merges": True})],
+)
+def test_vocabularies_that_need_their_words_split(tmp_path, merges, options):
+    tokens = [*sorted(ByteLevel.alphabet()), "Ġb", *map("".join, merges)]
+    tokenizer = Tokenizer(BPE({token: nth for nth, token in enumerate(tokens)}, merges, **options))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    path = str(tmp_path / "vocabulary.json")
+    tokenizer.save(path)
+    text = "a b à c"
+    ids, _ = Encoder(path).encode(pa.array([text]), end_id=0)
+    assert list(ids[:-1]) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_white_space_that_ends_a_text_does_not_belong_to_the_next_text(tmp_path):
+    merges = [("Ġ", "Ġ"), ("Ċ", "Ċ")]
+    tokens = [*sorted(ByteLevel.alphabet()), *map("".join, merges)]
+    tokenizer = Tokenizer(BPE({token: nth for nth, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    path = str(tmp_path / "vocabulary.json")
+    tokenizer.save(path)
+    texts = ["one  ", "two\n\n", "three\n\nfour  five"]
+    ids, _ = Encoder(path).encode(pa.array(texts), end_id=0)
+    assert list(ids) == [own for text in texts for own in (*tokenizer.encode(text).ids, 0)]
+
+
 def test_broken_utf8_does_not_shift_the_ids_of_other_words(ids_of):
     # Corrupted text, made up for the test.
     texts = [b"one \xff two thr\xc3", b" four \xf0\x9f five", b"six two five four"]

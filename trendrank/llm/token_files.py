@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendrank.llm.batches import Batches, list_array, map_batches, text_slices
 from trendrank.llm.corpus import ids_and_texts, read_corpus
@@ -62,7 +63,10 @@ def write_token_files(
         # Rows are long, so the size of the open stripe must be looked at more often than usual.
         "orc.rows.between.memory.checks": 500,
     }
-    map_batches(ordered, encode, TOKEN_SCHEMA).write.options(**layout).orc(path, compression="zstd")
+    schema = StructType.fromDDL(TOKEN_SCHEMA)
+    # Spark then copies the ids without testing each for null.
+    schema["ids"].dataType.containsNull = False
+    map_batches(ordered, encode, schema).write.options(**layout).orc(path, compression="zstd")
 
 
 def read_token_files(

@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from array import array
+from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -11,19 +12,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from trendrank.llm.batches import Batches, binary_array, bytes_of, map_batches, offsets_of
+from trendrank.llm.chunk_cache import ChunkCache
 from trendrank.llm.words import is_among
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Per Python worker; enough for about a million words.
-_MAX_REMEMBERED_BYTES = 40 * 1024 * 1024
-_KNOWN = pa.schema({"chunk": pa.binary(), "ids": pa.large_binary()})
 _CHUNKS_PER_RUN = 64
+# Latin, Greek and Cyrillic characters that are letters whatever version of Unicode is in use.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-\x{24F}\x{391}-\x{3A1}\x{3A3}-\x{3CE}\x{400}-\x{481}]+$"
+# Every such pair of bytes is a Latin or Cyrillic letter.
+_LETTER_HEAD = rb"[\xC3-\xC8\xD0\xD1]"
+_LETTER_TAIL = rb"[\x80-\x96\x98-\xB6\xB8-\xBF]"
 
 
 def default_vocabulary() -> str:
@@ -44,7 +48,6 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = _KNOWN.empty_table()
 
         added = self._tokenizer.get_added_tokens_decoder().values()
         splitter = self._tokenizer.pre_tokenizer
@@ -61,42 +64,63 @@ class Encoder:
         self._begins_word = rb"[^\x00-\x20\xC2\xE1-\xE3%s]" % initials
         self._follows_word = rb"[^0-9A-Za-z\x80-\xFF%s]" % re.escape(b"".join(spellings))
         self._token_sizes = _token_sizes(self._tokenizer) if self._can_cut else None
+        can_join = self._token_sizes is not None
+        self._words_stay_apart = can_join and _keeps_words_apart(self._tokenizer)
+
+    @cached_property
+    def _cache(self) -> ChunkCache:
+        """Made on first use, so that it is not broadcast."""
+        return ChunkCache()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by ``end_id``, and their offsets."""
         data, text_starts = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, np.bool_)
-        if self._can_cut:
-            is_cut[:-2] = self._is_space_before_word(data)
-            word_ends = is_among(data, rb"[0-9A-Za-z]")[:-1]
-            is_cut[1:-1] |= word_ends & is_among(data, self._follows_word)[1:]
         is_cut[text_starts] = True
+        if self._can_cut:
+            is_cut |= self._is_boundary(data, is_cut)
         cuts = np.flatnonzero(is_cut)
 
-        chunks = binary_array(data, cuts).dictionary_encode()
-        packed, chunk_starts = bytes_of(self._ids_of(chunks.dictionary).take(chunks.indices))
+        packed, chunk_starts = bytes_of(self._cache.ids_of(data, cuts, self._ids_of))
         offsets = chunk_starts[np.searchsorted(cuts, text_starts)] // 4
         ids = np.insert(packed.view(np.int32), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
+    def _is_boundary(self, data: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
+        """Places that no token spans: at either end of a word, and before its line break."""
+        is_cut = np.zeros_like(begins_text)
+        is_cut[:-2] = self._is_space_before_word(data) & ~begins_text[1:-1]
+        marks = np.flatnonzero(is_among(data, self._follows_word) & ~is_cut[:-1])
+
+        def has(distance: int, members: bytes) -> np.ndarray:
+            return is_among(data.take(marks + distance, mode="clip"), members)
+
+        after_letter = has(-2, _LETTER_HEAD) & has(-1, _LETTER_TAIL) & ~begins_text[marks - 1]
+        is_cut[marks[has(-1, rb"[0-9A-Za-z]") | after_letter]] = True
+        breaks = marks[has(0, rb"\n") & has(1, self._begins_word) & ~begins_text[marks + 1]]
+        is_cut[breaks] = is_cut[breaks + 1] = True
+        return is_cut
+
     def _is_space_before_word(self, data: np.ndarray) -> np.ndarray:
         """For all bytes but the last. Such a space is a boundary whatever precedes it."""
         return (data[:-1] == ord(" ")) & is_among(data, self._begins_word)[1:]
 
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
-        """The packed ids of distinct chunks, from memory where they have been seen."""
-        # Frequent chunks are met early, so it is the latest that are forgotten.
-        while self._known.nbytes > _MAX_REMEMBERED_BYTES:
-            self._known = pa.Table.from_batches(self._known.to_batches()[:-1], _KNOWN)
-
-        places = pc.index_in(self._known["chunk"], chunks)
-        found = places.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(chunks)), found)
-        new = chunks.take(missing)
-        learnt = pa.table([new, self._encoded(new)], schema=_KNOWN)
-        ids = self._known["ids"].filter(places.is_valid()).chunks + learnt["ids"].chunks
-        self._known = pa.concat_tables([self._known, learnt])
-        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([found, missing])))
+        """The packed ids of each chunk.
+
+        The tokenizer spends a quarter of its time splitting texts by a regular expression. Plain
+        words are spared that where no merge could join one to the next.
+        """
+        texts = _decoded(chunks)
+        if not self._words_stay_apart:
+            return self._encoded(texts)
+        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        ids = []
+        for places, needs_splitting in ((words, False), (others, True)):
+            self._tokenizer.pre_tokenizer.use_regex = needs_splitting
+            ids.append(self._encoded(texts.take(places)))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([words, others])))
 
     def _encoded(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of each chunk, from the tokenizer.
@@ -105,7 +129,7 @@ class Encoder:
         begins with a space and a word is joined to the one before it, and the ids of such a run
         are dealt back to its chunks by the number of bytes that each id stands for.
         """
-        data, starts = bytes_of(_decoded(chunks))
+        data, starts = bytes_of(chunks)
         if self._token_sizes is None:
             ids, offsets = self._tokenize(data, starts)
         else:
@@ -149,6 +173,16 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a byte-level BPE model gives words in a row the ids that it gives each alone."""
+    if tokenizer.model.ignore_merges or tokenizer.model.dropout:
+        return False
+    decoder = decoders.ByteLevel()
+    # Tokens spell a space as Ġ.
+    spaced = (decoder.decode([token]) for token in tokenizer.get_vocab() if "Ġ" in token[1:])
+    return not any(re.search(r"\S ", text) for text in spaced)
+
+
 def _decoded(chunks: pa.Array) -> pa.Array:
     """Byte strings as texts, with U+FFFD for whatever is not UTF-8."""
     try:
